@@ -14,8 +14,10 @@ from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedpulse.operators import reporting
-from feedpulse.sources.logs import read_feed, read_messages
+from feedpulse.operators import etl, reporting, summary
+from feedpulse.plans import etl_jobs
+from feedpulse.session import new_work_dir
+from feedpulse.sources.logs import read_feed, read_messages, read_summary_table
 
 RUN_DATE = date(2025, 3, 3)
 ETL_DAY = date(2025, 3, 2)
@@ -72,3 +74,59 @@ def report_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def report_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reporting.report_series(read_feed(spark, tables_dir), read_messages(spark, tables_dir), RUN_DATE)
+
+
+# Daily ETL ----------------------------------------------------------------------------
+
+
+def feed_user_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return etl.feed_user_day(read_feed(spark, tables_dir), ETL_DAY)
+
+
+def message_user_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return etl.message_user_day(read_messages(spark, tables_dir), ETL_DAY)
+
+
+def message_user_day_full(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return etl.message_user_day(read_messages(spark, tables_dir), ETL_DAY, how="full")
+
+
+def user_day_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return etl.user_day_activity(read_feed(spark, tables_dir), read_messages(spark, tables_dir), ETL_DAY)
+
+
+def dimension_slice(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return etl.dimension_slice(user_day_activity(spark, tables_dir), "os")
+
+
+def daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return etl.daily_summary(user_day_activity(spark, tables_dir))
+
+
+def daily_etl(spark: SparkSession, tables_dir: str) -> DataFrame:
+    path = f"{new_work_dir(spark, 'daily_etl')}/activity_summary"
+    etl_jobs.seed_summary_table(spark, read_summary_table(spark, tables_dir), path)
+    return etl_jobs.run_daily_etl(spark, read_feed(spark, tables_dir), read_messages(spark, tables_dir), path, RUN_DATE)
+
+
+def summary_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    path = f"{new_work_dir(spark, 'summary_backfill')}/activity_summary"
+    etl_jobs.seed_summary_table(spark, read_summary_table(spark, tables_dir), path)
+    return etl_jobs.run_summary_backfill(
+        spark, read_feed(spark, tables_dir), read_messages(spark, tables_dir), path, LOG_FIRST, LOG_LAST
+    )
+
+
+# Summary table checks -----------------------------------------------------------------
+
+
+def summary_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return summary.summary_audit(read_summary_table(spark, tables_dir))
+
+
+def summary_dimension_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return summary.summary_dimension_trend(read_summary_table(spark, tables_dir))
+
+
+def summary_dimension_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return summary.summary_dimension_totals(read_summary_table(spark, tables_dir))
