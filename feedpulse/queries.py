@@ -13,8 +13,9 @@ from __future__ import annotations
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from feedpulse.operators import etl, reporting, summary
+from feedpulse.operators import etl, experiments, inference, reporting, resampling, summary
 from feedpulse.plans import etl_jobs
 from feedpulse.session import new_work_dir
 from feedpulse.sources.logs import read_feed, read_messages, read_summary_table
@@ -130,3 +131,124 @@ def summary_dimension_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def summary_dimension_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summary.summary_dimension_totals(read_summary_table(spark, tables_dir))
+
+
+# Experiments --------------------------------------------------------------------------
+
+PAIRS = ((1, 2), (0, 3))
+
+
+def _test_units(spark: SparkSession, tables_dir: str, groups=(1, 2)) -> DataFrame:
+    return experiments.user_ctr(read_feed(spark, tables_dir), TEST_FIRST, TEST_LAST, groups)
+
+
+def user_ctr(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _test_units(spark, tables_dir)
+
+
+def experiment_audience(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return experiments.experiment_audience(read_feed(spark, tables_dir), PRE_FIRST, PRE_LAST)
+
+
+def group_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return experiments.group_summary(read_feed(spark, tables_dir), (PRE_FIRST, PRE_LAST), (TEST_FIRST, TEST_LAST))
+
+
+def smoothed_ctr(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return experiments.smoothed_ctr(_test_units(spark, tables_dir), alpha=5.0)
+
+
+def bucket_ctr(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return experiments.bucket_ctr(_test_units(spark, tables_dir), buckets=50)
+
+
+def linearized_likes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return experiments.linearized_likes(_test_units(spark, tables_dir, (0, 1, 2, 3)), PAIRS)
+
+
+def metric_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return experiments.metric_histogram(_test_units(spark, tables_dir), "ctr", "exp_group", bins=30)
+
+
+def experiment_daily_ctr(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return experiments.experiment_daily_ctr(read_feed(spark, tables_dir), PRE_FIRST, TEST_LAST)
+
+
+def _welch(units: DataFrame, value: str, metric: str, control: int = 1, treatment: int = 2) -> DataFrame:
+    out = inference.welch_test(units, value, "exp_group", control, treatment)
+    return out.select(F.lit(metric).alias("metric"), *inference.WELCH_COLUMNS)
+
+
+def _mann_whitney(units: DataFrame, value: str, metric: str, control: int = 1, treatment: int = 2) -> DataFrame:
+    out = inference.mann_whitney_test(units, value, "exp_group", control, treatment)
+    return out.select(F.lit(metric).alias("metric"), *inference.MANN_WHITNEY_COLUMNS)
+
+
+def welch_ttest_ctr(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _welch(_test_units(spark, tables_dir), "ctr", "ctr")
+
+
+def welch_ttest_pre_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    units = experiments.user_ctr(read_feed(spark, tables_dir), PRE_FIRST, PRE_LAST, (1, 2))
+    return _welch(units, "ctr", "ctr")
+
+
+def mann_whitney_ctr(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _mann_whitney(_test_units(spark, tables_dir), "ctr", "ctr")
+
+
+def welch_ttest_smoothed_ctr(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _welch(smoothed_ctr(spark, tables_dir), "smoothed_ctr", "smoothed_ctr")
+
+
+def mann_whitney_smoothed_ctr(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _mann_whitney(smoothed_ctr(spark, tables_dir), "smoothed_ctr", "smoothed_ctr")
+
+
+def welch_ttest_bucket_ctr(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _welch(bucket_ctr(spark, tables_dir), "bucket_ctr", "bucket_ctr")
+
+
+def mann_whitney_bucket_ctr(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _mann_whitney(bucket_ctr(spark, tables_dir), "bucket_ctr", "bucket_ctr")
+
+
+def welch_ttest_linearized(spark: SparkSession, tables_dir: str) -> DataFrame:
+    units = _test_units(spark, tables_dir, (0, 1, 2, 3))
+    lin = experiments.linearized_likes(units, PAIRS)
+    parts = []
+    for control, treatment in PAIRS:
+        pair = lin.filter((F.col("control_group") == control) & (F.col("treatment_group") == treatment))
+        parts.append(_welch(pair, "linearized_likes", "linearized_likes", control, treatment))
+        parts.append(_welch(units, "ctr", "ctr", control, treatment))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def welch_ctr_by_os(spark: SparkSession, tables_dir: str) -> DataFrame:
+    units = experiments.user_ctr(read_feed(spark, tables_dir), TEST_FIRST, TEST_LAST, (1, 2), by=["os"])
+    out = inference.welch_test(units, "ctr", "exp_group", 1, 2, by=["os"])
+    return out.select("os", *inference.WELCH_COLUMNS)
+
+
+def poisson_bootstrap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return resampling.poisson_bootstrap(_test_units(spark, tables_dir), replicates=2000, seed=42)
+
+
+def bootstrap_difference(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return resampling.bootstrap_difference(poisson_bootstrap(spark, tables_dir), 1, 2)
+
+
+def aa_pvalues(spark: SparkSession, tables_dir: str) -> DataFrame:
+    units = experiments.user_ctr(read_feed(spark, tables_dir), PRE_FIRST, PRE_LAST, (2, 3))
+    return resampling.aa_pvalues(units, 2, 3, replicates=10_000, k=500, seed=42)
+
+
+def aa_false_positive_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return resampling.aa_false_positive_rate(aa_pvalues(spark, tables_dir), 0.05)
+
+
+def aa_pvalue_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return resampling.aa_pvalue_histogram(aa_pvalues(spark, tables_dir), 20)
