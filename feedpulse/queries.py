@@ -15,7 +15,17 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedpulse.operators import etl, experiments, inference, reporting, resampling, summary
+from feedpulse.operators import (
+    dashboards,
+    etl,
+    experiments,
+    inference,
+    monitoring,
+    quality,
+    reporting,
+    resampling,
+    summary,
+)
 from feedpulse.plans import etl_jobs
 from feedpulse.session import new_work_dir
 from feedpulse.sources.logs import read_feed, read_messages, read_summary_table
@@ -28,6 +38,7 @@ PRE_FIRST, PRE_LAST = date(2025, 2, 17), date(2025, 2, 23)
 TEST_FIRST, TEST_LAST = date(2025, 2, 24), date(2025, 3, 2)
 CAMPAIGN_FIRST, CAMPAIGN_LAST = date(2025, 2, 17), date(2025, 2, 19)
 COHORT_FIRST, COHORT_LAST = date(2025, 2, 4), date(2025, 2, 23)
+DASHBOARD_URL = "https://dashboards.example.com/feed-monitoring"
 
 
 # Daily report -------------------------------------------------------------------------
@@ -252,3 +263,89 @@ def aa_false_positive_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def aa_pvalue_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     return resampling.aa_pvalue_histogram(aa_pvalues(spark, tables_dir), 20)
+
+
+# Monitoring ---------------------------------------------------------------------------
+
+
+def feed_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return monitoring.feed_buckets(read_feed(spark, tables_dir), NOW)
+
+
+def message_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return monitoring.message_buckets(read_messages(spark, tables_dir), NOW)
+
+
+def feed_buckets_filled(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return monitoring.feed_buckets_filled(read_feed(spark, tables_dir), NOW)
+
+
+def metric_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return monitoring.metric_series(read_feed(spark, tables_dir), read_messages(spark, tables_dir), NOW)
+
+
+def anomaly_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return monitoring.anomaly_bands(metric_series(spark, tables_dir), a=3.0, n=6)
+
+
+def latest_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return monitoring.latest_anomalies(anomaly_bands(spark, tables_dir))
+
+
+def alert_context(spark: SparkSession, tables_dir: str) -> DataFrame:
+    series = metric_series(spark, tables_dir)
+    return monitoring.alert_context(series, monitoring.latest_anomalies(monitoring.anomaly_bands(series)))
+
+
+def alert_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return monitoring.alert_messages(alert_context(spark, tables_dir), DASHBOARD_URL)
+
+
+def alert_chart_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    bands = anomaly_bands(spark, tables_dir)
+    return monitoring.alert_chart_series(bands, monitoring.latest_anomalies(bands))
+
+
+def anomaly_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    series = monitoring.metric_series(read_feed(spark, tables_dir), read_messages(spark, tables_dir))
+    return monitoring.anomaly_verdicts(series, a=3.0, n=6)
+
+
+def segment_anomaly_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    feed = read_feed(spark, tables_dir).filter(F.col("os").isNotNull())
+    messages = read_messages(spark, tables_dir).filter(F.col("os").isNotNull())
+    series = monitoring.metric_series(feed, messages, by=["os"])
+    return monitoring.anomaly_verdicts(series, a=3.0, n=6, by=["os"])
+
+
+def feed_today(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return monitoring.feed_today(read_feed(spark, tables_dir), NOW)
+
+
+# Dashboards and data quality ----------------------------------------------------------
+
+
+def feed_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dashboards.feed_overview(read_feed(spark, tables_dir), LOG_FIRST, LOG_LAST)
+
+
+def messenger_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dashboards.messenger_overview(read_messages(spark, tables_dir), LOG_FIRST, LOG_LAST)
+
+
+def new_users_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dashboards.new_users_daily(read_feed(spark, tables_dir))
+
+
+def retention_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dashboards.retention_matrix(read_feed(spark, tables_dir))
+
+
+def campaign_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dashboards.campaign_analysis(
+        read_feed(spark, tables_dir), (CAMPAIGN_FIRST, CAMPAIGN_LAST), (COHORT_FIRST, COHORT_LAST)
+    )
+
+
+def log_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.log_quality_report(read_feed(spark, tables_dir), read_messages(spark, tables_dir))
