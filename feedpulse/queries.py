@@ -26,9 +26,20 @@ from feedpulse.operators import (
     resampling,
     summary,
 )
-from feedpulse.plans import etl_jobs
+from feedpulse.plans import alert_job, etl_jobs, readout_job, report_job
 from feedpulse.session import new_work_dir
-from feedpulse.sources.logs import read_feed, read_messages, read_summary_table
+from feedpulse.sources.logs import (
+    FEED_TABLE,
+    MESSAGE_TABLE,
+    read_feed,
+    read_messages,
+    read_summary_table,
+    stream_feed,
+    stream_messages,
+)
+from feedpulse.streaming import alerts as stream_alert_job
+from feedpulse.streaming import buckets
+from feedpulse.streaming import summary as stream_summary
 
 RUN_DATE = date(2025, 3, 3)
 ETL_DAY = date(2025, 3, 2)
@@ -349,3 +360,77 @@ def campaign_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def log_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.log_quality_report(read_feed(spark, tables_dir), read_messages(spark, tables_dir))
+
+
+# Scheduled jobs -----------------------------------------------------------------------
+
+
+def daily_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = new_work_dir(spark, "daily_report")
+    return report_job.run_daily_report(spark, read_feed(spark, tables_dir), read_messages(spark, tables_dir), out, RUN_DATE)
+
+
+def anomaly_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = new_work_dir(spark, "anomaly_check")
+    return alert_job.run_anomaly_check(
+        spark, read_feed(spark, tables_dir), read_messages(spark, tables_dir), out, NOW, dashboard_url=DASHBOARD_URL
+    )
+
+
+def experiment_readout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = new_work_dir(spark, "experiment_readout")
+    return readout_job.run_experiment_readout(
+        spark, read_feed(spark, tables_dir), out, (PRE_FIRST, PRE_LAST), (TEST_FIRST, TEST_LAST), 1, 2, PAIRS
+    )
+
+
+# Streams ------------------------------------------------------------------------------
+
+STREAM_START = datetime(2025, 2, 3, tzinfo=timezone.utc)
+STREAM_END = datetime(2025, 3, 3, tzinfo=timezone.utc)
+LATENESS = "2 hours"
+
+
+def _feed_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stream_feed(spark, tables_dir, f"{FEED_TABLE}.parquet")
+
+
+def _message_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stream_messages(spark, tables_dir, f"{MESSAGE_TABLE}.parquet")
+
+
+def stream_feed_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = new_work_dir(spark, "stream_feed_buckets")
+    stream = buckets.feed_bucket_stream(_feed_stream(spark, tables_dir), LATENESS, False, STREAM_START, STREAM_END)
+    buckets.run_to_table(stream, f"{out}/buckets", f"{out}/_checkpoint")
+    return buckets.read_emitted(spark, f"{out}/buckets", buckets.FEED_BUCKET_COLUMNS)
+
+
+def stream_feed_buckets_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = new_work_dir(spark, "stream_feed_buckets_approx")
+    stream = buckets.feed_bucket_stream(_feed_stream(spark, tables_dir), LATENESS, True, STREAM_START, STREAM_END)
+    buckets.run_to_table(stream, f"{out}/buckets", f"{out}/_checkpoint")
+    return buckets.read_emitted(spark, f"{out}/buckets", buckets.FEED_BUCKET_COLUMNS)
+
+
+def stream_message_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = new_work_dir(spark, "stream_message_buckets")
+    stream = buckets.message_bucket_stream(_message_stream(spark, tables_dir), LATENESS, False, STREAM_START, STREAM_END)
+    buckets.run_to_table(stream, f"{out}/buckets", f"{out}/_checkpoint")
+    return buckets.read_emitted(spark, f"{out}/buckets", buckets.MESSAGE_BUCKET_COLUMNS)
+
+
+def stream_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = new_work_dir(spark, "stream_alerts")
+    return stream_alert_job.run_stream_alerts(
+        spark, _feed_stream(spark, tables_dir), _message_stream(spark, tables_dir), out, LATENESS, STREAM_START, STREAM_END
+    )
+
+
+def stream_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = new_work_dir(spark, "stream_daily_summary")
+    path = f"{out}/activity_summary"
+    etl_jobs.seed_summary_table(spark, read_summary_table(spark, tables_dir), path)
+    return stream_summary.run_stream_daily_summary(
+        spark, _feed_stream(spark, tables_dir), _message_stream(spark, tables_dir), path, out, STREAM_START, STREAM_END
+    )

@@ -89,20 +89,28 @@ def read_summary_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_summary(spark, table_path(tables_dir, SUMMARY_TABLE))
 
 
-def stream_feed(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The feed log at ``path`` (file, folder or glob) read as a stream with the declared schema."""
-    reader = spark.readStream.schema(FEED_SCHEMA)
+def _stream_reader(spark: SparkSession, schema: StructType, file_pattern: str | None, max_files_per_trigger: int | None):
+    reader = spark.readStream.schema(schema)
+    if file_pattern:
+        reader = reader.option("pathGlobFilter", file_pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+    return reader
 
 
-def stream_messages(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The message log at ``path`` read as a stream, ``receiver_id`` renamed."""
-    reader = spark.readStream.schema(MESSAGE_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return _rename_receiver(reader.parquet(path))
+def stream_feed(
+    spark: SparkSession, folder: str, file_pattern: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """The feed log files in ``folder`` (optionally those matching ``file_pattern``) as a
+    stream with the declared schema; new files are picked up as they land."""
+    return _stream_reader(spark, FEED_SCHEMA, file_pattern, max_files_per_trigger).parquet(folder)
+
+
+def stream_messages(
+    spark: SparkSession, folder: str, file_pattern: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """The message log files in ``folder`` as a stream, ``receiver_id`` renamed."""
+    return _rename_receiver(_stream_reader(spark, MESSAGE_SCHEMA, file_pattern, max_files_per_trigger).parquet(folder))
 
 
 def as_summary_types(df: DataFrame) -> DataFrame:
