@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from feedpulse.functions.hashing import poisson_weight, seeded_uniform
 from feedpulse.functions.metrics import ratio
-from feedpulse.operators.inference import welch_test
+from feedpulse.operators.inference import welch_from_moments
 
 
 def _spread(units: DataFrame, partitions: int | None) -> DataFrame:
@@ -69,49 +69,72 @@ def _ranked_sample(candidates: DataFrame, k: int) -> DataFrame:
     return candidates.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).drop("rank")
 
 
-def resample_units(
-    units: DataFrame,
-    replicates: int = 10_000,
-    k: int = 500,
-    seed: int = 42,
-    partitions: int | None = None,
-) -> DataFrame:
-    """For each replicate and group, the ``k`` units with the smallest seeded uniform.
+def _draw_plan(units: DataFrame, replicates: int, k: int, seed: int, partitions: int | None):
+    """Shared pieces of seeded sampling: group sizes, whole groups and ranked candidates.
 
-    Sampling without replacement by hash order.  Only units whose uniform lies under a
-    generous per-group threshold (about k + 6 sqrt(k) expected survivors) are ranked; any
-    (replicate, group) that comes up short is redrawn from all of its units, so the
-    sample is always exact.  A group with fewer than ``k`` units contributes all of them.
+    Returns (keep, whole, candidates_ranked, large): ``keep`` holds each group's size and
+    hash threshold; ``whole`` the groups no larger than k (sampled whole, no hashing);
+    ``candidates_ranked`` the k smallest-hash candidates of each (replicate, group) of the
+    larger groups; ``large`` the units of those groups (for exact redraws).
     """
     sizes = units.groupBy("exp_group").agg(F.count(F.lit(1)).alias("group_size"))
     margin = k + 6.0 * math.sqrt(k) + 10.0
     keep = sizes.withColumn("threshold", F.least(F.lit(1.0), F.lit(margin) / F.col("group_size")))
     with_size = units.join(F.broadcast(keep), "exp_group")
-    cols = [c for c in units.columns] + ["replicate"]
-    replicate_ids = F.explode(F.sequence(F.lit(1), F.lit(replicates))).alias("replicate")
-
-    # Groups no larger than k are sampled whole in every replicate: nothing to rank.
-    whole = _spread(with_size.filter(F.col("group_size") <= k), partitions).select("*", replicate_ids)
-
+    whole = with_size.filter(F.col("group_size") <= k).drop("group_size", "threshold")
     large = with_size.filter(F.col("group_size") > k)
+    replicate_ids = F.explode(F.sequence(F.lit(1), F.lit(replicates))).alias("replicate")
     scored = _spread(large, partitions).select("*", replicate_ids).withColumn(
         "x", seeded_uniform(seed, F.col("replicate"), F.col("user_id"))
     )
-    candidates = scored.filter(F.col("x") < F.col("threshold"))
-    # One shuffle serves both the ranking and the shortfall check (the exchange is reused).
-    draw = Window.partitionBy("replicate", "exp_group")
-    ranked = candidates.withColumn("rank", F.row_number().over(draw.orderBy("x", "user_id"))).withColumn(
-        "found", F.count(F.lit(1)).over(draw)
+    candidates = scored.filter(F.col("x") < F.col("threshold")).drop("group_size", "threshold")
+    return keep, whole, _ranked_sample(candidates, k), large.drop("group_size", "threshold")
+
+
+def _short_draws(keep: DataFrame, complete: DataFrame, replicates: int, k: int) -> DataFrame:
+    """(replicate, exp_group) of the larger groups whose candidates held fewer than k units."""
+    all_draws = keep.filter(F.col("group_size") > k).select(
+        "exp_group", F.explode(F.sequence(F.lit(1), F.lit(replicates))).alias("replicate")
     )
-    good = ranked.filter((F.col("rank") <= k) & (F.col("found") >= k))
-    complete = ranked.filter((F.col("rank") == 1) & (F.col("found") >= k)).select("replicate", "exp_group")
-    all_draws = keep.filter(F.col("group_size") > k).select("exp_group", replicate_ids)
-    short = all_draws.join(complete, ["replicate", "exp_group"], "left_anti")
-    redrawn = _ranked_sample(
-        large.join(short, "exp_group").withColumn("x", seeded_uniform(seed, F.col("replicate"), F.col("user_id"))),
-        k,
+    return all_draws.join(complete, ["replicate", "exp_group"], "left_anti")
+
+
+def _redraw(large: DataFrame, short: DataFrame, seed: int, k: int) -> DataFrame:
+    scored = large.join(short, "exp_group").withColumn("x", seeded_uniform(seed, F.col("replicate"), F.col("user_id")))
+    return _ranked_sample(scored, k)
+
+
+def resample_units(
+    units: DataFrame,
+    replicates: int = 10_000,
+    k: int = 500,
+    seed: int = 42,
+    partitions: int | None = None,
+) -> DataFrame:
+    """For each replicate and group, the ``k`` units with the smallest seeded uniform.
+
+    Sampling without replacement by hash order (ties by smaller user_id).  Only units
+    whose uniform lies under a generous per-group threshold (about k + 6 sqrt(k)
+    expected survivors) are ranked; any (replicate, group) that comes up short is
+    redrawn from all of its units, so the sample is always exact.  A group with at most
+    ``k`` units contributes all of them to every replicate.
+    """
+    keep, whole, ranked, large = _draw_plan(units, replicates, k, seed, partitions)
+    cols = [c for c in units.columns] + ["replicate"]
+    complete = ranked.groupBy("replicate", "exp_group").agg(F.count(F.lit(1)).alias("found")).filter(
+        F.col("found") >= k
+    ).select("replicate", "exp_group")
+    short = _short_draws(keep, complete, replicates, k)
+    good = ranked.join(short, ["replicate", "exp_group"], "left_anti")
+    every = whole.select("*", F.explode(F.sequence(F.lit(1), F.lit(replicates))).alias("replicate"))
+    return every.select(*cols).unionByName(good.select(*cols)).unionByName(_redraw(large, short, seed, k).select(*cols))
+
+
+def _moments(sample: DataFrame, value: str, keys: list[str]) -> DataFrame:
+    x = F.col(value).cast("double")
+    return sample.groupBy(*keys).agg(
+        F.count(x).alias("n"), F.avg(x).alias("mean"), F.var_samp(x).alias("var"), F.count(F.lit(1)).alias("found")
     )
-    return whole.select(*cols).unionByName(good.select(*cols)).unionByName(redrawn.select(*cols))
 
 
 def aa_pvalues(
@@ -122,11 +145,40 @@ def aa_pvalues(
     k: int = 500,
     seed: int = 42,
     value: str = "ctr",
+    partitions: int | None = None,
 ) -> DataFrame:
-    """Welch test of ``value`` between two seeded samples of ``k`` units, per replicate."""
-    pool = units.filter(F.col(value).isNotNull() & F.col("exp_group").isin(first_group, second_group))
-    sample = resample_units(pool, replicates, k, seed)
-    tests = welch_test(sample, value, "exp_group", first_group, second_group, by=["replicate"])
+    """Welch test of ``value`` between two seeded samples of ``k`` units, per replicate.
+
+    Samples are reduced to per-(replicate, group) moments right after ranking, and only
+    those moments (two rows per replicate) are checkpointed, so the hashing and ranking
+    run once.  Groups of at most ``k`` units have the same moments in every replicate
+    and are summarised once.
+    """
+    pool = units.filter(F.col(value).isNotNull() & F.col("exp_group").isin(first_group, second_group)).select(
+        "exp_group", "user_id", value
+    )
+    keep, whole, ranked, large = _draw_plan(pool, replicates, k, seed, partitions)
+    drawn = _moments(ranked, value, ["replicate", "exp_group"]).checkpoint(eager=True)
+    complete = drawn.filter(F.col("found") >= k).select("replicate", "exp_group", "n", "mean", "var")
+    short = _short_draws(keep, complete.select("replicate", "exp_group"), replicates, k)
+    redrawn = _moments(_redraw(large, short, seed, k), value, ["replicate", "exp_group"]).drop("found")
+    whole_moments = _moments(whole, value, ["exp_group"]).drop("found").select(
+        "*", F.explode(F.sequence(F.lit(1), F.lit(replicates))).alias("replicate")
+    )
+    per_draw = complete.unionByName(redrawn).unionByName(whole_moments)
+
+    def pick(col: str, g: int):
+        return F.max(F.when(F.col("exp_group") == g, F.col(col)))
+
+    wide = per_draw.groupBy("replicate").agg(
+        F.coalesce(pick("n", first_group), F.lit(0)).alias("n_control"),
+        F.coalesce(pick("n", second_group), F.lit(0)).alias("n_treatment"),
+        pick("mean", first_group).alias("mean_control"),
+        pick("mean", second_group).alias("mean_treatment"),
+        pick("var", first_group).alias("var_control"),
+        pick("var", second_group).alias("var_treatment"),
+    )
+    tests = welch_from_moments(wide, first_group, second_group, ["replicate"])
     return tests.select(F.col("replicate").cast("int"), "t", "p_value")
 
 
