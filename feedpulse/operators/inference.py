@@ -96,10 +96,13 @@ def mann_whitney_test(
     probs = [i / range_buckets for i in range(1, range_buckets)]
     key = by if by else ["_all"]
     keyed = per_value if by else per_value.withColumn("_all", F.lit(0))
-    bounds = keyed.groupBy(*key).agg(F.percentile_approx("v", probs, 10_000).alias("bounds"))
-    with_range = keyed.join(F.broadcast(bounds) if not by else bounds, key).withColumn(
-        "range_id", F.size(F.filter("bounds", lambda q: q < F.col("v")))
-    ).drop("bounds")
+    if probs:
+        bounds = keyed.groupBy(*key).agg(F.percentile_approx("v", probs, 10_000).alias("bounds"))
+        with_range = keyed.join(F.broadcast(bounds) if not by else bounds, key).withColumn(
+            "range_id", F.size(F.filter("bounds", lambda q: q < F.col("v")))
+        ).drop("bounds")
+    else:
+        with_range = keyed.withColumn("range_id", F.lit(0))
     range_totals = with_range.groupBy(*key, "range_id").agg(F.sum("b").alias("range_b"))
     offsets = range_totals.withColumn(
         "b_before_range",
