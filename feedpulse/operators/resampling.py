@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from feedpulse.functions.hashing import poisson_weight, seeded_uniform
 from feedpulse.functions.metrics import ratio
 from feedpulse.operators.inference import welch_from_moments
+from feedpulse.session import ensure_checkpoint_dir
 
 
 def _spread(units: DataFrame, partitions: int | None) -> DataFrame:
@@ -154,6 +155,7 @@ def aa_pvalues(
     run once.  Groups of at most ``k`` units have the same moments in every replicate
     and are summarised once.
     """
+    ensure_checkpoint_dir(units.sparkSession)
     pool = units.filter(F.col(value).isNotNull() & F.col("exp_group").isin(first_group, second_group)).select(
         "exp_group", "user_id", value
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -32,15 +33,17 @@ def build_session(master: str | None = None, app_name: str = "feedpulse", **conf
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
-    Jobs keep their tables, stream checkpoints and lineage cuts under it, so it must be
-    a shared file system on a cluster.  The session must name it; nothing here invents
-    a machine-local default.
+    Jobs keep their tables, stream checkpoints and lineage cuts under it, so on a
+    cluster it must be a shared file system and the session must name it.  Only a
+    local-mode session (one machine) without a setting gets a fresh scratch folder.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs")
+        path = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+        spark.sparkContext.setCheckpointDir(path)
+        path = spark.sparkContext.getCheckpointDir() or path
     return path.rstrip("/")
 
 
