@@ -76,33 +76,30 @@ def mann_whitney_test(
     control: int,
     treatment: int,
     by: list[str] = (),
-    range_buckets: int = 256,
+    range_buckets: int | None = None,
 ) -> DataFrame:
     """Two-sided Mann–Whitney U test with tie and continuity corrections (normal approximation).
 
     U counts, over control units, treatment units with a smaller value plus half of the
     equal ones.  Instead of a global rank (one partition for all units) the units are
-    counted per distinct value, the values are split into ``range_buckets`` ranges at
-    approximate quantiles, and the "treatment units below" running sum is computed within
-    each range and shifted by the (small, broadcast) per-range offsets.
+    counted per distinct value, the distinct values are range-partitioned (Spark samples
+    the bounds), the "treatment units below" running sum is computed within each range,
+    and each range is shifted by the total of the ranges before it (a table with one row
+    per range).  ``range_buckets`` defaults to the cluster's parallelism.
     """
     by = list(by)
+    spark = units.sparkSession
+    ranges = range_buckets or max(8, spark.sparkContext.defaultParallelism)
     rows = _pair_units(units, value, group, control, treatment)
     x = F.col(value).cast("double")
     per_value = rows.groupBy(*by, x.alias("v")).agg(
         F.count_if(F.col(group) == F.lit(control)).alias("a"),
         F.count_if(F.col(group) == F.lit(treatment)).alias("b"),
     )
-    probs = [i / range_buckets for i in range(1, range_buckets)]
     key = by if by else ["_all"]
     keyed = per_value if by else per_value.withColumn("_all", F.lit(0))
-    if probs:
-        bounds = keyed.groupBy(*key).agg(F.percentile_approx("v", probs, 10_000).alias("bounds"))
-        with_range = keyed.join(F.broadcast(bounds) if not by else bounds, key).withColumn(
-            "range_id", F.size(F.filter("bounds", lambda q: q < F.col("v")))
-        ).drop("bounds")
-    else:
-        with_range = keyed.withColumn("range_id", F.lit(0))
+    # Ranges are contiguous in (by..., v): within one key a larger range id holds larger values.
+    with_range = keyed.repartitionByRange(ranges, *key, "v").withColumn("range_id", F.spark_partition_id())
     range_totals = with_range.groupBy(*key, "range_id").agg(F.sum("b").alias("range_b"))
     offsets = range_totals.withColumn(
         "b_before_range",
@@ -112,7 +109,7 @@ def mann_whitney_test(
         ),
     ).drop("range_b")
     inside = Window.partitionBy(*key, "range_id").orderBy("v").rowsBetween(Window.unboundedPreceding, -1)
-    ranked = with_range.join(offsets, [*key, "range_id"]).withColumn(
+    ranked = with_range.join(F.broadcast(offsets) if not by else offsets, [*key, "range_id"]).withColumn(
         "b_below", F.col("b_before_range") + F.coalesce(F.sum("b").over(inside), F.lit(0))
     )
     k = (F.col("a") + F.col("b")).cast("double")
@@ -124,7 +121,7 @@ def mann_whitney_test(
     )
     if not by:
         # A global test always yields one row, even with no units at all.
-        stats = per_value.sparkSession.range(1).select(F.lit(0).alias("_all")).join(stats, "_all", "left")
+        stats = spark.range(1).select(F.lit(0).alias("_all")).join(stats, "_all", "left")
     nc = F.coalesce(F.col("n_control"), F.lit(0)).cast("bigint")
     nt = F.coalesce(F.col("n_treatment"), F.lit(0)).cast("bigint")
     n = (nc + nt).cast("double")
