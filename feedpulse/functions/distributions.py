@@ -1,4 +1,4 @@
-"""Tail probabilities of Student's t and the standard normal distribution.
+"""Tail probabilities of Student's t, chi-square and the standard normal distribution.
 
 Spark has no incomplete beta or error function, so the p-values are vectorized
 pandas UDFs.  They only ever run on aggregated rows (one per test or replicate), never
@@ -62,6 +62,46 @@ def regularized_beta(a: float, b: float, x: float) -> float:
     return 1.0 - front * _beta_continued_fraction(b, a, 1.0 - x) / b
 
 
+def regularized_gamma_upper(a: float, x: float) -> float:
+    """Q(a, x) = Gamma(a, x) / Gamma(a), by series below a + 1 and continued fraction above."""
+    if x <= 0.0:
+        return 1.0
+    log_front = a * math.log(x) - x - math.lgamma(a)
+    if x < a + 1.0:
+        term = total = 1.0 / a
+        ap = a
+        for _ in range(10_000):
+            ap += 1.0
+            term *= x / ap
+            total += term
+            if abs(term) < abs(total) * 1e-16:
+                break
+        return max(0.0, 1.0 - total * math.exp(log_front))
+    tiny = 1e-300
+    b = x + 1.0 - a
+    c, d = 1.0 / tiny, 1.0 / b
+    h = d
+    for i in range(1, 10_000):
+        an = -i * (i - a)
+        b += 2.0
+        d = an * d + b
+        d = 1.0 / (d if abs(d) > tiny else tiny)
+        c = b + an / c
+        c = c if abs(c) > tiny else tiny
+        delta = d * c
+        h *= delta
+        if abs(delta - 1.0) < 1e-16:
+            break
+    return math.exp(log_front) * h
+
+
+def chi2_upper(statistic: float, df: float) -> float | None:
+    """P(X >= statistic) for a chi-square variable with ``df`` degrees of freedom."""
+    if statistic is None or df is None or not math.isfinite(statistic) or not df > 0:
+        return None
+    return min(1.0, max(0.0, regularized_gamma_upper(df / 2.0, statistic / 2.0)))
+
+
 def t_two_sided(t: float, df: float) -> float | None:
     """P(|T| >= |t|) for Student's t with ``df`` (possibly fractional) degrees of freedom."""
     if t is None or df is None or not math.isfinite(t) or not df > 0:
@@ -91,6 +131,17 @@ def normal_p_value(z: pd.Series) -> pd.Series:
     return pd.Series([None if pd.isna(v) else normal_two_sided(float(v)) for v in z], dtype="float64")
 
 
+@pandas_udf(DoubleType())
+def chi2_p_value_udf(statistic: pd.Series, df: pd.Series) -> pd.Series:
+    """Upper chi-square tail per row; NULL where either input is NULL."""
+    out = [None if (pd.isna(a) or pd.isna(b)) else chi2_upper(float(a), float(b)) for a, b in zip(statistic, df)]
+    return pd.Series(out, dtype="float64")
+
+
+def chi2_p_value(statistic: Column, df: Column) -> Column:
+    return chi2_p_value_udf(statistic, df)
+
+
 def t_p_value(t: Column, df: Column) -> Column:
     return t_test_p_value(t, df)
 

@@ -10,9 +10,10 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedpulse.functions.distributions import chi2_p_value
 from feedpulse.functions.hashing import hash_bucket
 from feedpulse.functions.metrics import LIKE, VIEW, count_action, ratio
 from feedpulse.functions.time import in_instants
@@ -167,3 +168,33 @@ def experiment_daily_ctr(feed: DataFrame, first, last) -> DataFrame:
     )
 
 
+
+
+def sample_ratio_mismatch(feed: DataFrame, first, last, groups: Iterable[int] = (0, 1, 2, 3, 4)) -> DataFrame:
+    """Chi-square test that the experiment groups received equal shares of users.
+
+    Users are counted per group over the period (a user seen under two groups counts in
+    both).  One row per group with its users, expected users and share, plus the test's
+    statistic, degrees of freedom and p-value repeated on every row; a small p-value
+    means the split itself is broken and no comparison between the groups can be trusted.
+    """
+    groups = list(groups)
+    rows = between_dates(feed, first, last).filter(F.col("exp_group").isin(groups))
+    per_group = rows.groupBy("exp_group").agg(F.count_distinct("user_id").alias("users"))
+    spark = feed.sparkSession
+    wanted = spark.createDataFrame([(g,) for g in groups], "exp_group int")
+    full = F.broadcast(wanted).join(per_group, "exp_group", "left").select(
+        "exp_group", F.coalesce(F.col("users"), F.lit(0)).alias("users")
+    )
+    total = F.sum("users").over(Window.partitionBy())
+    k = len(groups)
+    with_expected = full.select("exp_group", "users", (total / F.lit(float(k))).alias("expected_users"))
+    contribution = F.try_divide((F.col("users") - F.col("expected_users")) ** 2, F.col("expected_users"))
+    statistic = F.sum(contribution).over(Window.partitionBy())
+    out = with_expected.select(
+        "exp_group", "users", "expected_users",
+        F.try_divide(F.col("users").cast("double"), F.col("expected_users") * k).alias("share"),
+        statistic.alias("chi2"),
+        F.lit(k - 1).alias("df"),
+    )
+    return out.withColumn("p_value", chi2_p_value(F.col("chi2"), F.col("df").cast("double")))

@@ -65,3 +65,25 @@ def log_quality_report(feed: DataFrame, messages: DataFrame) -> DataFrame:
         _any([_outside("os", OPERATING_SYSTEMS), _outside("gender", GENDERS)]),
     )
     return feed_q.unionByName(msg_q)
+
+
+def attribute_conflicts(feed: DataFrame) -> DataFrame:
+    """Per UTC date: feed users, users whose rows carry more than one (age, gender, os)
+    set (nulls compared as values), their share, and the rows of those users.
+
+    Such users appear under several values of a dimension in the daily summary, so this
+    shows how much of a day's slices double-count users.
+    """
+    per_user_set = feed.groupBy(utc_date("time").alias("date"), "user_id", "age", "gender", "os").agg(
+        F.count(F.lit(1)).alias("set_rows")
+    )
+    per_user = per_user_set.groupBy("date", "user_id").agg(
+        F.count(F.lit(1)).alias("sets"), F.sum("set_rows").alias("user_rows")
+    )
+    conflicted = F.col("sets") > 1
+    return per_user.groupBy("date").agg(
+        F.count(F.lit(1)).alias("users"),
+        F.count_if(conflicted).alias("conflicted_users"),
+        (F.count_if(conflicted) / F.count(F.lit(1))).alias("conflicted_share"),
+        F.coalesce(F.sum(F.when(conflicted, F.col("user_rows"))), F.lit(0)).cast("bigint").alias("conflicted_rows"),
+    )

@@ -362,6 +362,14 @@ def log_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.log_quality_report(read_feed(spark, tables_dir), read_messages(spark, tables_dir))
 
 
+def attribute_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.attribute_conflicts(read_feed(spark, tables_dir))
+
+
+def sample_ratio_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return experiments.sample_ratio_mismatch(read_feed(spark, tables_dir), TEST_FIRST, TEST_LAST)
+
+
 # Scheduled jobs -----------------------------------------------------------------------
 
 

@@ -93,3 +93,26 @@ def test_seeded_uniform_and_poisson(spark):
     grid = spark.range(0, 200_000).select((F.col("id") / 200_000.0).alias("x"))
     stats = grid.select(poisson_weight(F.col("x")).alias("w")).agg(F.avg("w"), F.variance("w")).collect()[0]
     assert stats[0] == pytest.approx(1.0, abs=0.01) and stats[1] == pytest.approx(1.0, abs=0.02)
+
+
+def test_chi_square_tail_values():
+    from feedpulse.functions.distributions import chi2_upper
+
+    assert chi2_upper(3.841459, 1) == pytest.approx(0.05, abs=1e-6)
+    assert chi2_upper(9.487729, 4) == pytest.approx(0.05, abs=1e-6)
+    assert chi2_upper(0.5, 4) == pytest.approx(math.exp(-0.25) * (1 + 0.25), abs=1e-12)
+
+
+def test_sample_ratio_mismatch_flags_an_uneven_split(spark):
+    from datetime import datetime, timezone
+
+    from feedpulse.sources.logs import FEED_SCHEMA
+
+    t = datetime(2025, 2, 25, 12, tzinfo=timezone.utc)
+    # Made-up split: group 0 got twice the users of group 1.
+    rows = [(i, t, "view", 0 if i < 200 else 1, "ads", 20, 0, "iOS") for i in range(300)]
+    feed = spark.createDataFrame(rows, FEED_SCHEMA)
+    out = {r.exp_group: r for r in experiments.sample_ratio_mismatch(feed, "2025-02-24", "2025-03-02", (0, 1)).collect()}
+    assert out[0].users == 200 and out[1].expected_users == 150.0
+    assert out[0].chi2 == pytest.approx(2 * 50**2 / 150)
+    assert out[0].p_value < 1e-6 and out[0].df == 1
