@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedpulse.functions.time import utc_date
+from feedpulse.operators.common import between_dates
 
 # Values the apps are expected to write, compared exactly (case and blanks count).
 ACTIONS = ["view", "like"]
@@ -46,9 +47,17 @@ def _quality(rows: DataFrame, log: str, nullable: list[str], unexpected: Column)
     ).select(F.lit(log).alias("log"), "date", *[F.col(c).cast("bigint").alias(c) for c in ["rows", "repeated_rows", "null_rows", "unexpected_rows"]])
 
 
-def log_quality_report(feed: DataFrame, messages: DataFrame) -> DataFrame:
+def log_quality_report(feed: DataFrame, messages: DataFrame, first=None, last=None) -> DataFrame:
     """Per log and UTC date: rows, repeated rows, rows with a null attribute and rows
-    with a value outside its vocabulary."""
+    with a value outside its vocabulary.
+
+    Finding exact repeats groups whole rows, so a scheduled run should pass the dates
+    it reports (``first``..``last``); the range reaches the scan as a pushed filter.
+    Without a range every date is reported.
+    """
+    if first is not None:
+        feed = between_dates(feed, first, last or first).drop("date")
+        messages = between_dates(messages, first, last or first).drop("date")
     feed_q = _quality(
         feed,
         "feed",

@@ -94,3 +94,15 @@ def test_results_do_not_depend_on_partitioning(spark, sf_dir, parts):
     msgs = read_messages(spark, sf_dir).repartition(parts)
     base = _rows(etl.summary_rows(read_feed(spark, sf_dir), read_messages(spark, sf_dir), DAY))
     assert _rows(etl.summary_rows(feed, msgs, DAY)) == base
+
+
+def test_quality_job_replaces_only_its_dates(spark, sf_dir):
+    from feedpulse.operators.quality import log_quality_report
+    from feedpulse.plans.quality_job import run_log_quality
+
+    feed, msgs = read_feed(spark, sf_dir), read_messages(spark, sf_dir)
+    out = f"{shared_dir(spark)}/test-quality-{uuid.uuid4().hex[:8]}"
+    full = _rows(run_log_quality(spark, feed, msgs, out))
+    again = _rows(run_log_quality(spark, feed, msgs, out, "2025-02-10", "2025-02-11"))
+    assert full == again
+    assert _rows(log_quality_report(feed, msgs, "2025-02-10", "2025-02-11")) == [r for r in full if r[1] in (date(2025, 2, 10), date(2025, 2, 11))]
