@@ -82,26 +82,33 @@ def user_day_activity(feed: DataFrame, messages: DataFrame, first, last=None) ->
     return joined.select(*keys, *counters)
 
 
-def dimension_slice(activity: DataFrame, dimension: str = "os") -> DataFrame:
-    """The six counters summed per day and non-null value of one attribute, value as text."""
+def dimension_slice(activity: DataFrame, dimension: str = "os", keep_null: bool = False) -> DataFrame:
+    """The six counters summed per day and value of one attribute, value as text.
+
+    Rows with a null value are left out unless ``keep_null`` is set, in which case they
+    form a slice with a null ``dimension_value``.
+    """
     if dimension not in DIMENSIONS:
         raise ValueError(f"dimension must be one of {DIMENSIONS}")
-    rows = activity.filter(F.col(dimension).isNotNull())
+    rows = activity if keep_null else activity.filter(F.col(dimension).isNotNull())
     return rows.groupBy("event_date", F.col(dimension).cast("string").alias("dimension_value")).agg(
         *[F.sum(c).alias(c) for c in COUNTERS]
     ).select("event_date", F.lit(dimension).alias("dimension"), "dimension_value", *COUNTERS)
 
 
-def daily_summary(activity: DataFrame, dimensions: list[str] = DIMENSIONS) -> DataFrame:
+def daily_summary(activity: DataFrame, dimensions: list[str] = DIMENSIONS, keep_null: bool = False) -> DataFrame:
     """All attribute slices of each day stacked in the nine-column long form.
 
     One scan and one shuffle for every slice: each activity row is expanded into one
-    (dimension, value) row per attribute before a single aggregation.
+    (dimension, value) row per attribute before a single aggregation.  Null values are
+    dropped from their slice unless ``keep_null`` is set.
     """
     pairs = F.array(
         *[F.struct(F.lit(d).alias("dimension"), F.col(d).cast("string").alias("dimension_value")) for d in dimensions]
     )
-    expanded = activity.select("event_date", *COUNTERS, F.inline(pairs)).filter(F.col("dimension_value").isNotNull())
+    expanded = activity.select("event_date", *COUNTERS, F.inline(pairs))
+    if not keep_null:
+        expanded = expanded.filter(F.col("dimension_value").isNotNull())
     return expanded.groupBy("event_date", "dimension", "dimension_value").agg(
         *[F.sum(c).alias(c) for c in COUNTERS]
     )

@@ -124,19 +124,38 @@ def linearized_likes(units: DataFrame, pairs: Iterable[tuple[int, int]] = ((1, 2
     )
 
 
-def metric_histogram(units: DataFrame, value: str = "ctr", group: str = "exp_group", bins: int = 30) -> DataFrame:
-    """Counts per group in ``bins`` equal-width bins over [min, max] shared by all groups.
+def metric_histogram(
+    units: DataFrame, value: str = "ctr", group: str = "exp_group", bins: int | str = 30, max_bins: int = 1000
+) -> DataFrame:
+    """Counts per group in equal-width bins over [min, max] shared by all groups.
 
     Bin b covers [lo + (b-1)w, lo + bw); the maximum lands in the last bin, and a single
     distinct value puts everything in bin 1.  Every (group, bin) appears, zeros included.
+    ``bins='auto'`` picks the narrower of the Sturges and Freedman–Diaconis widths
+    (quartiles from an approximate percentile), capped at ``max_bins`` bins.
     """
     values = units.filter(F.col(value).isNotNull()).select(F.col(group), F.col(value).cast("double").alias("v"))
-    edges = values.agg(F.min("v").alias("lo"), F.max("v").alias("hi")).withColumn("_k", F.lit(0))
-    width = (F.col("hi") - F.col("lo")) / F.lit(bins)
+    stats = values.agg(
+        F.min("v").alias("lo"),
+        F.max("v").alias("hi"),
+        F.count(F.lit(1)).alias("n"),
+        F.percentile_approx("v", [0.25, 0.75], 10_000).alias("q"),
+    )
+    if bins == "auto":
+        span = F.col("hi") - F.col("lo")
+        sturges = span / (F.ceil(F.log2(F.col("n"))) + 1)
+        fd = 2.0 * (F.col("q")[1] - F.col("q")[0]) / F.pow(F.col("n"), 1.0 / 3.0)
+        width = F.when(fd > 0, F.least(sturges, fd)).otherwise(sturges)
+        count = F.when(span > 0, F.least(F.lit(max_bins), F.greatest(F.lit(1), F.ceil(span / width)))).otherwise(F.lit(1))
+        edges = stats.select("lo", "hi", count.cast("int").alias("nbins"))
+    else:
+        edges = stats.select("lo", "hi", F.lit(int(bins)).alias("nbins"))
+    edges = edges.withColumn("_k", F.lit(0))
+    width = (F.col("hi") - F.col("lo")) / F.col("nbins")
     binned = values.withColumn("_k", F.lit(0)).join(F.broadcast(edges), "_k").select(
         group,
         F.when(F.col("hi") == F.col("lo"), F.lit(1))
-        .otherwise(F.least(F.floor((F.col("v") - F.col("lo")) / width) + 1, F.lit(bins)))
+        .otherwise(F.least(F.floor((F.col("v") - F.col("lo")) / width) + 1, F.col("nbins")))
         .cast("int")
         .alias("bin"),
     )
@@ -144,7 +163,7 @@ def metric_histogram(units: DataFrame, value: str = "ctr", group: str = "exp_gro
     grid = (
         values.select(group).distinct().withColumn("_k", F.lit(0))
         .join(F.broadcast(edges), "_k")
-        .select(group, "lo", "hi", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
+        .select(group, "lo", "hi", "nbins", F.explode(F.sequence(F.lit(1), F.col("nbins"))).alias("bin"))
     )
     out = grid.join(counts, [group, "bin"], "left")
     return out.select(

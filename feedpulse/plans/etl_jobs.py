@@ -31,14 +31,24 @@ def seed_summary_table(spark: SparkSession, rows: DataFrame, path: str) -> None:
     rows.select(*SUMMARY_SCHEMA.fieldNames()).write.partitionBy(*PARTITION).parquet(path)
 
 
-def run_daily_etl(spark: SparkSession, feed: DataFrame, messages: DataFrame, summary_path: str, run_date) -> DataFrame:
-    """Summarise the day before ``run_date`` from both logs and replace it in the table.
+def run_daily_etl(
+    spark: SparkSession, feed: DataFrame, messages: DataFrame, summary_path: str, run_date, mode: str = "replace"
+) -> DataFrame:
+    """Summarise the day before ``run_date`` from both logs and load it into the table.
 
-    Returns the table's content after the load.
+    ``mode='replace'`` (default) replaces the day, so reruns are safe; ``'append'`` adds
+    the rows as a plain append, as loaders without partition replacement do (a rerun
+    then stores the day twice).  Returns the table's content after the load.
     """
     day = as_date(run_date) - timedelta(days=1)
     create_summary_table(spark, summary_path)
-    replace_partitions(summary_rows(feed, messages, day), summary_path, PARTITION)
+    rows = summary_rows(feed, messages, day)
+    if mode == "replace":
+        replace_partitions(rows, summary_path, PARTITION)
+    elif mode == "append":
+        rows.write.mode("append").partitionBy(*PARTITION).parquet(summary_path)
+    else:
+        raise ValueError("mode must be 'replace' or 'append'")
     return read_summary(spark, summary_path)
 
 

@@ -106,3 +106,23 @@ def test_quality_job_replaces_only_its_dates(spark, sf_dir):
     again = _rows(run_log_quality(spark, feed, msgs, out, "2025-02-10", "2025-02-11"))
     assert full == again
     assert _rows(log_quality_report(feed, msgs, "2025-02-10", "2025-02-11")) == [r for r in full if r[1] in (date(2025, 2, 10), date(2025, 2, 11))]
+
+
+def test_append_mode_duplicates_and_keep_null_keeps_slice(spark, sf_dir):
+    feed, msgs = read_feed(spark, sf_dir), read_messages(spark, sf_dir)
+    path = _table(spark, sf_dir)
+    once = etl_jobs.run_daily_etl(spark, feed, msgs, path, "2025-02-20", mode="append").filter("event_date = '2025-02-19'").count()
+    twice = etl_jobs.run_daily_etl(spark, feed, msgs, path, "2025-02-20", mode="append").filter("event_date = '2025-02-19'").count()
+    assert twice == 2 * once
+    activity = etl.user_day_activity(feed, msgs, DAY)
+    with_null = etl.daily_summary(activity, keep_null=True).filter(F.col("dimension_value").isNull()).count()
+    assert with_null >= 1 and etl.daily_summary(activity).filter(F.col("dimension_value").isNull()).count() == 0
+
+
+def test_sql_over_registered_tables(spark, sf_dir):
+    from feedpulse.sources.sql import register_tables, run_sql
+
+    register_tables(spark, sf_dir)
+    out = run_sql(spark, "SELECT count(*) AS n FROM message_actions WHERE receiver_id IS NULL AND user_id > :floor", floor=0)
+    want = read_messages(spark, sf_dir).filter("receiver_id IS NULL").count()
+    assert out.collect()[0].n == want

@@ -116,3 +116,14 @@ def test_sample_ratio_mismatch_flags_an_uneven_split(spark):
     assert out[0].users == 200 and out[1].expected_users == 150.0
     assert out[0].chi2 == pytest.approx(2 * 50**2 / 150)
     assert out[0].p_value < 1e-6 and out[0].df == 1
+
+
+def test_auto_histogram_bins(spark):
+    import numpy as np
+
+    rng = np.random.default_rng(5)
+    vals = rng.normal(size=2000)
+    df = spark.createDataFrame([(1, i, float(v)) for i, v in enumerate(vals)], "exp_group int, user_id bigint, v double")
+    out = experiments.metric_histogram(df, "v", "exp_group", bins="auto").collect()
+    assert sum(r.units for r in out) == 2000
+    assert abs(len(out) - len(np.histogram_bin_edges(vals, bins="auto")) + 1) <= 2
