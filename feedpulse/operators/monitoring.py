@@ -73,28 +73,47 @@ def message_buckets(messages: DataFrame, now) -> DataFrame:
     return with_labels(message_bucket_metrics(messages, now))
 
 
-def feed_buckets_filled(feed: DataFrame, now) -> DataFrame:
-    """feed_buckets with every bucket of the window present; empty ones count zero."""
+def _bucket_grid(spark, now) -> DataFrame:
+    """Every bucket start of the monitoring window (at most two days: a bounded table)."""
     start, end = monitoring_window(now)
-    spark = feed.sparkSession
     n = int((end - start) / timedelta(minutes=BUCKET_MINUTES))
     step = BUCKET_MINUTES * 60 * 1_000_000
     first = int(start.timestamp()) * 1_000_000
-    grid = spark.range(n).select(F.timestamp_micros(F.lit(first) + F.col("id") * step).alias("ts"))
-    filled = grid.join(feed_bucket_metrics(feed, now), "ts", "left").select(
-        "ts",
-        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ["users_feed", "views", "likes"]],
-        "ctr",
+    return spark.range(n).select(F.timestamp_micros(F.lit(first) + F.col("id") * step).alias("ts"))
+
+
+def _fill(grid: DataFrame, buckets: DataFrame, counts: list[str], ratios: list[str] = ()) -> DataFrame:
+    filled = grid.join(buckets, "ts", "left")
+    return filled.select(
+        "ts", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts], *ratios
     )
-    return with_labels(filled)
 
 
-def metric_series(feed: DataFrame, messages: DataFrame, now=None, by: list[str] = ()) -> DataFrame:
-    """Long series (``by``..., metric, ts, value) of the six monitored metrics."""
-    feed_long = feed_bucket_metrics(feed, now, by).select(
+def feed_buckets_filled(feed: DataFrame, now) -> DataFrame:
+    """feed_buckets with every bucket of the window present; empty ones count zero."""
+    grid = _bucket_grid(feed.sparkSession, now)
+    return with_labels(_fill(grid, feed_bucket_metrics(feed, now), ["users_feed", "views", "likes"], ["ctr"]))
+
+
+def metric_series(feed: DataFrame, messages: DataFrame, now=None, by: list[str] = (), fill_gaps: bool = False) -> DataFrame:
+    """Long series (``by``..., metric, ts, value) of the six monitored metrics.
+
+    Buckets without rows are absent, so the detector's windows span gaps and an outage
+    is never flagged; ``fill_gaps=True`` (with ``now``, no ``by``) adds every bucket of the
+    window with zero counts and a NULL CTR, so an outage shows as a drop.
+    """
+    feed_b = feed_bucket_metrics(feed, now, by)
+    msg_b = message_bucket_metrics(messages, now, by)
+    if fill_gaps:
+        if now is None or by:
+            raise ValueError("fill_gaps needs now and no segment keys")
+        grid = _bucket_grid(feed.sparkSession, now)
+        feed_b = _fill(grid, feed_b, ["users_feed", "views", "likes"], ["ctr"])
+        msg_b = _fill(grid, msg_b, ["users_messager", "messages"])
+    feed_long = feed_b.select(
         *by, "ts", *[F.col(m).cast("double").alias(m) for m in FEED_METRICS]
     ).unpivot([*by, "ts"], FEED_METRICS, "metric", "value")
-    msg_long = message_bucket_metrics(messages, now, by).select(
+    msg_long = msg_b.select(
         *by, "ts", *[F.col(m).cast("double").alias(m) for m in MESSAGE_METRICS]
     ).unpivot([*by, "ts"], MESSAGE_METRICS, "metric", "value")
     return feed_long.unionByName(msg_long).select(*by, "metric", "ts", "value")

@@ -16,6 +16,7 @@ T = datetime(2025, 3, 2, 12, 0, tzinfo=timezone.utc)
 
 
 def _messages(spark, pairs, attrs=(30, 1, "iOS")):
+    # Made-up messages between small user ids, for the test only.
     rows = [(s, r, T, *attrs) for s, r in pairs]
     return spark.createDataFrame(rows, MESSAGE_SCHEMA).withColumnRenamed("reciever_id", "receiver_id")
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from feedpulse.operators import monitoring
 
+# A made-up bucket series whose last value jumps; bands computed by hand.
 VALUES = [10, 12, 11, 13, 12, 11, 12, 13, 11, 30]
 UPPER = [None] * 4 + [14.646427, 14.369039, 14.473786] + [14.526160] * 3
 LOWER = [None] * 4 + [8.353573, 8.964294, 9.081769] + [9.140506] * 3
@@ -66,3 +67,22 @@ def test_bucket_edges_are_half_open(spark):
     feed = spark.createDataFrame(rows, FEED_SCHEMA)
     out = monitoring.feed_buckets(feed, datetime(2025, 3, 2, 0, 20, tzinfo=timezone.utc)).orderBy("ts").collect()
     assert [(r.hm, r.views) for r in out] == [("23:45", 1), ("00:00", 1)]
+
+
+def test_filled_series_shows_an_outage(spark):
+    from datetime import timezone
+
+    from feedpulse.sources.logs import FEED_SCHEMA, MESSAGE_SCHEMA
+
+    # Made-up traffic: steady views every bucket of 2025-03-01, then nothing on 03-02 after 09:00.
+    start = datetime(2025, 3, 1, tzinfo=timezone.utc)
+    rows = [(u, start + timedelta(minutes=15 * b + u % 15), "view", 1, "ads", 20, 0, "iOS")
+            for b in range(96 + 36) for u in range(5)]
+    feed = spark.createDataFrame(rows, FEED_SCHEMA)
+    msgs = spark.createDataFrame([], MESSAGE_SCHEMA).withColumnRenamed("reciever_id", "receiver_id")
+    now = datetime(2025, 3, 2, 12, 5, tzinfo=timezone.utc)
+    gaps = monitoring.metric_series(feed, msgs, now)
+    filled = monitoring.metric_series(feed, msgs, now, fill_gaps=True)
+    assert gaps.filter("metric = 'views'").count() == 132 and filled.filter("metric = 'views'").count() == 144
+    verdicts = monitoring.anomaly_verdicts(filled).filter("metric = 'views' AND is_alert = 1").collect()
+    assert any(r.value == 0.0 for r in verdicts)

@@ -13,6 +13,7 @@ def _t(d, h=12):
 
 
 def test_missing_week_ago_day_gives_null_change(spark):
+    # Made-up single feed row on the report day.
     feed = spark.createDataFrame([(1, _t(date(2025, 3, 2)), "view", 1, "ads", 20, 0, "iOS")], FEED_SCHEMA)
     msgs = spark.createDataFrame([], MESSAGE_SCHEMA).withColumnRenamed("reciever_id", "receiver_id")
     wow = {r.metric: r for r in reporting.week_over_week(feed, msgs, "2025-03-03").collect()}
