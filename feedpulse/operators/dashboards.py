@@ -55,19 +55,21 @@ def messenger_overview(messages: DataFrame, first, last, dims: list[str] = MESSE
     )
 
 
-def new_users_daily(feed: DataFrame) -> DataFrame:
+def new_users_daily(feed: DataFrame, first_seen: DataFrame | None = None) -> DataFrame:
     """New (user, source) pairs per first-seen date and source, over all history."""
-    return user_first_seen(feed).groupBy("first_date", "source").agg(F.count(F.lit(1)).alias("new_users"))
+    first_seen = first_seen if first_seen is not None else user_first_seen(feed)
+    return first_seen.groupBy("first_date", "source").agg(F.count(F.lit(1)).alias("new_users"))
 
 
 def _active_days(feed: DataFrame) -> DataFrame:
     return feed.select("user_id", utc_date("time").alias("date")).distinct()
 
 
-def retention_matrix(feed: DataFrame) -> DataFrame:
+def retention_matrix(feed: DataFrame, first_seen: DataFrame | None = None) -> DataFrame:
     """Every daily cohort (first_date, source) by days since first visit: users active
     that day (under any source), cohort size (day 0) and retention share."""
-    cohorts = user_first_seen(feed).select("user_id", "source", "first_date")
+    first_seen = first_seen if first_seen is not None else user_first_seen(feed)
+    cohorts = first_seen.select("user_id", "source", "first_date")
     joined = cohorts.join(_active_days(feed), "user_id").filter(F.col("date") >= F.col("first_date"))
     counts = joined.groupBy(F.col("first_date").alias("cohort_date"), "source", F.datediff("date", "first_date").alias("day_number")).agg(
         F.count(F.lit(1)).alias("users")
@@ -80,7 +82,7 @@ def retention_matrix(feed: DataFrame) -> DataFrame:
     )
 
 
-def campaign_analysis(feed: DataFrame, campaign: tuple, cohorts: tuple) -> DataFrame:
+def campaign_analysis(feed: DataFrame, campaign: tuple, cohorts: tuple, first_seen: DataFrame | None = None) -> DataFrame:
     """Users first seen on campaign dates against other new users of the cohort dates.
 
     Per (kind, source): users, share active on day 1 and day 7, views per user and CTR
@@ -88,7 +90,8 @@ def campaign_analysis(feed: DataFrame, campaign: tuple, cohorts: tuple) -> DataF
     """
     c_first, c_last = as_date(campaign[0]), as_date(campaign[1])
     k_first, k_last = as_date(cohorts[0]), as_date(cohorts[1])
-    units = user_first_seen(feed).filter(F.col("first_date").between(F.lit(k_first), F.lit(k_last)))
+    first_seen = first_seen if first_seen is not None else user_first_seen(feed)
+    units = first_seen.filter(F.col("first_date").between(F.lit(k_first), F.lit(k_last)))
     units = units.select(
         "user_id", "source", "first_date",
         F.when(F.col("first_date").between(F.lit(c_first), F.lit(c_last)), F.lit("campaign")).otherwise(F.lit("other")).alias("kind"),

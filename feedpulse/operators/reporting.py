@@ -85,14 +85,16 @@ def user_first_seen(feed: DataFrame) -> DataFrame:
     return first.select("user_id", "source", utc_date("first_time").alias("first_date"), "first_time")
 
 
-def cohort_retention(feed: DataFrame, run_date, cohort_offset: int = 7) -> DataFrame:
+def cohort_retention(feed: DataFrame, run_date, cohort_offset: int = 7, first_seen: DataFrame | None = None) -> DataFrame:
     """Users first seen on R-7 (all-history first-seen), active per later day and source.
 
-    First-seen must see the whole log, so no report-window filter is applied to it; the
-    activity side reads days before R only.
+    First-seen must see the whole log, so no report-window filter is applied to it;
+    pass a maintained ``first_seen`` table (see ``plans.first_seen_job``) to avoid
+    rescanning all history.  The activity side reads days before R only.
     """
     run = as_date(run_date)
-    cohort = user_first_seen(feed).filter(F.col("first_date") == F.lit(run - timedelta(days=cohort_offset)))
+    first_seen = first_seen if first_seen is not None else user_first_seen(feed)
+    cohort = first_seen.filter(F.col("first_date") == F.lit(run - timedelta(days=cohort_offset)))
     activity = (
         feed.filter(F.col("time") < F.lit(day_start(run)))
         .select("user_id", utc_date("time").alias("date"))
@@ -188,7 +190,7 @@ def report_text(wow: DataFrame, run_date) -> DataFrame:
     ).select(F.lit(run).alias("report_date"), "text")
 
 
-def report_series(feed: DataFrame, messages: DataFrame, run_date) -> DataFrame:
+def report_series(feed: DataFrame, messages: DataFrame, run_date, first_seen: DataFrame | None = None) -> DataFrame:
     """The seven-day series behind the report's chart panels: (panel, series, date, value)."""
     run = as_date(run_date)
     first = run - timedelta(days=7)
@@ -207,7 +209,10 @@ def report_series(feed: DataFrame, messages: DataFrame, run_date) -> DataFrame:
         panel(feed_daily(feed, run, 7), "feed_dau", "dau", "dau"),
         panel(feed_daily(feed, run, 7), "ctr", "ctr", "ctr"),
         panel(action_daily(feed, run, 7), "actions", F.col("action"), "events"),
-        panel(cohort_retention(feed, run).filter(F.col("date") >= F.lit(first)), "retention", F.col("source"), "total_users"),
+        panel(
+            cohort_retention(feed, run, first_seen=first_seen).filter(F.col("date") >= F.lit(first)),
+            "retention", F.col("source"), "total_users",
+        ),
         panel(overlap_dau(feed, messages, run, 7), "overlap_dau", "dau", "dau"),
         panel(message_daily(messages, run, 7), "avg_messages", "avg_messages", "avg_messages"),
     ]

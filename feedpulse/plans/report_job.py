@@ -7,25 +7,47 @@ partitions and leaves other dates alone.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedpulse.operators.reporting import report_series, report_text, week_over_week
-from feedpulse.params import as_date
+from feedpulse.params import as_date, day_start
+from feedpulse.plans.first_seen_job import refresh_first_seen
 from feedpulse.sources.tables import replace_partitions, with_literal
 
 PARTITION = ["report_date"]
 
 
-def run_daily_report(spark: SparkSession, feed: DataFrame, messages: DataFrame, out_dir: str, run_date) -> DataFrame:
-    """Compute and store the report for ``run_date``; return its week-over-week rows."""
+def run_daily_report(
+    spark: SparkSession,
+    feed: DataFrame,
+    messages: DataFrame,
+    out_dir: str,
+    run_date,
+    first_seen_path: str | None = None,
+    refresh_days: int = 3,
+) -> DataFrame:
+    """Compute and store the report for ``run_date``; return its week-over-week rows.
+
+    With ``first_seen_path`` the cohort reads a maintained first-seen table, refreshed
+    first with the last ``refresh_days`` days before the run date (late rows included),
+    instead of scanning all history.
+    """
     run = as_date(run_date)
+    first_seen = None
+    if first_seen_path:
+        recent = feed.filter(
+            (F.col("time") >= F.lit(day_start(run - timedelta(days=refresh_days)))) & (F.col("time") < F.lit(day_start(run)))
+        )
+        first_seen = refresh_first_seen(spark, recent, first_seen_path)
     wow_path = f"{out_dir}/week_over_week"
     replace_partitions(with_literal(week_over_week(feed, messages, run), "report_date", run), wow_path, PARTITION)
     stored = spark.read.parquet(wow_path).filter(F.col("report_date") == F.lit(run))
     wow = stored.select("metric", "value", "week_ago", "change_pct")
     replace_partitions(
-        with_literal(report_series(feed, messages, run), "report_date", run), f"{out_dir}/report_series", PARTITION
+        with_literal(report_series(feed, messages, run, first_seen), "report_date", run), f"{out_dir}/report_series", PARTITION
     )
     replace_partitions(report_text(wow, run), f"{out_dir}/report_text", PARTITION)
     return stored.select(F.col("report_date").cast("date"), "metric", "value", "week_ago", "change_pct")
