@@ -30,30 +30,27 @@ def feed_user_day(feed: DataFrame, first, last=None) -> DataFrame:
     return rows.groupBy(*USER_KEY).agg(count_action(LIKE).alias("likes"), count_action(VIEW).alias("views"))
 
 
-def _sent_and_received(messages: DataFrame, first, last) -> tuple[DataFrame, DataFrame]:
+def message_pairs(messages: DataFrame, first, last=None) -> DataFrame:
+    """Messages per (event_date, sender, sender attributes, receiver): the partial
+    aggregate every message counter can be rebuilt from.  A null receiver is a value
+    of its own (those rows count as sent rows but not as messages)."""
     rows = between_dates(messages, first, last or first).withColumnRenamed("date", "event_date")
-    sent = rows.groupBy(*USER_KEY).agg(
-        F.count("receiver_id").alias("messages_sent"),
-        F.count_distinct("receiver_id").alias("users_sent"),
+    return rows.groupBy(*USER_KEY, "receiver_id").agg(F.count(F.lit(1)).alias("messages"))
+
+
+def message_user_day_from_pairs(pairs: DataFrame, how: str = "inner") -> DataFrame:
+    """``message_user_day`` from pair counts (which may repeat a pair across batches)."""
+    pairs = pairs.groupBy(*USER_KEY, "receiver_id").agg(F.sum("messages").alias("messages"))
+    sent = pairs.groupBy(*USER_KEY).agg(
+        F.coalesce(F.sum(F.when(F.col("receiver_id").isNotNull(), F.col("messages"))), F.lit(0)).alias("messages_sent"),
+        F.count("receiver_id").alias("users_sent"),
     )
     received = (
-        rows.filter(F.col("receiver_id").isNotNull())
-        .select("event_date", F.col("receiver_id").alias("user_id"), F.col("user_id").alias("sender_id"))
+        pairs.filter(F.col("receiver_id").isNotNull())
+        .select("event_date", F.col("receiver_id").alias("user_id"), F.col("user_id").alias("sender_id"), "messages")
         .groupBy("event_date", "user_id")
-        .agg(F.count(F.lit(1)).alias("messages_received"), F.count_distinct("sender_id").alias("users_received"))
+        .agg(F.sum("messages").alias("messages_received"), F.count_distinct("sender_id").alias("users_received"))
     )
-    return sent, received
-
-
-def message_user_day(messages: DataFrame, first, last=None, how: str = "inner") -> DataFrame:
-    """Messages and distinct partners sent and received per user and attribute set.
-
-    ``how='inner'`` keeps only users who both sent and received that day (the daily
-    summary's definition); ``how='full'`` also keeps send-only groups and adds one row
-    with null attributes per receive-only user.  Received counters are per user and
-    repeat on each of the user's attribute sets.
-    """
-    sent, received = _sent_and_received(messages, first, last)
     if how == "inner":
         joined = sent.join(received, ["event_date", "user_id"], "inner")
     elif how == "full":
@@ -65,14 +62,23 @@ def message_user_day(messages: DataFrame, first, last=None, how: str = "inner")
     )
 
 
-def user_day_activity(feed: DataFrame, messages: DataFrame, first, last=None) -> DataFrame:
-    """Feed and messenger counters side by side per user and attribute set.
+def message_user_day(messages: DataFrame, first, last=None, how: str = "inner") -> DataFrame:
+    """Messages and distinct partners sent and received per user and attribute set.
 
-    A full outer join on (event_date, user_id, age, gender, os) where null attributes
-    match each other; counters of the missing side are 0.
+    ``how='inner'`` keeps only users who both sent and received that day (the daily
+    summary's definition); ``how='full'`` also keeps send-only groups and adds one row
+    with null attributes per receive-only user.  Received counters are per user and
+    repeat on each of the user's attribute sets.  Computed from sender-receiver pair
+    counts, so a heavy sender or receiver is one row per partner before any join.
     """
-    f = feed_user_day(feed, first, last).alias("f")
-    m = message_user_day(messages, first, last).alias("m")
+    return message_user_day_from_pairs(message_pairs(messages, first, last), how)
+
+
+def user_day_activity_from(feed_days: DataFrame, message_days: DataFrame) -> DataFrame:
+    """Full outer join of feed and message user-day counters on (event_date, user_id,
+    age, gender, os), null attributes matching each other; missing counters are 0."""
+    f = feed_days.groupBy(*USER_KEY).agg(F.sum("likes").alias("likes"), F.sum("views").alias("views")).alias("f")
+    m = message_days.alias("m")
     cond = (F.col("f.event_date") == F.col("m.event_date")) & (F.col("f.user_id") == F.col("m.user_id"))
     for attr in ATTRIBUTES:
         cond = cond & F.col(f"f.{attr}").eqNullSafe(F.col(f"m.{attr}"))
@@ -82,6 +88,15 @@ def user_day_activity(feed: DataFrame, messages: DataFrame, first, last=None) ->
     return joined.select(*keys, *counters)
 
 
+def user_day_activity(feed: DataFrame, messages: DataFrame, first, last=None) -> DataFrame:
+    """Feed and messenger counters side by side per user and attribute set.
+
+    A full outer join on (event_date, user_id, age, gender, os) where null attributes
+    match each other; counters of the missing side are 0.
+    """
+    return user_day_activity_from(feed_user_day(feed, first, last), message_user_day(messages, first, last))
+
+
 def dimension_slice(activity: DataFrame, dimension: str = "os", keep_null: bool = False) -> DataFrame:
     """The six counters summed per day and value of one attribute, value as text.
 

@@ -1,9 +1,13 @@
 """Keep the daily summary table current from newly arrived log rows.
 
-Each micro-batch of either log is staged (partitioned by event date and batch id, so a
-replayed batch overwrites itself), its UTC dates are marked touched, and each touched
-date is recomputed from all staged rows of that date and replaced in the summary table.
-The result is the same however rows are grouped into batches, and after restarts.
+Each micro-batch is reduced to partial aggregates before it is staged: feed likes and
+views per user-day and attribute set, and message counts per (sender-day, attribute set,
+receiver) pair.  Those are what every summary counter is rebuilt from, and they are far
+smaller than the raw rows (a heavy account is one row per day and batch).  Staging is
+partitioned by event date and batch id, so a replayed batch overwrites itself; each date
+the batch touches is then recomputed from all staged partials of that date and replaced
+in the summary table.  The result is the same however rows are grouped into batches,
+and after restarts.
 """
 
 from __future__ import annotations
@@ -11,14 +15,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pyspark import StorageLevel
+
+from feedpulse.functions.metrics import LIKE, VIEW, count_action
 from feedpulse.functions.time import utc_date
-from feedpulse.operators.etl import summary_rows
+from feedpulse.operators.etl import USER_KEY, daily_summary, message_user_day_from_pairs, user_day_activity_from
 from feedpulse.plans.etl_jobs import PARTITION, create_summary_table
-from feedpulse.sources.logs import read_summary
-from feedpulse.sources.tables import replace_partitions
+from feedpulse.sources.logs import as_summary_types, read_summary
+from feedpulse.sources.tables import replace_partitions, table_exists
 from feedpulse.streaming.buckets import in_time_range, write_batch_partition
 
-STAGED = ["log", "user_id", "receiver_id", "time", "action", "exp_group", "source", "age", "gender", "os"]
+FEED_PARTIAL = "event_date date, user_id bigint, age int, gender int, os string, likes bigint, views bigint"
+PAIR_PARTIAL = "event_date date, user_id bigint, age int, gender int, os string, receiver_id bigint, messages bigint"
 
 
 def unified_rows(feed: DataFrame, messages: DataFrame) -> DataFrame:
@@ -34,20 +42,34 @@ def unified_rows(feed: DataFrame, messages: DataFrame) -> DataFrame:
     return f.unionByName(m)
 
 
+def _staged(spark: SparkSession, path: str, schema: str, dates: list) -> DataFrame:
+    if not table_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.parquet(path).filter(F.col("event_date").isin(dates))
+
+
 def refresh_batch(spark: SparkSession, batch: DataFrame, batch_id: int, staging: str, summary_path: str) -> None:
-    """Stage a batch, then recompute and replace every date it touches."""
-    staged = batch.withColumn("event_date", utc_date("time"))
-    write_batch_partition(staged, batch_id, staging, ["event_date"])
-    # The touched dates are one value per calendar day in the batch: a small list.
-    touched = [r.event_date for r in staged.select("event_date").distinct().collect()]
+    """Stage a batch's partial aggregates, then recompute and replace every date it touches."""
+    rows = batch.withColumn("event_date", utc_date("time")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        feed_part = rows.filter(F.col("log") == "feed").groupBy(*USER_KEY).agg(
+            count_action(LIKE).alias("likes"), count_action(VIEW).alias("views")
+        )
+        pairs = rows.filter(F.col("log") == "message").groupBy(*USER_KEY, "receiver_id").agg(
+            F.count(F.lit(1)).alias("messages")
+        )
+        write_batch_partition(feed_part, batch_id, f"{staging}/feed", ["event_date"])
+        write_batch_partition(pairs, batch_id, f"{staging}/messages", ["event_date"])
+        # The touched dates are one value per calendar day in the batch: a small list.
+        touched = [r.event_date for r in rows.select("event_date").distinct().collect()]
+    finally:
+        rows.unpersist()
     if not touched:
         return
-    rows = spark.read.parquet(staging).filter(F.col("event_date").isin(touched))
-    feed = rows.filter(F.col("log") == "feed").select("user_id", "time", "action", "exp_group", "source", "age", "gender", "os")
-    messages = rows.filter(F.col("log") == "message").select("user_id", "receiver_id", "time", "age", "gender", "os")
-    first, last = min(touched), max(touched)
-    fresh = summary_rows(feed, messages, first, last).filter(F.col("event_date").isin(touched))
-    replace_partitions(fresh, summary_path, PARTITION)
+    feed_days = _staged(spark, f"{staging}/feed", FEED_PARTIAL, touched).select(*USER_KEY, "likes", "views")
+    pair_counts = _staged(spark, f"{staging}/messages", PAIR_PARTIAL, touched).select(*USER_KEY, "receiver_id", "messages")
+    activity = user_day_activity_from(feed_days, message_user_day_from_pairs(pair_counts))
+    replace_partitions(as_summary_types(daily_summary(activity)), summary_path, PARTITION)
 
 
 def run_stream_daily_summary(
