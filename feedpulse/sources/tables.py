@@ -44,14 +44,22 @@ def append_new_keys(spark: SparkSession, df: DataFrame, path: str, keys: list[st
     """Append the rows of ``df`` whose ``keys`` are not yet in the table; return those rows.
 
     The anti join makes the write idempotent: rerunning with the same rows stores
-    nothing twice.  The new rows are staged once (checkpointed) so the write and the
-    returned frame agree even though the table changes underneath.
+    nothing twice.  Meant for small candidate sets (such as one alert per metric), whose
+    partition values prune the read of the table.  The new rows are staged once
+    (checkpointed) so the write and the returned frame agree even though the table
+    changes underneath.
     """
+    candidates = df.checkpoint(eager=True)
     if table_exists(spark, path):
-        existing = spark.read.schema(df.schema).parquet(path).select(*keys)
-        fresh = df.join(existing, keys, "left_anti")
+        existing = spark.read.schema(df.schema).parquet(path)
+        # Read only the partitions the candidates can fall in (one value per candidate
+        # row at most, so a short list).
+        for col in partition_by:
+            values = [r[0] for r in candidates.select(col).distinct().collect()]
+            existing = existing.filter(F.col(col).isin(values))
+        fresh = candidates.join(existing.select(*keys), keys, "left_anti")
     else:
-        fresh = df
+        fresh = candidates
     fresh = fresh.checkpoint(eager=True)
     fresh.write.mode("append").partitionBy(*partition_by).parquet(path)
     return fresh
