@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from feedpulse.functions.metrics import LIKE, VIEW, ratio
 from feedpulse.operators.monitoring import FEED_METRICS, MESSAGE_METRICS, anomaly_verdicts
 from feedpulse.sources.tables import table_exists
-from feedpulse.streaming.buckets import BUCKET, in_time_range, write_batch_partition
+from feedpulse.streaming.buckets import in_time_range, salted_bucket_counts, write_batch_partition
 
 ALERT_COLUMNS = ["metric", "ts", "value", "upper", "lower"]
 
@@ -28,18 +28,18 @@ def unified_log_stream(feed: DataFrame, messages: DataFrame) -> DataFrame:
     return f.unionByName(m)
 
 
-def bucket_metric_stream(feed: DataFrame, messages: DataFrame, lateness: str = "2 hours", start=None, end=None) -> DataFrame:
-    """Closed buckets of both logs as rows (log, ts, six metric columns)."""
+def bucket_metric_stream(
+    feed: DataFrame, messages: DataFrame, lateness: str = "2 hours", start=None, end=None, salts: int = 16
+) -> DataFrame:
+    """Closed buckets of both logs as rows (log, ts, users, views, likes, messages)."""
     rows = in_time_range(unified_log_stream(feed, messages), start, end).withWatermark("time", lateness)
     is_feed = F.col("log") == "feed"
-    likes = F.count_if(is_feed & (F.col("action") == LIKE))
-    views = F.count_if(is_feed & (F.col("action") == VIEW))
-    agg = rows.groupBy("log", F.window("time", BUCKET).alias("w")).agg(
-        F.size(F.collect_set("user_id")).cast("bigint").alias("users"),
-        views.alias("views"),
-        likes.alias("likes"),
-        F.count("receiver_id").alias("messages"),
-    )
+    counts = {
+        "views": F.count_if(is_feed & (F.col("action") == VIEW)),
+        "likes": F.count_if(is_feed & (F.col("action") == LIKE)),
+        "messages": F.count("receiver_id"),
+    }
+    agg = salted_bucket_counts(rows, ["log"], counts, salts, approx=False)
     return agg.select("log", F.col("w.start").alias("ts"), "users", "views", "likes", "messages")
 
 

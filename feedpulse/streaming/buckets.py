@@ -39,25 +39,56 @@ def in_time_range(df: DataFrame, start=None, end=None) -> DataFrame:
     return df
 
 
-def feed_bucket_stream(feed: DataFrame, lateness: str = "2 hours", approx: bool = False, start=None, end=None) -> DataFrame:
+def salted_bucket_counts(rows: DataFrame, keys: list, counts: dict, salts: int, approx: bool) -> DataFrame:
+    """Per (keys..., 15-minute bucket): distinct users plus summed ``counts``.
+
+    With exact users every row of a bucket would meet in one state key, holding the
+    bucket's whole user set in one task.  The first aggregation therefore splits each
+    bucket by a hash of the user into ``salts`` disjoint user sets; a chained second
+    aggregation adds the per-salt distinct counts (exact, since the sets are disjoint)
+    and the other counters.  The HLL variant needs no salting.
+    """
+    window = F.window("time", BUCKET).alias("w")
+    if approx or salts <= 1:
+        agg = rows.groupBy(*keys, window).agg(
+            distinct_users(approx).cast("bigint").alias("users"), *[c.alias(n) for n, c in counts.items()]
+        )
+        return agg
+    salt = F.pmod(F.xxhash64("user_id"), F.lit(salts)).alias("salt")
+    partial = rows.groupBy(*keys, window, salt).agg(
+        F.size(F.collect_set("user_id")).cast("bigint").alias("users"), *[c.alias(n) for n, c in counts.items()]
+    )
+    return partial.groupBy(*keys, "w").agg(
+        F.sum("users").alias("users"), *[F.sum(n).alias(n) for n in counts]
+    )
+
+
+def feed_bucket_stream(
+    feed: DataFrame, lateness: str = "2 hours", approx: bool = False, start=None, end=None, salts: int = 16
+) -> DataFrame:
     """Streaming users_feed, views, likes and ctr per closed 15-minute bucket."""
     rows = in_time_range(feed, start, end).withWatermark("time", lateness)
-    likes, views = count_action(LIKE), count_action(VIEW)
-    agg = rows.groupBy(F.window("time", BUCKET).alias("w")).agg(
-        distinct_users(approx).cast("bigint").alias("users_feed"), views.alias("views"), likes.alias("likes")
-    )
+    agg = salted_bucket_counts(rows, [], {"views": count_action(VIEW), "likes": count_action(LIKE)}, salts, approx)
     return agg.select(
-        F.col("w.start").alias("ts"), "users_feed", "views", "likes", ratio(F.col("likes"), F.col("views")).alias("ctr")
+        F.col("w.start").alias("ts"),
+        F.col("users").alias("users_feed"),
+        F.col("views").cast("bigint").alias("views"),
+        F.col("likes").cast("bigint").alias("likes"),
+        ratio(F.col("likes"), F.col("views")).alias("ctr"),
     )
 
 
-def message_bucket_stream(messages: DataFrame, lateness: str = "2 hours", approx: bool = False, start=None, end=None) -> DataFrame:
+def message_bucket_stream(
+    messages: DataFrame, lateness: str = "2 hours", approx: bool = False, start=None, end=None, salts: int = 16
+) -> DataFrame:
     """Streaming users_messager (distinct senders) and messages per closed bucket."""
     rows = in_time_range(messages, start, end).withWatermark("time", lateness)
-    agg = rows.groupBy(F.window("time", BUCKET).alias("w")).agg(
-        distinct_users(approx).cast("bigint").alias("users_messager"), F.count("receiver_id").alias("messages")
+    agg = salted_bucket_counts(rows, [], {"messages": F.count("receiver_id")}, salts, approx)
+    return agg.select(
+        F.col("w.start").alias("ts"),
+        F.col("users").alias("users_messager"),
+        F.col("messages").cast("bigint").alias("messages"),
     )
-    return agg.select(F.col("w.start").alias("ts"), "users_messager", "messages")
 
 
 def write_batch_partition(batch: DataFrame, batch_id: int, path: str, extra_partitions: list[str] = ()) -> None:
