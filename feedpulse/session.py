@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+from contextlib import contextmanager
 import uuid
 
 from pyspark.sql import SparkSession
@@ -59,3 +60,29 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(path)
     return path
+
+
+@contextmanager
+def session_conf(spark: SparkSession, key: str, value: str | None):
+    """Set a runtime SQL setting for the duration of a block, then restore it."""
+    if value is None:
+        yield
+        return
+    old = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if old is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, old)
+
+
+def state_partitions(spark: SparkSession, requested: int | None = None) -> str:
+    """Shuffle partitions for a new stream's state: ``requested`` or the cluster's cores.
+
+    Spark fixes a stream's state partitions when it first starts (they are stored in the
+    checkpoint), so this only matters for the first run.
+    """
+    return str(requested or max(2, spark.sparkContext.defaultParallelism))

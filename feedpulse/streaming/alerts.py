@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from feedpulse.functions.metrics import LIKE, VIEW, ratio
 from feedpulse.operators.monitoring import FEED_METRICS, MESSAGE_METRICS, anomaly_verdicts
+from feedpulse.session import session_conf, state_partitions
 from feedpulse.sources.tables import table_exists
 from feedpulse.streaming.buckets import in_time_range, salted_bucket_counts, write_batch_partition
 
@@ -84,17 +85,19 @@ def run_stream_alerts(
     a: float = 3.0,
     n: int = 6,
     timeout_s: float | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Run the alert stream over everything available; return all alerts recorded."""
     stream = bucket_metric_stream(feed, messages, lateness, start, end)
-    query = (
-        stream.writeStream.outputMode("append")
-        .option("checkpointLocation", f"{out_dir}/_checkpoint")
-        .foreachBatch(lambda df, batch_id: judge_batch(spark, df, batch_id, out_dir, a, n))
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination(timeout_s)
+    with session_conf(spark, "spark.sql.shuffle.partitions", state_partitions(spark, partitions)):
+        query = (
+            stream.writeStream.outputMode("append")
+            .option("checkpointLocation", f"{out_dir}/_checkpoint")
+            .foreachBatch(lambda df, batch_id: judge_batch(spark, df, batch_id, out_dir, a, n))
+            .trigger(availableNow=True)
+            .start()
+        )
+        query.awaitTermination(timeout_s)
     if query.exception() is not None:
         raise query.exception()
     return read_alerts(spark, out_dir)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from feedpulse.functions.metrics import LIKE, VIEW, count_action, ratio
 from feedpulse.functions.time import in_instants
+from feedpulse.session import session_conf, state_partitions
 
 BUCKET = "15 minutes"
 
@@ -102,16 +103,24 @@ def write_batch_partition(batch: DataFrame, batch_id: int, path: str, extra_part
     )
 
 
-def run_to_table(stream: DataFrame, table_path: str, checkpoint_path: str, timeout_s: float | None = None) -> None:
-    """Run ``stream`` in append mode over everything available, into a keyed table."""
-    query = (
-        stream.writeStream.outputMode("append")
-        .option("checkpointLocation", checkpoint_path)
-        .foreachBatch(lambda df, batch_id: write_batch_partition(df, batch_id, table_path))
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination(timeout_s)
+def run_to_table(
+    stream: DataFrame, table_path: str, checkpoint_path: str, timeout_s: float | None = None, partitions: int | None = None
+) -> None:
+    """Run ``stream`` in append mode over everything available, into a keyed table.
+
+    ``partitions`` sets the state partitions of a stream starting afresh (default: the
+    cluster's cores); a restarted stream keeps those stored in its checkpoint.
+    """
+    spark = stream.sparkSession
+    with session_conf(spark, "spark.sql.shuffle.partitions", state_partitions(spark, partitions)):
+        query = (
+            stream.writeStream.outputMode("append")
+            .option("checkpointLocation", checkpoint_path)
+            .foreachBatch(lambda df, batch_id: write_batch_partition(df, batch_id, table_path))
+            .trigger(availableNow=True)
+            .start()
+        )
+        query.awaitTermination(timeout_s)
     if query.exception() is not None:
         raise query.exception()
 
