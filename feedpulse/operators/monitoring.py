@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedpulse.functions.metrics import LIKE, VIEW, count_action, pct_change, ratio
-from feedpulse.functions.time import bucket_start, hm_label, in_instants, utc_date
+from feedpulse.functions.time import MICROS_PER_DAY, bucket_start, hm_label, in_instants, utc_date
 from feedpulse.params import as_instant, bucket_floor, day_start
 
 FEED_METRICS = ["users_feed", "views", "likes", "ctr"]
@@ -169,7 +169,9 @@ def alert_context(series: DataFrame, latest: DataFrame) -> DataFrame:
     and from the bucket exactly 24 hours earlier (both rounded to 2 places)."""
     order = Window.partitionBy("metric").orderBy("ts")
     with_prev = series.withColumn("prev_value", F.lag("value").over(order))
-    day_ago = series.select("metric", (F.col("ts") + F.expr("INTERVAL 1 DAY")).alias("ts"), F.col("value").alias("day_value"))
+    # Exactly 24 hours later, in microseconds (independent of the session time zone).
+    next_day = F.timestamp_micros(F.unix_micros("ts") + F.lit(MICROS_PER_DAY))
+    day_ago = series.select("metric", next_day.alias("ts"), F.col("value").alias("day_value"))
     alerts = latest.filter(F.col("is_alert") == 1).select("metric", "ts")
     joined = alerts.join(with_prev, ["metric", "ts"]).join(day_ago, ["metric", "ts"], "left")
     return joined.select(
