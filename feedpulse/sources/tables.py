@@ -31,9 +31,14 @@ def create_table_if_missing(spark: SparkSession, path: str, schema: StructType,
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Replace exactly the partitions present in ``df``; all others stay as they are."""
+    """Replace exactly the partitions present in ``df``; all others stay as they are.
+
+    Rows are clustered by the partition columns first, so each partition value is
+    written by one task as one file instead of one small file per upstream task.
+    """
     (
-        df.write.mode("overwrite")
+        df.repartition(*partition_by)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)

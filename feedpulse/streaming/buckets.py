@@ -94,9 +94,12 @@ def message_bucket_stream(
 
 def write_batch_partition(batch: DataFrame, batch_id: int, path: str, extra_partitions: list[str] = ()) -> None:
     """Write one micro-batch under ``batch_id=<id>``, replacing a previous attempt of it."""
+    out = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    if extra_partitions:
+        # One file per partition value rather than one per upstream task.
+        out = out.repartition(*extra_partitions)
     (
-        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        .write.mode("overwrite")
+        out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*extra_partitions, "batch_id")
         .parquet(path)
