@@ -135,42 +135,33 @@ def metric_histogram(
     (quartiles from an approximate percentile), capped at ``max_bins`` bins.
     """
     values = units.filter(F.col(value).isNotNull()).select(F.col(group), F.col(value).cast("double").alias("v"))
-    stats = values.agg(
-        F.min("v").alias("lo"),
-        F.max("v").alias("hi"),
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("v", [0.25, 0.75], 10_000).alias("q"),
-    )
+    # Edges and bin count are scalar subqueries over the values: computed once, no join.
+    lo = values.agg(F.min("v")).scalar()
+    hi = values.agg(F.max("v")).scalar()
     if bins == "auto":
-        span = F.col("hi") - F.col("lo")
-        sturges = span / (F.ceil(F.log2(F.col("n"))) + 1)
-        fd = 2.0 * (F.col("q")[1] - F.col("q")[0]) / F.pow(F.col("n"), 1.0 / 3.0)
-        width = F.when(fd > 0, F.least(sturges, fd)).otherwise(sturges)
-        count = F.when(span > 0, F.least(F.lit(max_bins), F.greatest(F.lit(1), F.ceil(span / width)))).otherwise(F.lit(1))
-        edges = stats.select("lo", "hi", count.cast("int").alias("nbins"))
+        n = values.agg(F.count(F.lit(1))).scalar()
+        quartiles = values.agg(F.percentile_approx("v", [0.25, 0.75], 10_000)).scalar()
+        span = hi - lo
+        sturges = span / (F.ceil(F.log2(n)) + 1)
+        fd = 2.0 * (quartiles[1] - quartiles[0]) / F.pow(n, 1.0 / 3.0)
+        bin_width = F.when(fd > 0, F.least(sturges, fd)).otherwise(sturges)
+        nbins = F.when(span > 0, F.least(F.lit(max_bins), F.greatest(F.lit(1), F.ceil(span / bin_width)))).otherwise(F.lit(1))
+        nbins = nbins.cast("int")
     else:
-        edges = stats.select("lo", "hi", F.lit(int(bins)).alias("nbins"))
-    edges = edges.withColumn("_k", F.lit(0))
-    width = (F.col("hi") - F.col("lo")) / F.col("nbins")
-    binned = values.withColumn("_k", F.lit(0)).join(F.broadcast(edges), "_k").select(
+        nbins = F.lit(int(bins))
+    width = (hi - lo) / nbins
+    binned = values.select(
         group,
-        F.when(F.col("hi") == F.col("lo"), F.lit(1))
-        .otherwise(F.least(F.floor((F.col("v") - F.col("lo")) / width) + 1, F.col("nbins")))
-        .cast("int")
-        .alias("bin"),
+        F.when(hi == lo, F.lit(1)).otherwise(F.least(F.floor((F.col("v") - lo) / width) + 1, nbins)).cast("int").alias("bin"),
     )
     counts = binned.groupBy(group, "bin").agg(F.count(F.lit(1)).alias("units"))
-    grid = (
-        values.select(group).distinct().withColumn("_k", F.lit(0))
-        .join(F.broadcast(edges), "_k")
-        .select(group, "lo", "hi", "nbins", F.explode(F.sequence(F.lit(1), F.col("nbins"))).alias("bin"))
-    )
+    grid = values.select(group).distinct().select(group, F.explode(F.sequence(F.lit(1), nbins)).alias("bin"))
     out = grid.join(counts, [group, "bin"], "left")
     return out.select(
         group,
         "bin",
-        (F.col("lo") + (F.col("bin") - 1) * width).alias("bin_start"),
-        (F.col("lo") + F.col("bin") * width).alias("bin_end"),
+        (lo + (F.col("bin") - 1) * width).alias("bin_start"),
+        (lo + F.col("bin") * width).alias("bin_end"),
         F.coalesce(F.col("units"), F.lit(0)).cast("bigint").alias("units"),
     )
 
