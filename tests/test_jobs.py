@@ -68,7 +68,7 @@ def test_anomaly_check_stores_alerts_once(spark, sf_dir):
     feed, msgs = read_feed(spark, sf_dir), read_messages(spark, sf_dir)
     now = _alerting_now(spark, sf_dir)
     out = _out(spark, "alerts")
-    first = alert_job.run_anomaly_check(spark, feed, msgs, out, now).collect()
+    first = alert_job.run_anomaly_check(spark, feed, msgs, out, now, dashboard_url="https://dash.example/feed").collect()
     assert first, "the chosen now must alert"
     again = alert_job.run_anomaly_check(spark, feed, msgs, out, now + timedelta(minutes=5)).collect()
     assert sorted(map(tuple, first), key=repr) == sorted(map(tuple, again), key=repr)
@@ -79,7 +79,10 @@ def test_anomaly_check_stores_alerts_once(spark, sf_dir):
     assert sorted(r.metric for r in latest.collect()) == sorted(r.metric for r in first)
     charts = spark.read.parquet(f"{out}/alert_charts")
     assert charts.select("metric").distinct().count() == len(first)
-    assert spark.read.parquet(f"{out}/alert_messages").count() == len(first)
+    texts = spark.read.parquet(f"{out}/alert_messages").collect()
+    assert len(texts) == len(first)
+    for row in texts:
+        assert f"metric {row.metric} at {row.ts.strftime('%H:%M')} UTC" in row.text and "Dashboard:" in row.text
 
 
 def test_daily_report_rerun_replaces_its_date(spark, sf_dir):
