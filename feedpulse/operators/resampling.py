@@ -79,7 +79,7 @@ def _draw_plan(units: DataFrame, replicates: int, k: int, seed: int, partitions:
     larger groups; ``large`` the units of those groups (for exact redraws).
     """
     sizes = units.groupBy("exp_group").agg(F.count(F.lit(1)).alias("group_size"))
-    margin = k + 6.0 * math.sqrt(k) + 10.0
+    margin = k + 4.0 * math.sqrt(k) + 5.0
     keep = sizes.withColumn("threshold", F.least(F.lit(1.0), F.lit(margin) / F.col("group_size")))
     with_size = units.join(F.broadcast(keep), "exp_group")
     whole = with_size.filter(F.col("group_size") <= k).drop("group_size", "threshold")
@@ -115,7 +115,7 @@ def resample_units(
     """For each replicate and group, the ``k`` units with the smallest seeded uniform.
 
     Sampling without replacement by hash order (ties by smaller user_id).  Only units
-    whose uniform lies under a generous per-group threshold (about k + 6 sqrt(k)
+    whose uniform lies under a per-group threshold (about k + 4 sqrt(k)
     expected survivors) are ranked; any (replicate, group) that comes up short is
     redrawn from all of its units, so the sample is always exact.  A group with at most
     ``k`` units contributes all of them to every replicate.
