@@ -83,3 +83,19 @@ def test_false_positive_rate_and_histogram(spark):
     assert (rate.replicates, rate.significant, rate.percent) == (4, 2, 50.0)
     hist = {r.bin: r.replicates for r in resampling.aa_pvalue_histogram(p).collect()}
     assert len(hist) == 20 and hist[1] == 1 and hist[2] == 1 and hist[11] == 1 and hist[20] == 1
+
+
+def test_short_draws_are_redrawn_exactly(spark, units):
+    keep, _, ranked, large = resampling._draw_plan(units, replicates=6, k=8, seed=11, partitions=4)
+    # Pretend every draw of replicates 2 and 5 came up short.
+    complete = ranked.select("replicate", "exp_group").distinct().filter(~F.col("replicate").isin(2, 5))
+    short = resampling._short_draws(keep, complete, 6, 8)
+    assert sorted(tuple(r) for r in short.select("replicate", "exp_group").collect()) == [(2, 2), (2, 3), (5, 2), (5, 3)]
+    redrawn = {}
+    for r in resampling._redraw(large, short, 11, 8).collect():
+        redrawn.setdefault((r.replicate, r.exp_group), set()).add(r.user_id)
+    rows = units.collect()
+    for (rep, g), got in redrawn.items():
+        ids = [x.user_id for x in rows if x.exp_group == g]
+        assert got == set(sorted(ids, key=lambda u: (_uniform(11, rep, u), u))[:8])
+    assert len(redrawn) == 4
