@@ -151,3 +151,21 @@ def test_stream_summary_equals_backfill(spark, sf_dir, tmp_path):
     etl_jobs.seed_summary_table(spark, read_summary_table(spark, sf_dir), other)
     batch = etl_jobs.run_summary_backfill(spark, read_feed(spark, sf_dir), read_messages(spark, sf_dir), other, "2025-02-03", "2025-03-02")
     assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.collect()))
+
+
+def test_message_stream_equals_batch_on_buckets_without_late_rows(spark, sf_dir, tmp_path):
+    folder = str(tmp_path / "messages")
+    pdf = _split(read_messages(spark, sf_dir).withColumnRenamed("receiver_id", "reciever_id"), folder, 4)
+    stream = buckets.message_bucket_stream(stream_messages(spark, folder, max_files_per_trigger=1), "2 hours", False, START, END)
+    buckets.run_to_table(stream, f"{tmp_path}/t", f"{tmp_path}/c")
+    got = buckets.read_emitted(spark, f"{tmp_path}/t", buckets.MESSAGE_BUCKET_COLUMNS).toPandas().set_index("ts")
+    assert not got.index.duplicated().any()
+    pdf = pdf[(pdf["time"] >= START) & (pdf["time"] < END)].copy()
+    pdf["late"] = _late_flags(pdf)
+    pdf["ts"] = pdf["time"].dt.floor("15min").dt.tz_localize(None)
+    late_buckets = set(pdf.loc[pdf["late"], "ts"])
+    grouped = pdf.groupby("ts")
+    senders, sent = grouped["user_id"].nunique(), grouped["reciever_id"].count()
+    for ts, row in got.iterrows():
+        if ts not in late_buckets:
+            assert row["users_messager"] == senders[ts] and row["messages"] == sent[ts]
