@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from feedpulse.llm.decontaminate import find_benchmark_passages
 from feedpulse.llm.licenses import scan_licenses
+from feedpulse.llm.line_dedup import LineStore
+from feedpulse.llm.mixture import Mixing, mix_sources
 from feedpulse.llm.token_counts import count_document_tokens
 from feedpulse.llm.token_records import read_token_records, write_token_records
 from feedpulse.llm.toxicity import fit_toxicity, score_toxicity
@@ -56,12 +58,26 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def line_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drop long lines found in five or more documents from all but the last document."""
+    docs = read_table(spark, tables_dir, "documents")
+    store = LineStore(spark, new_work_dir(spark, "line-store"))
+    store.insert(docs)
+    return store.clean(docs).select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
 def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tokens of every document, and whether it exceeds the context limit."""
     counted = count_document_tokens(read_table(spark, tables_dir, "documents"), tokenizer_path("byte_bpe_50k.json"))
     return counted.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
 
 
+def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mix the sources as evenly as two uses of a document allow, each document at least once."""
+    mixed = mix_sources(read_table(spark, tables_dir, "documents"), Mixing(max_repeats=2.0))
+    return mixed.select("doc.doc_id", "doc.source", "weight", "pass", "block", "place")
+
+
 def token_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write every document's token ids as binary records and read them back."""
     path = new_work_dir(spark, "token-records")
