@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedpulse.llm.decontaminate import find_benchmark_passages
+from feedpulse.llm.jaccard_join import similar_documents
 from feedpulse.llm.licenses import scan_licenses
 from feedpulse.llm.line_dedup import LineStore
 from feedpulse.llm.mixture import Mixing, mix_sources
@@ -28,6 +29,11 @@ def tokenizer_path(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Components of documents whose five-word shingles are at least 80% alike."""
+    return similar_documents(read_table(spark, tables_dir, "documents"))
+
+
 def license_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licence labels of every document, with the places of the base notice phrases."""
     found = scan_licenses(read_table(spark, tables_dir, "documents"))
