@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedpulse.session import ensure_checkpoint_dir
+from feedpulse.session import new_work_dir, stored
 
 
 class Roots(dict):
@@ -48,8 +48,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     a node to the smallest one, larger neighbours and smaller ones in turn, until every
     component is a star. Only minima are grouped, so a node of any degree is fine.
     """
-    ensure_checkpoint_dir(edges.sparkSession)
-    links, before = contract(edges).checkpoint(), None
+    folder = new_work_dir(edges.sparkSession, "components")
+    links, before = stored(contract(edges), folder), None
     while True:
         both = links.union(links.select("b", "a"))
         least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
@@ -57,7 +57,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         large = large.where("a > b").distinct()
         least = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).where("a > b")
-        links = small.union(least).distinct().checkpoint()
+        links = stored(small.union(least).distinct(), folder)
         now = tuple(links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
         if now == before:
             break

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from feedpulse.llm.components import connected_components
 from feedpulse.llm.text import SPACED_WORD, mix, text_slices, word_hashes
-from feedpulse.session import ensure_checkpoint_dir, new_work_dir
+from feedpulse.session import new_work_dir, stored
 
 #: Repeated shingles known to every task (8 MB). They only order the search: with a shorter
 #: or longer list the result is the same.
@@ -34,6 +34,9 @@ BROADCAST_IDS = 1_000_000
 #: How much longer prefixes are than completeness needs, in percent of the set: then a pair
 #: must share several prefix shingles, not just one.
 LONGER = 5
+#: 64-bit words of a set's parity sketch. Bits that differ between two sketches show that at
+#: least as many shingles are in one set only.
+SKETCH = [f"s{i}" for i in range(16)]
 
 
 def shingle_sets(batch: pa.RecordBatch, size: int, text: int = 1) -> Iterator[tuple[int, np.ndarray]]:
@@ -82,14 +85,16 @@ def _repeated_shingles(rows: DataFrame, size: int, percent: int) -> np.ndarray:
 
 
 def _prefixes(rows: DataFrame, repeated: np.ndarray, size: int, percent: int) -> DataFrame:
-    """One row per document (id, n, set, proof, grp), and per group and task its prefix (grp, n, gram, part)."""
-    names = ["id", "n", "set", "proof", "grp", "gram", "part"]
+    """One row per document (id, n, set, proof, grp, sketch), and per group and task its prefix (grp, n, gram, part)."""
+    names = ["id", "n", "set", "proof", "grp", "gram", "part", *SKETCH]
+    bits = 64 * len(SKETCH)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, counts = repeated
         seen: set[int] = set()
         for batch in batches:
             about = np.zeros((batch.num_rows, 4), np.int64)
+            sketches = np.zeros((batch.num_rows, len(SKETCH)), np.int64)
             grams_out, of = [np.zeros(0, np.uint64)], [np.zeros((0, 3), np.int64)]
             for row, grams in shingle_sets(batch, size):
                 n = len(grams)
@@ -102,28 +107,32 @@ def _prefixes(rows: DataFrame, repeated: np.ndarray, size: int, percent: int) ->
                 mixed = mix(grams)
                 group = int((mix(prefix ^ np.uint64(n)).sum()).view(np.int64))
                 about[row] = n, mixed.sum().view(np.int64), mix(mixed).sum().view(np.int64), group
+                odd = np.bincount((mixed % np.uint64(bits)).astype(np.int64), minlength=bits).astype(np.uint8) & 1
+                sketches[row] = np.packbits(odd).view(np.int64)
                 if group not in seen:
                     seen.add(group)
                     parts = np.where(common[order], counts[np.minimum(at[order], max(0, len(last) - 1))] // np.uint64(PART) + np.uint64(1), 1) if len(last) else np.ones(len(order), np.int64)
                     grams_out.append(prefix)
                     of.append(np.column_stack([np.full(len(prefix), n), np.full(len(prefix), group), group % parts.astype(np.int64)]))
-            yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(about[:, i]) for i in range(4)), *[pa.nulls(len(about), pa.int64())] * 2], names)
+            columns = [*(pa.array(about[:, i]) for i in range(4)), *[pa.nulls(len(about), pa.int64())] * 2]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *columns, *(pa.array(sketches[:, i]) for i in range(len(SKETCH)))], names)
             grams, of = np.concatenate(grams_out), np.concatenate(of)
             for i in range(0, len(grams), 1 << 17):
                 part, k = of[i : i + (1 << 17)], min(1 << 17, len(grams) - i)
                 none = pa.nulls(k, pa.int64())
                 yield pa.RecordBatch.from_arrays(
-                    [none, pa.array(part[:, 0].copy()), none, none, pa.array(part[:, 1].copy()), pa.array(grams[i : i + k].view(np.int64)), pa.array(part[:, 2].copy())],
+                    [none, pa.array(part[:, 0].copy()), none, none, pa.array(part[:, 1].copy()), pa.array(grams[i : i + k].view(np.int64)), pa.array(part[:, 2].copy()), *[none] * len(SKETCH)],
                     names,
                 )
 
     return rows.mapInArrow(run, ", ".join(f"{n} bigint" for n in names))
 
 
-def verified(pairs: DataFrame, rows: DataFrame, size: int, percent: int) -> DataFrame:
+def verified(pairs: DataFrame, rows: DataFrame, size: int, percent: int, folder: str) -> DataFrame:
     """Of pairs (a, b) of document ids, those whose whole sets reach the similarity."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct().checkpoint()
-    texts = rows.join(F.broadcast(wanted) if wanted.count() <= BROADCAST_IDS else wanted, "id").dropDuplicates(["id"])
+    pairs = stored(pairs, folder)
+    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), folder)
+    texts = stored(rows.join(F.broadcast(wanted) if wanted.count() <= BROADCAST_IDS else wanted, "id").dropDuplicates(["id"]), folder)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -139,7 +148,7 @@ def verified(pairs: DataFrame, rows: DataFrame, size: int, percent: int) -> Data
 
     first = pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
     both = first.join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
-    return both.select("a", "b", "text_a", "text_b").mapInArrow(run, "a bigint, b bigint")
+    return stored(both.select("a", "b", "text_a", "text_b").mapInArrow(run, "a bigint, b bigint"), folder)
 
 
 def similar_sizes(n: Column, m: Column, percent: int) -> Column:
@@ -155,36 +164,38 @@ def similar_documents(docs: DataFrame, id: str = "doc_id", text: str = "text", s
     id keep a null component, and rows of equal id are taken for copies of one document.
     """
     spark = docs.sparkSession
-    ensure_checkpoint_dir(spark)
     rows = docs.where(F.col(id).isNotNull()).select(F.col(id).cast("bigint").alias("id"), F.col(text).alias("text"))
     folder = new_work_dir(spark, "jaccard-join")
-    _prefixes(rows, _repeated_shingles(rows, size, percent), size, percent).write.parquet(f"{folder}/prefixes")
-    both = spark.read.parquet(f"{folder}/prefixes")
-    documents = both.where("gram is null").select("id", "n", "set", "proof", "grp")
+    both = stored(_prefixes(rows, _repeated_shingles(rows, size, percent), size, percent), folder)
+    documents = both.where("gram is null").select("id", "n", "set", "proof", "grp", *SKETCH)
 
     # equal sets are one node, named by its smallest document
-    sets = documents.where("n > 0").groupBy("n", "set", "proof", "grp").agg(F.min("id").alias("node")).checkpoint()
+    sets = stored(documents.where("n > 0").groupBy("n", "set", "proof", "grp", *SKETCH).agg(F.min("id").alias("node")), folder)
     groups = sets.groupBy("grp").agg(F.min("node").alias("head"))
     listed = both.where("gram is not null").select("gram", "part", "grp", "n")
     whole = Window.partitionBy("gram", "part")
     shared = listed.withColumns({"pivot": F.min("grp").over(whole), "other": F.max("grp").over(whole)})
     # a part of a very long list may hold one group alone, so such lists stay
-    shared = shared.where("pivot < other or part > 0").distinct().checkpoint()
+    shared = stored(shared.where("pivot < other or part > 0").distinct(), folder)
 
     heads = shared.where("grp > pivot").groupBy("grp", "pivot", "n").agg(F.count("*").alias("c"))
     heads = heads.where(F.col("c") * 10 >= F.col("n")).join(groups, "grp").join(groups.toDF("pivot", "b"), "pivot")
     inside = sets.join(groups, "grp").where("node > head").select(F.col("node").alias("a"), F.col("head").alias("b"))
-    links = verified(heads.select(F.col("head").alias("a"), "b").union(inside).distinct(), rows, size, percent).checkpoint()
+    pairs = heads.select(F.col("head").alias("a"), "b").union(inside).distinct()
+    links = verified(pairs, rows, size, percent, folder)
 
     for last in (False, True):
-        found = connected_components(links).checkpoint()
-        members = sets.join(found, "node", "left").select("grp", "node", F.coalesce("component", "node").alias("component"))
+        found = connected_components(links)
+        members = sets.join(found, "node", "left").select("grp", "node", F.coalesce("component", "node").alias("component"), *(SKETCH if last else []))
         entries = shared.select("gram", "grp", "n").distinct().join(members, "grp")
         mixed = entries.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-        open_ = entries.join(mixed, "gram").select("gram", "node", "n", "component", "low")
+        open_ = entries.join(mixed, "gram")
         if last:
             left, right = open_.alias("l"), open_.alias("r")
-            pairs = left.join(right, (F.col("l.gram") == F.col("r.gram")) & (F.col("l.component") > F.col("r.component")) & similar_sizes(F.col("l.n"), F.col("r.n"), percent))
+            most = F.floor((F.col("l.n") + F.col("r.n")) * (100 - percent) / (100 + percent))
+            apart = sum((F.bit_count(F.col(f"l.{s}").bitwiseXOR(F.col(f"r.{s}"))) for s in SKETCH), F.lit(0))
+            matches = (F.col("l.gram") == F.col("r.gram")) & (F.col("l.component") > F.col("r.component"))
+            pairs = left.join(right, matches & similar_sizes(F.col("l.n"), F.col("r.n"), percent) & (apart <= most))
             pairs = pairs.groupBy(F.col("l.node").alias("a"), F.col("r.node").alias("b"), F.col("l.n").alias("n"), F.col("r.n").alias("m")).agg(F.count("*").alias("c"))
             least, sizes = F.least("n", "m"), F.col("n") + F.col("m")
             prefix = F.least(least, F.floor(least * (100 - percent + LONGER) / 100) + 1)
@@ -193,7 +204,7 @@ def similar_documents(docs: DataFrame, id: str = "doc_id", text: str = "text", s
         else:
             # compare what a component's members are still apart from with the smallest component's first node
             pairs = open_.where("component > low").groupBy(F.col("node").alias("a"), F.col("low").alias("b"), "n").agg(F.count("*").alias("c")).where("c * 10 >= n")
-        links = links.union(verified(pairs.select("a", "b").distinct(), rows, size, percent)).checkpoint()
+        links = links.union(verified(pairs.select("a", "b").distinct(), rows, size, percent, folder))
 
     found = connected_components(links)
     names = sets.join(found, "node", "left").select("n", "set", "proof", F.coalesce("component", "node").alias("component_id"))
