@@ -6,7 +6,7 @@ import tempfile
 from contextlib import contextmanager
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC days, adaptive execution with skew handling,
 # stream state kept in RocksDB (off-heap, spills to local disk) and no web UI.
@@ -62,6 +62,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return path
 
 
+def stored(df: DataFrame, folder: str) -> DataFrame:
+    """``df`` written once under ``folder`` and read back: cuts its lineage, survives lost
+    executors, and gives Spark the true size for choosing joins."""
+    path = f"{folder}/{uuid.uuid4().hex[:12]}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 @contextmanager
 def session_conf(spark: SparkSession, key: str, value: str | None):
     """Set a runtime SQL setting for the duration of a block, then restore it."""
