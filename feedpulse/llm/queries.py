@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedpulse.llm.decontaminate import find_benchmark_passages
+from feedpulse.llm.embedding_dedup import similar_vectors
 from feedpulse.llm.jaccard_join import similar_documents
 from feedpulse.llm.licenses import scan_licenses
 from feedpulse.llm.line_dedup import LineStore
 from feedpulse.llm.mixture import Mixing, mix_sources
+from feedpulse.llm.suffix_dedup import remove_repeated_strings
 from feedpulse.llm.token_counts import count_document_tokens
 from feedpulse.llm.token_records import read_token_records, write_token_records
 from feedpulse.llm.toxicity import fit_toxicity, score_toxicity
@@ -34,6 +36,11 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return similar_documents(read_table(spark, tables_dir, "documents"))
 
 
+def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Embeddings of equal label with a cosine of 0.98 or more, as components."""
+    return similar_vectors(read_table(spark, tables_dir, "embeddings"))
+
+
 def license_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licence labels of every document, with the places of the base notice phrases."""
     found = scan_licenses(read_table(spark, tables_dir, "documents"))
@@ -72,6 +79,13 @@ def line_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.clean(docs).select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
 
 
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Remove every string of 200 bytes that occurs more than once in all documents."""
+    cut = remove_repeated_strings(read_table(spark, tables_dir, "documents"), length=200)
+    n_removed = F.aggregate("removed", F.lit(0).cast("bigint"), lambda n, s: n + s["end"] - s["start"])
+    return cut.select("doc_id", "n_bytes", n_removed.alias("n_removed"), F.size("removed").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tokens of every document, and whether it exceeds the context limit."""
     counted = count_document_tokens(read_table(spark, tables_dir, "documents"), tokenizer_path("byte_bpe_50k.json"))
