@@ -40,7 +40,7 @@ def representatives(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple
     n = len(data) - length + 1
     if n <= 0:
         return tuple(np.zeros(0, t) for t in (np.uint64, np.int64, np.int64))
-    at = np.arange(len(data) - half + 1)
+    at = np.arange(len(data) - half + 1, dtype=np.int32)
     ranks = Fingerprints(data).of(at, at + half)
     # smallest rank among the starts s .. s + length - half, the leftmost of equal ones
     least, place, covered, wanted = (ranks >> np.uint64(32)).astype(np.uint32), at.astype(np.int32), 1, length - half + 1

@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
@@ -56,7 +56,7 @@ class Fingerprints:
     """Fingerprints of any byte range of ``data`` in constant time each."""
 
     def __init__(self, data: np.ndarray):
-        up, self._down = _powers(max(22, int(len(data) + 1).bit_length()))
+        up, self._down = _powers(max(21, int(len(data) + 1).bit_length()))
         self._sums = np.zeros(len(data) + 1, dtype=np.uint64)
         np.cumsum(_CODES[data] * up[: len(data)], out=self._sums[1:])
 
