@@ -202,7 +202,7 @@ class LineStore:
         kind, min_chars = docs.schema[id].dataType.simpleString(), self.min_chars
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in (batch.slice(i, 500) for batch in batches for i in range(0, batch.num_rows, 500)):
                 texts, counts = [], []
                 for value, keys in zip(batch.column(1).to_pylist(), batch.column(2), strict=True):
                     lines = (value or "").encode().split(b"\n")

@@ -28,7 +28,7 @@ from feedpulse.session import new_work_dir, stored
 #: second round takes all positions instead; the result is the same.
 SENT_RANKS = 4_000_000
 #: Places per group of the second round, and per rank: more frequent ones are compared row by row.
-GROUP_PLACES, FREQUENT = 20_000, 50_000
+GROUP_PLACES, FREQUENT = 8_000, 20_000
 
 
 def representatives(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
@@ -173,6 +173,12 @@ def repeated_spans(texts: DataFrame, length: int, frequent: int = FREQUENT) -> D
             at = np.arange(len(place)) - np.repeat(np.cumsum(counts) - counts, counts) + batch.column(1).to_numpy()[place]
             yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(place)), pa.array(at), pa.array(ranks.view(np.int64))], ["key", "start", "rank"])
 
+    # where the whole surroundings repeat, all their windows do; one example stands for them
+    common = common.dropDuplicates(["key", "first"]).withColumn("same", F.md5("around"))
+    whole = common.groupBy("rank", "same").agg(F.count("*").alias("n"), F.min(F.struct("key", "first")).alias("example"))
+    common = stored(common.join(whole, ["rank", "same"]).select("key", "first", "around", "n", (F.col("example") == F.struct("key", "first")).alias("example")), folder)
+    result = result.union(common.where("n > 1").select("key", F.col("first").alias("start"), (F.col("first") + F.octet_length("around")).alias("end")))
+    common = common.where("example")
     each = stored(common.select("key", "first", "around").mapInArrow(one_by_one, "key binary, start bigint, rank bigint").distinct(), folder)
     again = each.groupBy("rank").agg(F.count("*").alias("n")).where("n > 1").select("rank")
     return result.union(each.join(again, "rank").select("key", "start", (F.col("start") + length).alias("end")))
@@ -199,7 +205,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = 200, id: str = "doc_i
     cut = about.select("id", "key").distinct().join(gone, "key")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (batch.slice(i, 500) for batch in batches for i in range(0, batch.num_rows, 500)):
             sizes, removed, kept = [], [], []
             for value, cuts in zip(batch.column(1), batch.column(2), strict=True):
                 data = value.as_py().encode()
