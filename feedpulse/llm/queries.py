@@ -14,6 +14,7 @@ from feedpulse.llm.licenses import scan_licenses
 from feedpulse.llm.line_dedup import LineStore
 from feedpulse.llm.mixture import Mixing, mix_sources
 from feedpulse.llm.suffix_dedup import remove_repeated_strings
+from feedpulse.llm.text import use_text_batches
 from feedpulse.llm.token_counts import count_document_tokens
 from feedpulse.llm.token_records import read_token_records, write_token_records
 from feedpulse.llm.toxicity import fit_toxicity, score_toxicity
@@ -24,6 +25,8 @@ END_ID = 1
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """One of the document tables, in a session set up for long texts."""
+    use_text_batches(spark)
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 

@@ -7,16 +7,19 @@ finished with a bit mixer.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import SparkSession
 
 SLICE_BYTES = 1 << 20
 
+#: Rows per batch sent to Python; whole documents are long, and several batches are held at once.
+BATCH_ROWS = 1000
+
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
@@ -35,6 +38,11 @@ _BASE = 6364136223846793005
 _CODES = np.random.default_rng(20240229).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
+def use_text_batches(spark: SparkSession) -> None:
+    """Set the session's batch size for rows that hold whole documents."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread 64-bit values evenly (the splitmix64 finaliser)."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -99,14 +107,3 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, kept: np.ndarray) -> tupl
     data = LOWER[data]
     starts, ends, first = word_bounds(data, offsets, kept)
     return Fingerprints(data).of(starts, ends), first
-
-
-def map_rows(df: DataFrame, columns: list[str], rows: Callable[[pa.RecordBatch], dict], schema: str) -> DataFrame:
-    """``mapInArrow`` over the named columns; ``rows`` turns a batch into output columns."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                yield pa.RecordBatch.from_pydict(rows(batch))
-
-    return df.select(*columns).mapInArrow(run, schema)
