@@ -125,12 +125,12 @@ def mix_sources(
     dealt.where("room > 0").write.parquet(f"{folder}/blocks")
     used = spark.read.parquet(f"{folder}/blocks")
 
-    # the last block of a budget is used up to a cut in the order of its document hashes
+    # in the order of document hashes, the last block is used up to the one that meets the budget
     last = used.where(F.col("room") < F.col("tokens") - 0.5).select("key", "block", "pass", "room", "blocks")
     inside = sizes.join(last, (sizes["key"] == last["key"]) & (F.pmod(sizes["at"], last["blocks"]) == last["block"])).select(
-        last["key"], "block", "pass", "room", "at", F.sum("tokens").over(Window.partitionBy(last["key"], "pass").orderBy("at")).alias("upto")
+        last["key"], "block", "pass", "room", "at", sizes["tokens"], F.sum("tokens").over(Window.partitionBy(last["key"], "pass").orderBy("at")).alias("upto")
     )
-    inside.groupBy("key", "block", "pass").agg(F.max(F.when(F.col("upto") <= F.col("room"), F.col("at"))).alias("cut")).write.parquet(f"{folder}/cuts")
+    inside.groupBy("key", "block", "pass").agg(F.max(F.when(F.col("upto") - F.col("tokens") < F.col("room"), F.col("at"))).alias("cut")).write.parquet(f"{folder}/cuts")
     cuts = spark.read.parquet(f"{folder}/cuts").withColumn("partial", F.lit(True))
     used = used.join(cuts, ["key", "block", "pass"], "left").where("partial is null or cut is not null")
 

@@ -64,10 +64,10 @@ class FactorizationMachine:
     @classmethod
     def fit(cls, rows: np.ndarray, terms: np.ndarray, labels: np.ndarray, n_terms: int, steps: int = 150) -> FactorizationMachine:
         """Minimise the mean log loss plus a small penalty with Adam steps over all rows."""
-        share = (labels.sum() + 0.5) / (len(labels) + 1)
+        share = (labels.sum() + 0.5) / (len(labels) + 2)
         model = cls(float(np.log(share / (1 - share))), np.zeros(n_terms), np.random.default_rng(7).normal(0, 0.01, (n_terms, FACTORS)))
         moments = [np.zeros((n_terms, FACTORS + 1)), np.zeros((n_terms, FACTORS + 1))]
-        for step in range(1, steps + 1):
+        for step in range(1, steps + 1 if len(labels) else 1):
             margin, sums = model._margin(rows, terms, len(labels))
             error = 1 / (1 + np.exp(-np.clip(margin, -30, 30))) - labels
             each = error[rows]
