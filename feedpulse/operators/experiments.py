@@ -125,14 +125,14 @@ def linearized_likes(units: DataFrame, pairs: Iterable[tuple[int, int]] = ((1, 2
 
 
 def metric_histogram(
-    units: DataFrame, value: str = "ctr", group: str = "exp_group", bins: int | str = 30, max_bins: int = 1000
+    units: DataFrame, value: str = "ctr", group: str = "exp_group", bins: int | str = 30
 ) -> DataFrame:
     """Counts per group in equal-width bins over [min, max] shared by all groups.
 
     Bin b covers [lo + (b-1)w, lo + bw); the maximum lands in the last bin, and a single
     distinct value puts everything in bin 1.  Every (group, bin) appears, zeros included.
     ``bins='auto'`` picks the narrower of the Sturges and Freedman–Diaconis widths
-    (quartiles from an approximate percentile), capped at ``max_bins`` bins.
+    (quartiles from an approximate percentile).
     """
     values = units.filter(F.col(value).isNotNull()).select(F.col(group), F.col(value).cast("double").alias("v"))
     # Edges and bin count are scalar subqueries over the values: computed once, no join.
@@ -145,14 +145,16 @@ def metric_histogram(
         sturges = span / (F.ceil(F.log2(n)) + 1)
         fd = 2.0 * (quartiles[1] - quartiles[0]) / F.pow(n, 1.0 / 3.0)
         bin_width = F.when(fd > 0, F.least(sturges, fd)).otherwise(sturges)
-        nbins = F.when(span > 0, F.least(F.lit(max_bins), F.greatest(F.lit(1), F.ceil(span / bin_width)))).otherwise(F.lit(1))
+        nbins = F.when(span > 0, F.greatest(F.lit(1), F.ceil(span / bin_width))).otherwise(F.lit(1))
         nbins = nbins.cast("int")
     else:
         nbins = F.lit(int(bins))
     width = (hi - lo) / nbins
+    # Division can round across an edge, so the bin is checked against the printed edges.
+    guess = F.floor((F.col("v") - lo) / width)
+    guess = guess + F.when(F.col("v") < lo + guess * width, -1).when(F.col("v") >= lo + (guess + 1) * width, 1).otherwise(0)
     binned = values.select(
-        group,
-        F.when(hi == lo, F.lit(1)).otherwise(F.least(F.floor((F.col("v") - lo) / width) + 1, nbins)).cast("int").alias("bin"),
+        group, F.when(hi == lo, F.lit(1)).otherwise(F.least(guess + 1, nbins)).cast("int").alias("bin")
     )
     counts = binned.groupBy(group, "bin").agg(F.count(F.lit(1)).alias("units"))
     grid = values.select(group).distinct().select(group, F.explode(F.sequence(F.lit(1), nbins)).alias("bin"))

@@ -82,8 +82,8 @@ def mann_whitney_test(
 
     U counts, over control units, treatment units with a smaller value plus half of the
     equal ones.  Instead of a global rank (one partition for all units) the units are
-    counted per distinct value, the distinct values are range-partitioned (Spark samples
-    the bounds), the "treatment units below" running sum is computed within each range,
+    counted per distinct value, the values are split into ranges at approximate quantiles
+    that are computed once, the "treatment units below" running sum is computed within each range,
     and each range is shifted by the total of the ranges before it (a table with one row
     per range).  ``range_buckets`` defaults to the cluster's parallelism.
     """
@@ -98,8 +98,11 @@ def mann_whitney_test(
     )
     key = by if by else ["_all"]
     keyed = per_value if by else per_value.withColumn("_all", F.lit(0))
-    # Ranges are contiguous in (by..., v): within one key a larger range id holds larger values.
-    with_range = keyed.repartitionByRange(ranges, *key, "v").withColumn("range_id", F.spark_partition_id())
+    # The cut points are constants (one short list), so totals and ranks see the same ranges.
+    quantiles = [i / ranges for i in range(1, ranges)]
+    cuts = sorted(set(per_value.agg(F.percentile_approx("v", quantiles)).first()[0] or []))
+    cut_array = F.array(*[F.lit(c) for c in cuts]).cast("array<double>")
+    with_range = keyed.withColumn("range_id", F.size(F.filter(cut_array, lambda c: c <= F.col("v"))))
     range_totals = with_range.groupBy(*key, "range_id").agg(F.sum("b").alias("range_b"))
     offsets = range_totals.withColumn(
         "b_before_range",

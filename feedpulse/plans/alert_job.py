@@ -43,18 +43,15 @@ def run_anomaly_check(
         .select(*ALERT_COLUMNS)
         .checkpoint(eager=True)
     )
-    fresh = append_new_keys(
-        spark, alerts.withColumn("alert_date", utc_date("ts")), f"{out_dir}/alerts", ["metric", "ts"], ["alert_date"]
-    )
-    new_keys = fresh.select("metric", F.col("ts").alias("alert_ts"))
-    texts = monitoring.alert_messages(context, dashboard_url).join(
-        new_keys.withColumnRenamed("alert_ts", "ts"), ["metric", "ts"], "left_semi"
-    )
-    texts.withColumn("alert_date", utc_date("ts")).write.mode("append").partitionBy("alert_date").parquet(
-        f"{out_dir}/alert_messages"
-    )
-    charts = monitoring.alert_chart_series(bands, latest).join(F.broadcast(new_keys), "metric")
-    charts.withColumn("alert_date", utc_date("alert_ts")).write.mode("append").partitionBy("alert_date").parquet(
-        f"{out_dir}/alert_charts"
+    # Each table is checked for its own missing keys, so a rerun after a failure completes all three.
+    texts = monitoring.alert_messages(context, dashboard_url).join(alerts.select("metric", "ts"), ["metric", "ts"], "left_semi")
+    charts = monitoring.alert_chart_series(bands, latest).join(
+        F.broadcast(alerts.select("metric", F.col("ts").alias("alert_ts"))), "metric"  # one row per metric at most
     )
+    for rows, table, at, keys in (
+        (alerts, "alerts", "ts", ["metric", "ts"]),
+        (texts, "alert_messages", "ts", ["metric", "ts"]),
+        (charts, "alert_charts", "alert_ts", ["metric", "alert_ts", "ts"]),
+    ):
+        append_new_keys(spark, rows.withColumn("alert_date", utc_date(at)), f"{out_dir}/{table}", keys, ["alert_date"])
     return alerts

@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedpulse.operators.etl import summary_rows
 from feedpulse.params import as_date
+from feedpulse.session import ensure_checkpoint_dir
 from feedpulse.sources.logs import SUMMARY_SCHEMA, read_summary
-from feedpulse.sources.tables import create_table_if_missing, replace_partitions, table_exists
+from feedpulse.sources.tables import clear_partitions, create_table_if_missing, replace_partitions, table_exists
 
 PARTITION = ["event_date"]
 
@@ -44,7 +45,11 @@ def run_daily_etl(
     create_summary_table(spark, summary_path)
     rows = summary_rows(feed, messages, day)
     if mode == "replace":
+        ensure_checkpoint_dir(spark)
+        rows = rows.checkpoint()
         replace_partitions(rows, summary_path, PARTITION)
+        if rows.isEmpty():
+            clear_partitions(spark, summary_path, *PARTITION, [day])
     elif mode == "append":
         rows.write.mode("append").partitionBy(*PARTITION).parquet(summary_path)
     else:

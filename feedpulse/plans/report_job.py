@@ -7,15 +7,13 @@ partitions and leaves other dates alone.
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedpulse.operators.reporting import report_series, report_text, week_over_week
-from feedpulse.params import as_date, day_start
+from feedpulse.params import as_date
 from feedpulse.plans.first_seen_job import refresh_first_seen
-from feedpulse.sources.tables import replace_partitions, with_literal
+from feedpulse.sources.tables import replace_partitions, table_exists, with_literal
 
 PARTITION = ["report_date"]
 
@@ -27,21 +25,19 @@ def run_daily_report(
     out_dir: str,
     run_date,
     first_seen_path: str | None = None,
-    refresh_days: int = 3,
+    arrived: DataFrame | None = None,
 ) -> DataFrame:
     """Compute and store the report for ``run_date``; return its week-over-week rows.
 
-    With ``first_seen_path`` the cohort reads a maintained first-seen table, refreshed
-    first with the last ``refresh_days`` days before the run date (late rows included),
-    instead of scanning all history.
+    With ``first_seen_path`` the cohort reads a maintained first-seen table. A new table is
+    built from all of ``feed``. Later runs merge ``arrived``, the feed rows delivered since
+    the last run, however old their time; without it they merge all of ``feed`` again.
     """
     run = as_date(run_date)
     first_seen = None
     if first_seen_path:
-        recent = feed.filter(
-            (F.col("time") >= F.lit(day_start(run - timedelta(days=refresh_days)))) & (F.col("time") < F.lit(day_start(run)))
-        )
-        first_seen = refresh_first_seen(spark, recent, first_seen_path)
+        new_rows = arrived if arrived is not None and table_exists(spark, first_seen_path) else feed
+        first_seen = refresh_first_seen(spark, new_rows, first_seen_path)
     wow_path = f"{out_dir}/week_over_week"
     replace_partitions(with_literal(week_over_week(feed, messages, run), "report_date", run), wow_path, PARTITION)
     stored = spark.read.parquet(wow_path).filter(F.col("report_date") == F.lit(run))

@@ -26,7 +26,7 @@ from feedpulse.operators import (
     resampling,
     summary,
 )
-from feedpulse.plans import alert_job, etl_jobs, readout_job, report_job
+from feedpulse.plans import alert_job, etl_jobs, quality_job, readout_job, report_job
 from feedpulse.session import new_work_dir
 from feedpulse.sources.logs import (
     FEED_TABLE,
@@ -420,8 +420,10 @@ def campaign_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def log_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Repeats, missing attributes and unknown values per log and day."""
-    return quality.log_quality_report(read_feed(spark, tables_dir), read_messages(spark, tables_dir))
+    """Repeats, missing attributes and unknown values per log and day, stored and read back."""
+    return quality_job.run_log_quality(
+        spark, read_feed(spark, tables_dir), read_messages(spark, tables_dir), new_work_dir(spark, "log-quality")
+    )
 
 
 def attribute_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -89,28 +89,27 @@ def read_summary_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_summary(spark, table_path(tables_dir, SUMMARY_TABLE))
 
 
-def _stream_reader(spark: SparkSession, schema: StructType, file_pattern: str | None, max_files_per_trigger: int | None):
+def _stream(spark: SparkSession, schema: StructType, folder: str, table: str | None, max_files_per_trigger: int | None) -> DataFrame:
     reader = spark.readStream.schema(schema)
-    if file_pattern:
-        reader = reader.option("pathGlobFilter", file_pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader
+    # As a pattern, the name fits a table stored as one file as well as one stored as a folder.
+    return reader.parquet(f"{folder}/{table[:-1]}[{table[-1]}]" if table else folder)
 
 
 def stream_feed(
-    spark: SparkSession, folder: str, file_pattern: str | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession, folder: str, table: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """The feed log files in ``folder`` (optionally those matching ``file_pattern``) as a
+    """The feed log files in ``folder`` (optionally those of one ``table`` in it) as a
     stream with the declared schema; new files are picked up as they land."""
-    return _stream_reader(spark, FEED_SCHEMA, file_pattern, max_files_per_trigger).parquet(folder)
+    return _stream(spark, FEED_SCHEMA, folder, table, max_files_per_trigger)
 
 
 def stream_messages(
-    spark: SparkSession, folder: str, file_pattern: str | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession, folder: str, table: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """The message log files in ``folder`` as a stream, ``receiver_id`` renamed."""
-    return _rename_receiver(_stream_reader(spark, MESSAGE_SCHEMA, file_pattern, max_files_per_trigger).parquet(folder))
+    return _rename_receiver(_stream(spark, MESSAGE_SCHEMA, folder, table, max_files_per_trigger))
 
 
 def as_summary_types(df: DataFrame) -> DataFrame:

@@ -45,6 +45,18 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> Non
     )
 
 
+def clear_partitions(spark: SparkSession, path: str, column: str, values: list) -> None:
+    """Leave no rows in the partitions ``column=value`` of a table partitioned by ``column``.
+
+    A partition overwrite only touches partitions that get new rows; a day whose new result
+    is empty is overwritten by this instead. ``values`` without stored rows are skipped.
+    """
+    table = spark.read.parquet(path)
+    held = [r[0] for r in table.filter(F.col(column).isin(values)).select(column).distinct().collect()] if values else []
+    for value in held:
+        table.drop(column).limit(0).write.mode("overwrite").parquet(f"{path}/{column}={value}")
+
+
 def append_new_keys(spark: SparkSession, df: DataFrame, path: str, keys: list[str], partition_by: list[str]) -> DataFrame:
     """Append the rows of ``df`` whose ``keys`` are not yet in the table; return those rows.
 

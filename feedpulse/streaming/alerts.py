@@ -17,31 +17,21 @@ from feedpulse.functions.metrics import LIKE, VIEW, ratio
 from feedpulse.operators.monitoring import FEED_METRICS, MESSAGE_METRICS, anomaly_verdicts
 from feedpulse.session import session_conf, state_partitions
 from feedpulse.sources.tables import table_exists
-from feedpulse.streaming.buckets import in_time_range, salted_bucket_counts, write_batch_partition
+from feedpulse.streaming.buckets import finish, in_time_range, salted_bucket_counts, write_batch_partition
 
 ALERT_COLUMNS = ["metric", "ts", "value", "upper", "lower"]
 
 
-def unified_log_stream(feed: DataFrame, messages: DataFrame) -> DataFrame:
-    """Both logs as one stream of (log, time, user_id, action, receiver_id)."""
-    f = feed.select(F.lit("feed").alias("log"), "time", "user_id", "action", F.lit(None).cast("bigint").alias("receiver_id"))
-    m = messages.select(F.lit("message").alias("log"), "time", "user_id", F.lit(None).cast("string").alias("action"), "receiver_id")
-    return f.unionByName(m)
-
-
-def bucket_metric_stream(
-    feed: DataFrame, messages: DataFrame, lateness: str = "2 hours", start=None, end=None, salts: int = 16
-) -> DataFrame:
-    """Closed buckets of both logs as rows (log, ts, users, views, likes, messages)."""
-    rows = in_time_range(unified_log_stream(feed, messages), start, end).withWatermark("time", lateness)
-    is_feed = F.col("log") == "feed"
+def bucket_metric_stream(rows: DataFrame, log: str, lateness: str = "2 hours", start=None, end=None, salts: int = 16) -> DataFrame:
+    """Closed buckets of one log (feed or message) as rows (log, ts, users, views, likes, messages)."""
+    feed = log == "feed"
     counts = {
-        "views": F.count_if(is_feed & (F.col("action") == VIEW)),
-        "likes": F.count_if(is_feed & (F.col("action") == LIKE)),
-        "messages": F.count("receiver_id"),
+        "views": F.count_if(F.col("action") == VIEW) if feed else F.count(F.lit(None)),
+        "likes": F.count_if(F.col("action") == LIKE) if feed else F.count(F.lit(None)),
+        "messages": F.count(F.lit(None)) if feed else F.count("receiver_id"),
     }
-    agg = salted_bucket_counts(rows, ["log"], counts, salts, approx=False)
-    return agg.select("log", F.col("w.start").alias("ts"), "users", "views", "likes", "messages")
+    agg = salted_bucket_counts(in_time_range(rows, start, end).withWatermark("time", lateness), [], counts, salts, approx=False)
+    return agg.select(F.lit(log).alias("log"), F.col("w.start").alias("ts"), "users", "views", "likes", "messages")
 
 
 def to_series(buckets: DataFrame) -> DataFrame:
@@ -88,23 +78,27 @@ def run_stream_alerts(
     partitions: int | None = None,
 ) -> DataFrame:
     """Run the alert stream over everything available; return all alerts recorded."""
-    stream = bucket_metric_stream(feed, messages, lateness, start, end)
+    # Each log has a stream and a watermark of its own, so one running ahead costs the other
+    # no rows; verdicts are per metric and need only their own log.
     with session_conf(spark, "spark.sql.shuffle.partitions", state_partitions(spark, partitions)):
-        query = (
-            stream.writeStream.outputMode("append")
-            .option("checkpointLocation", f"{out_dir}/_checkpoint")
-            .foreachBatch(lambda df, batch_id: judge_batch(spark, df, batch_id, out_dir, a, n))
-            .trigger(availableNow=True)
-            .start()
-        )
-        query.awaitTermination(timeout_s)
-    if query.exception() is not None:
-        raise query.exception()
+        for log, rows in (("feed", feed), ("message", messages)):
+            folder = f"{out_dir}/{log}"
+            query = (
+                bucket_metric_stream(rows, log, lateness, start, end)
+                .writeStream.outputMode("append")
+                .option("checkpointLocation", f"{folder}/_checkpoint")
+                .foreachBatch(lambda df, batch_id, folder=folder: judge_batch(spark, df, batch_id, folder, a, n))
+                .trigger(availableNow=True)
+                .start()
+            )
+            finish(query, timeout_s)
     return read_alerts(spark, out_dir)
 
 
 def read_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
-    path = f"{out_dir}/alerts"
-    if not table_exists(spark, path):
-        return spark.createDataFrame([], "metric string, ts timestamp, value double, upper double, lower double")
-    return spark.read.parquet(path).select(*ALERT_COLUMNS)
+    """All alerts recorded so far, of both logs."""
+    found = spark.createDataFrame([], "metric string, ts timestamp, value double, upper double, lower double")
+    for path in (f"{out_dir}/feed/alerts", f"{out_dir}/message/alerts"):
+        if table_exists(spark, path):
+            found = found.union(spark.read.parquet(path).select(*ALERT_COLUMNS))
+    return found

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from feedpulse.functions.metrics import LIKE, VIEW, count_action, ratio
 from feedpulse.functions.time import in_instants
@@ -96,8 +97,8 @@ def write_batch_partition(batch: DataFrame, batch_id: int, path: str, extra_part
     """Write one micro-batch under ``batch_id=<id>``, replacing a previous attempt of it."""
     out = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
     if extra_partitions:
-        # One file per partition value rather than one per upstream task.
-        out = out.repartition(*extra_partitions)
+        # Few files per partition value, but several tasks where one value has most rows.
+        out = out.hint("rebalance", *extra_partitions)
     (
         out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -106,6 +107,17 @@ def write_batch_partition(batch: DataFrame, batch_id: int, path: str, extra_part
     )
 
 
+def finish(query: StreamingQuery, timeout_s: float | None) -> None:
+    """Wait until ``query`` has processed what is available; stop it and raise after ``timeout_s``."""
+    if timeout_s is None:
+        query.awaitTermination()
+    elif not query.awaitTermination(timeout_s):
+        query.stop()
+        raise TimeoutError(f"the stream was stopped after {timeout_s} seconds; its table is incomplete")
+    if query.exception() is not None:
+        raise query.exception()
+
+
 def run_to_table(
     stream: DataFrame, table_path: str, checkpoint_path: str, timeout_s: float | None = None, partitions: int | None = None
 ) -> None:
@@ -123,9 +135,7 @@ def run_to_table(
             .trigger(availableNow=True)
             .start()
         )
-        query.awaitTermination(timeout_s)
-    if query.exception() is not None:
-        raise query.exception()
+        finish(query, timeout_s)
 
 
 def read_emitted(spark, table_path: str, columns: list[str]) -> DataFrame:

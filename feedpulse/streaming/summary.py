@@ -21,9 +21,10 @@ from feedpulse.functions.metrics import LIKE, VIEW, count_action
 from feedpulse.functions.time import utc_date
 from feedpulse.operators.etl import USER_KEY, daily_summary, message_user_day_from_pairs, user_day_activity_from
 from feedpulse.plans.etl_jobs import PARTITION, create_summary_table
+from feedpulse.session import ensure_checkpoint_dir
 from feedpulse.sources.logs import as_summary_types, read_summary
-from feedpulse.sources.tables import replace_partitions, table_exists
-from feedpulse.streaming.buckets import in_time_range, write_batch_partition
+from feedpulse.sources.tables import clear_partitions, replace_partitions, table_exists
+from feedpulse.streaming.buckets import finish, in_time_range, write_batch_partition
 
 FEED_PARTIAL = "event_date date, user_id bigint, age int, gender int, os string, likes bigint, views bigint"
 PAIR_PARTIAL = "event_date date, user_id bigint, age int, gender int, os string, receiver_id bigint, messages bigint"
@@ -69,7 +70,11 @@ def refresh_batch(spark: SparkSession, batch: DataFrame, batch_id: int, staging:
     feed_days = _staged(spark, f"{staging}/feed", FEED_PARTIAL, touched).select(*USER_KEY, "likes", "views")
     pair_counts = _staged(spark, f"{staging}/messages", PAIR_PARTIAL, touched).select(*USER_KEY, "receiver_id", "messages")
     activity = user_day_activity_from(feed_days, message_user_day_from_pairs(pair_counts))
-    replace_partitions(as_summary_types(daily_summary(activity)), summary_path, PARTITION)
+    ensure_checkpoint_dir(spark)
+    rows = as_summary_types(daily_summary(activity)).checkpoint()
+    replace_partitions(rows, summary_path, PARTITION)
+    kept = {r.event_date for r in rows.select("event_date").distinct().collect()}
+    clear_partitions(spark, summary_path, *PARTITION, [d for d in touched if d not in kept])
 
 
 def run_stream_daily_summary(
@@ -92,7 +97,5 @@ def run_stream_daily_summary(
         .trigger(availableNow=True)
         .start()
     )
-    query.awaitTermination(timeout_s)
-    if query.exception() is not None:
-        raise query.exception()
+    finish(query, timeout_s)
     return read_summary(spark, summary_path)

@@ -3,6 +3,8 @@
 import math
 import struct
 
+import numpy as np
+import pandas as pd
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -127,3 +129,16 @@ def test_auto_histogram_bins(spark):
     out = experiments.metric_histogram(df, "v", "exp_group", bins="auto").collect()
     assert sum(r.units for r in out) == 2000
     assert abs(len(out) - len(np.histogram_bin_edges(vals, bins="auto")) + 1) <= 2
+
+
+def test_mann_whitney_equals_brute_force_on_many_distinct_values(spark):
+    # made-up units: values spread over 60,000 distinct numbers, with some ties
+    rng = np.random.default_rng(3)
+    control, treatment = rng.integers(0, 60_000, 30_000) / 7.0, rng.integers(0, 61_000, 30_000) / 7.0
+    frame = pd.DataFrame({"exp_group": [1] * len(control) + [2] * len(treatment), "v": np.concatenate([control, treatment])})
+    ordered = np.sort(treatment)
+    below, upto = np.searchsorted(ordered, control, "left"), np.searchsorted(ordered, control, "right")
+    expected = float((below + (upto - below) / 2).sum())
+    df = spark.createDataFrame(frame).repartition(8)
+    for _ in range(3):
+        assert inference.mann_whitney_test(df, "v", "exp_group", 1, 2).first()["u_stat"] == expected

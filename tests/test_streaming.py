@@ -132,7 +132,8 @@ def test_stream_alerts_equal_batch_verdicts_and_survive_restart(spark, sf_dir, f
     again = stream_alerts.run_stream_alerts(spark, feed(), msgs(), out, "2 hours", START, END)
     got = sorted(map(tuple, again.collect()))
     assert len(got) == len({(m, ts) for m, ts, *_ in got})
-    series = spark.read.parquet(f"{out}/series").select("metric", "ts", "value")
+    feed_series, message_series = (spark.read.parquet(f"{out}/{log}/series") for log in ("feed", "message"))
+    series = feed_series.union(message_series).select("metric", "ts", "value")
     want = monitoring.anomaly_verdicts(series).filter(F.col("is_alert") == 1).select(*stream_alerts.ALERT_COLUMNS)
     assert got == sorted(map(tuple, want.collect()))
 
