@@ -36,14 +36,29 @@ def hash_bucket(user_id: Column, buckets: int) -> Column:
     return unsigned_mod(xxh64_seed0(user_id), buckets)
 
 
-def seeded_uniform(seed: int, replicate: Column, unit: Column) -> Column:
-    """Uniform number in [0, 1) for (seed, replicate, unit).
+def seeded_digits(seed: int, replicate: Column, unit: Column) -> Column:
+    """The first 13 hex digits of MD5 of the text ``'seed:replicate:unit'``."""
+    text = F.concat_ws(":", F.lit(str(seed)), replicate.cast("string"), unit.cast("string"))
+    return F.substring(F.md5(text), 1, 13)
+
+
+def digits_to_uniform(digits: Column) -> Column:
+    """13 hex digits read as an integer and divided by 2^52: a number in [0, 1)."""
+    return F.conv(digits, 16, 10).cast("bigint") / F.lit(TWO_POW_52)
+
 
-    The first 13 hex digits of MD5 of the text ``'seed:replicate:unit'`` read as an
-    integer and divided by 2^52.
+def uniform_to_digits(limit: Column) -> Column:
+    """Text that the digits of exactly the uniforms under ``limit`` sort before.
+
+    Comparing digits as text is much cheaper than turning each into a number first.
     """
-    text = F.concat_ws(":", F.lit(str(seed)), replicate.cast("string"), unit.cast("string"))
-    return F.conv(F.substring(F.md5(text), 1, 13), 16, 10).cast("bigint") / F.lit(TWO_POW_52)
+    digits = F.lpad(F.lower(F.hex(F.ceil(limit * TWO_POW_52).cast("bigint"))), 13, "0")
+    return F.when(limit < 1, digits).otherwise(F.lit("g"))
+
+
+def seeded_uniform(seed: int, replicate: Column, unit: Column) -> Column:
+    """Uniform number in [0, 1) for (seed, replicate, unit)."""
+    return digits_to_uniform(seeded_digits(seed, replicate, unit))
 
 
 def poisson_cdf(mean: float = 1.0) -> list[float]:

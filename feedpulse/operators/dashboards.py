@@ -1,7 +1,7 @@
 """Datasets behind the product dashboards: overviews, new users, retention, campaigns.
 
-Split-by-attribute overviews expand each row once per dimension and aggregate once, so
-every split comes from one scan and one shuffle.  Retention joins each user's first-seen
+Split-by-attribute overviews count events per user-day and attribute set first and copy only
+those counts once per dimension, so every split comes from one scan.  Retention joins each user's first-seen
 date to their distinct active days; both sides are one row per user-day at most, so a
 heavy user costs no more than a light one.
 """
@@ -36,8 +36,11 @@ def _expand_dimensions(rows: DataFrame, dims: list[str]) -> DataFrame:
 
 def feed_overview(feed: DataFrame, first, last, dims: list[str] = FEED_SPLITS) -> DataFrame:
     """Feed DAU, views, likes and CTR per date, overall and per value of each split."""
-    rows = _expand_dimensions(between_dates(feed, first, last), dims)
-    likes, views = count_action(LIKE), count_action(VIEW)
+    user_days = between_dates(feed, first, last).groupBy("date", "user_id", *dims).agg(
+        count_action(VIEW).alias("views"), count_action(LIKE).alias("likes")
+    )
+    rows = _expand_dimensions(user_days, dims)
+    likes, views = F.sum("likes"), F.sum("views")
     return rows.groupBy("date", "dimension", "dimension_value").agg(
         F.count_distinct("user_id").alias("dau"),
         views.alias("views"),
@@ -48,8 +51,9 @@ def feed_overview(feed: DataFrame, first, last, dims: list[str] = FEED_SPLITS) -
 
 def messenger_overview(messages: DataFrame, first, last, dims: list[str] = MESSENGER_SPLITS) -> DataFrame:
     """Senders, messages and messages per sender per date, overall and per split value."""
-    rows = _expand_dimensions(between_dates(messages, first, last), dims)
-    senders, sent = F.count_distinct("user_id"), F.count("receiver_id")
+    user_days = between_dates(messages, first, last).groupBy("date", "user_id", *dims).agg(F.count("receiver_id").alias("sent"))
+    rows = _expand_dimensions(user_days, dims)
+    senders, sent = F.count_distinct("user_id"), F.sum("sent")
     return rows.groupBy("date", "dimension", "dimension_value").agg(
         senders.alias("senders"), sent.alias("messages"), ratio(sent, senders).alias("messages_per_sender")
     )

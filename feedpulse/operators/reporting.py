@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedpulse.functions.metrics import LIKE, VIEW, count_action, pct_change, ratio
@@ -85,18 +85,20 @@ def user_first_seen(feed: DataFrame) -> DataFrame:
     return first.select("user_id", "source", utc_date("first_time").alias("first_date"), "first_time")
 
 
-def cohort_retention(feed: DataFrame, run_date, cohort_offset: int = 7, first_seen: DataFrame | None = None) -> DataFrame:
+def cohort_retention(feed: DataFrame, run_date, cohort_offset: int = 7, first_seen: DataFrame | None = None, since=None) -> DataFrame:
     """Users first seen on R-7 (all-history first-seen), active per later day and source.
 
     First-seen must see the whole log, so no report-window filter is applied to it;
     pass a maintained ``first_seen`` table (see ``plans.first_seen_job``) to avoid
-    rescanning all history.  The activity side reads days before R only.
+    rescanning all history.  The activity side reads days before R only, from ``since``
+    on if that is given (a user may have been active earlier under another source).
     """
     run = as_date(run_date)
     first_seen = first_seen if first_seen is not None else user_first_seen(feed)
     cohort = first_seen.filter(F.col("first_date") == F.lit(run - timedelta(days=cohort_offset)))
+    before = feed.filter(F.col("time") < F.lit(day_start(run)))
     activity = (
-        feed.filter(F.col("time") < F.lit(day_start(run)))
+        (before.filter(F.col("time") >= F.lit(day_start(as_date(since)))) if since else before)
         .select("user_id", utc_date("time").alias("date"))
         .distinct()
     )
@@ -105,7 +107,7 @@ def cohort_retention(feed: DataFrame, run_date, cohort_offset: int = 7, first_se
 
 
 def _headline_by_day(feed: DataFrame, messages: DataFrame, dates) -> DataFrame:
-    """Long table (metric, date, value) of the seven headline metrics on ``dates``.
+    """The seven headline metrics and messages per sender, one row per date with rows.
 
     One pass per log: each is reduced to user-days, the two are full-outer joined on
     (date, user_id), and a single aggregate yields every metric of a day.
@@ -122,7 +124,7 @@ def _headline_by_day(feed: DataFrame, messages: DataFrame, dates) -> DataFrame:
     overlap = F.count_if(F.col("in_feed").isNotNull() & F.col("in_messenger").isNotNull())
     likes = F.sum("likes")
     views = F.sum("views")
-    per_day = joined.groupBy("date").agg(
+    return joined.groupBy("date").agg(
         F.count(F.lit(1)).cast("double").alias("total_dau"),
         F.when(feed_users > 0, feed_users).cast("double").alias("feed_dau"),
         ratio(likes, views).alias("ctr"),
@@ -130,8 +132,8 @@ def _headline_by_day(feed: DataFrame, messages: DataFrame, dates) -> DataFrame:
         F.when(views > 0, views).cast("double").alias("views"),
         F.when(overlap > 0, overlap).cast("double").alias("overlap_dau"),
         F.when(sender_users > 0, F.sum("messages")).cast("double").alias("messages"),
+        F.bround(ratio(F.sum("messages"), sender_users), 2).alias("avg_messages"),
     )
-    return per_day.unpivot("date", HEADLINE_METRICS, "metric", "value")
 
 
 def week_over_week(feed: DataFrame, messages: DataFrame, run_date) -> DataFrame:
@@ -142,7 +144,7 @@ def week_over_week(feed: DataFrame, messages: DataFrame, run_date) -> DataFrame:
     """
     run = as_date(run_date)
     day1, day8 = run - timedelta(days=1), run - timedelta(days=8)
-    long = _headline_by_day(feed, messages, [day8, day1])
+    long = _headline_by_day(feed, messages, [day8, day1]).unpivot("date", HEADLINE_METRICS, "metric", "value")
     values = long.groupBy("metric").agg(
         F.max(F.when(F.col("date") == F.lit(day1), F.col("value"))).alias("value"),
         F.max(F.when(F.col("date") == F.lit(day8), F.col("value"))).alias("week_ago"),
@@ -191,32 +193,37 @@ def report_text(wow: DataFrame, run_date) -> DataFrame:
 
 
 def report_series(feed: DataFrame, messages: DataFrame, run_date, first_seen: DataFrame | None = None) -> DataFrame:
-    """The seven-day series behind the report's chart panels: (panel, series, date, value)."""
+    """The seven-day series behind the report's chart panels: (panel, series, date, value).
+
+    The panels of one value a day share one pass over each log.
+    """
     run = as_date(run_date)
     first = run - timedelta(days=7)
 
-    def panel(df: DataFrame, name: str, series, value: str) -> DataFrame:
-        series_col = series if not isinstance(series, str) else F.lit(series)
+    def panel(df: DataFrame, name: str, series: Column, value: str) -> DataFrame:
         return df.select(
             F.lit(name).alias("panel"),
-            series_col.cast("string").alias("series"),
+            series.cast("string").alias("series"),
             F.col("date"),
             F.col(value).cast("double").alias("value"),
         )
 
-    parts = [
-        panel(total_dau(feed, messages, run, 7), "total_dau", "users", "users"),
-        panel(feed_daily(feed, run, 7), "feed_dau", "dau", "dau"),
-        panel(feed_daily(feed, run, 7), "ctr", "ctr", "ctr"),
-        panel(action_daily(feed, run, 7), "actions", F.col("action"), "events"),
-        panel(
-            cohort_retention(feed, run, first_seen=first_seen).filter(F.col("date") >= F.lit(first)),
-            "retention", F.col("source"), "total_users",
-        ),
-        panel(overlap_dau(feed, messages, run, 7), "overlap_dau", "dau", "dau"),
-        panel(message_daily(messages, run, 7), "avg_messages", "avg_messages", "avg_messages"),
+    # panel: (series, value, the value that a day with a row in this panel has)
+    single = {
+        "total_dau": ("users", "total_dau", "total_dau"),
+        "feed_dau": ("dau", "feed_dau", "feed_dau"),
+        "ctr": ("ctr", "ctr", "feed_dau"),
+        "overlap_dau": ("dau", "overlap_dau", "overlap_dau"),
+        "avg_messages": ("avg_messages", "avg_messages", "messages"),
+    }
+    cells = [
+        F.struct(F.lit(name).alias("panel"), F.lit(series).alias("series"), F.col(value).alias("value"), F.col(has).isNotNull().alias("shown"))
+        for name, (series, value, has) in single.items()
     ]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    daily = _headline_by_day(feed, messages, report_dates(run, 7)).select("date", F.inline(F.array(*cells))).filter("shown")
+    retention = cohort_retention(feed, run, first_seen=first_seen, since=first)
+    return (
+        daily.select("panel", "series", "date", "value")
+        .unionByName(panel(action_daily(feed, run, 7), "actions", F.col("action"), "events"))
+        .unionByName(panel(retention, "retention", F.col("source"), "total_users"))
+    )

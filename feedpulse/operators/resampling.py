@@ -14,7 +14,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedpulse.functions.hashing import poisson_weight, seeded_uniform
+from feedpulse.functions.hashing import digits_to_uniform, poisson_weight, seeded_digits, seeded_uniform, uniform_to_digits
 from feedpulse.functions.metrics import ratio
 from feedpulse.operators.inference import welch_from_moments
 from feedpulse.session import ensure_checkpoint_dir
@@ -80,15 +80,16 @@ def _draw_plan(units: DataFrame, replicates: int, k: int, seed: int, partitions:
     """
     sizes = units.groupBy("exp_group").agg(F.count(F.lit(1)).alias("group_size"))
     margin = k + 4.0 * math.sqrt(k) + 5.0
-    keep = sizes.withColumn("threshold", F.least(F.lit(1.0), F.lit(margin) / F.col("group_size")))
+    keep = sizes.withColumn("threshold", uniform_to_digits(F.lit(margin) / F.col("group_size")))
     with_size = units.join(F.broadcast(keep), "exp_group")
     whole = with_size.filter(F.col("group_size") <= k).drop("group_size", "threshold")
     large = with_size.filter(F.col("group_size") > k)
     replicate_ids = F.explode(F.sequence(F.lit(1), F.lit(replicates))).alias("replicate")
     scored = _spread(large, partitions).select("*", replicate_ids).withColumn(
-        "x", seeded_uniform(seed, F.col("replicate"), F.col("user_id"))
+        "digits", seeded_digits(seed, F.col("replicate"), F.col("user_id"))
     )
-    candidates = scored.filter(F.col("x") < F.col("threshold")).drop("group_size", "threshold")
+    candidates = scored.filter(F.col("digits") < F.col("threshold")).withColumn("x", digits_to_uniform(F.col("digits")))
+    candidates = candidates.drop("group_size", "threshold", "digits")
     return keep, whole, _ranked_sample(candidates, k), large.drop("group_size", "threshold")
 
 
@@ -101,7 +102,8 @@ def _short_draws(keep: DataFrame, complete: DataFrame, replicates: int, k: int)
 
 
 def _redraw(large: DataFrame, short: DataFrame, seed: int, k: int) -> DataFrame:
-    scored = large.join(short, "exp_group").withColumn("x", seeded_uniform(seed, F.col("replicate"), F.col("user_id")))
+    # at most one row per replicate and group
+    scored = large.join(F.broadcast(short), "exp_group").withColumn("x", seeded_uniform(seed, F.col("replicate"), F.col("user_id")))
     return _ranked_sample(scored, k)
 
 

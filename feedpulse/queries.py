@@ -27,7 +27,7 @@ from feedpulse.operators import (
     summary,
 )
 from feedpulse.plans import alert_job, etl_jobs, quality_job, readout_job, report_job
-from feedpulse.session import new_work_dir
+from feedpulse.session import new_work_dir, stored
 from feedpulse.sources.logs import (
     FEED_TABLE,
     MESSAGE_TABLE,
@@ -274,7 +274,7 @@ def mann_whitney_bucket_ctr(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def welch_ttest_linearized(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Welch tests of linearized likes and of CTR for pairs 1-2 and 0-3."""
-    units = _test_units(spark, tables_dir, (0, 1, 2, 3))
+    units = stored(_test_units(spark, tables_dir, (0, 1, 2, 3)), new_work_dir(spark, "units"))
     lin = experiments.linearized_likes(units, PAIRS)
     parts = []
     for control, treatment in PAIRS:

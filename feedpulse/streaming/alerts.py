@@ -1,7 +1,6 @@
 """Streaming anomaly alerts: judge every bucket as it closes, record each alert once.
 
-Both logs are unioned into one stream so a single watermark closes the buckets of
-both.  Each micro-batch's closed buckets are stored (idempotently, by batch id) in a
+Each log has a stream and a watermark of its own.  Each micro-batch's closed buckets are stored (idempotently, by batch id) in a
 long series table; then only the new buckets are judged against the stored history
 with the causal band, which uses past rows only.  Buckets close in time order, so a
 verdict never changes once written, and a replayed batch rewrites exactly its own

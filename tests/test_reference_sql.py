@@ -14,7 +14,7 @@ ODD_TOO = [
     "feed_daily", "total_dau", "week_over_week", "cohort_retention", "report_series", "daily_summary",
     "user_day_activity", "message_user_day_full", "daily_etl", "summary_audit", "summary_dimension_trend",
     "log_quality_report", "welch_ctr_by_os", "mann_whitney_ctr", "retention_matrix", "campaign_analysis",
-    "feed_overview", "anomaly_verdicts", "metric_histogram",
+    "feed_overview", "messenger_overview", "anomaly_verdicts", "metric_histogram",
 ]
 
 

@@ -6,7 +6,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from feedpulse.functions.hashing import poisson_cdf
+from feedpulse.functions.hashing import digits_to_uniform, poisson_cdf, uniform_to_digits
 from feedpulse.operators import resampling
 
 
@@ -99,3 +99,11 @@ def test_short_draws_are_redrawn_exactly(spark, units):
         ids = [x.user_id for x in rows if x.exp_group == g]
         assert got == set(sorted(ids, key=lambda u: (_uniform(11, rep, u), u))[:8])
     assert len(redrawn) == 4
+
+
+def test_digits_compare_like_their_numbers(spark):
+    digits = ["0000000000000", "0000000000001", "7ffffffffffff", "8000000000000", "8000000000001", "fffffffffffff"]
+    limits = [0.0, 2.0**-52, 1.5 * 2.0**-52, 0.5, 1 - 2.0**-52, 1.0, 3.7]
+    rows = spark.createDataFrame([(d, x) for d in digits for x in limits], "digits string, x double")
+    by_text, by_number = F.col("digits") < uniform_to_digits(F.col("x")), digits_to_uniform(F.col("digits")) < F.col("x")
+    assert rows.filter(by_text != by_number).collect() == []
