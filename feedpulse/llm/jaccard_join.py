@@ -85,7 +85,10 @@ def _repeated_shingles(rows: DataFrame, size: int, percent: int) -> np.ndarray:
 
 
 def _prefixes(rows: DataFrame, repeated: np.ndarray, size: int, percent: int) -> DataFrame:
-    """One row per document (id, n, set, proof, grp, sketch), and per group and task its prefix (grp, n, gram, part)."""
+    """One row per document (id, n, set, proof, grp, sketch), and per group and task its prefix (grp, n, gram, part).
+
+    ``part`` is 0 where a shingle's list is whole, and counts from 1 where it is split.
+    """
     names = ["id", "n", "set", "proof", "grp", "gram", "part", *SKETCH]
     bits = 64 * len(SKETCH)
 
@@ -113,7 +116,8 @@ def _prefixes(rows: DataFrame, repeated: np.ndarray, size: int, percent: int) ->
                     seen.add(group)
                     parts = np.where(common[order], counts[np.minimum(at[order], max(0, len(last) - 1))] // np.uint64(PART) + np.uint64(1), 1) if len(last) else np.ones(len(order), np.int64)
                     grams_out.append(prefix)
-                    of.append(np.column_stack([np.full(len(prefix), n), np.full(len(prefix), group), group % parts.astype(np.int64)]))
+                    parts = parts.astype(np.int64)
+                    of.append(np.column_stack([np.full(len(prefix), n), np.full(len(prefix), group), np.where(parts > 1, group % parts + 1, 0)]))
             columns = [*(pa.array(about[:, i]) for i in range(4)), *[pa.nulls(len(about), pa.int64())] * 2]
             yield pa.RecordBatch.from_arrays([batch.column(0), *columns, *(pa.array(sketches[:, i]) for i in range(len(SKETCH)))], names)
             grams, of = np.concatenate(grams_out), np.concatenate(of)
@@ -175,7 +179,7 @@ def similar_documents(docs: DataFrame, id: str = "doc_id", text: str = "text", s
     listed = both.where("gram is not null").select("gram", "part", "grp", "n")
     whole = Window.partitionBy("gram", "part")
     shared = listed.withColumns({"pivot": F.min("grp").over(whole), "other": F.max("grp").over(whole)})
-    # a part of a very long list may hold one group alone, so such lists stay
+    # a part of a split list may hold one group alone while other parts hold more, so split lists stay whole
     shared = stored(shared.where("pivot < other or part > 0").distinct(), folder)
 
     heads = shared.where("grp > pivot").groupBy("grp", "pivot", "n").agg(F.count("*").alias("c"))

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from feedpulse.llm import licenses, token_records
+from feedpulse.llm import jaccard_join, licenses, token_records
 from feedpulse.llm.decontaminate import find_benchmark_passages
 from feedpulse.llm.embedding_dedup import similar_vectors
 from feedpulse.llm.jaccard_join import similar_documents
@@ -76,6 +76,20 @@ def test_similar_documents(docs, empty, texts):
     assert similar_documents(empty).count() == 0
 
 
+def test_similar_documents_with_split_shingle_lists(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "PART", 2)
+    rows = []
+    for first in range(0, 8000, 100):
+        # an eight-word notice, the same with one more word, and texts that repeat its shingles
+        notice = [f"w{first + k}" for k in range(8)]
+        grams = [notice[k : k + 5] for k in range(4)]
+        made = [notice, [*notice, "end"], *grams, *([*g, f"x{first + k}"] for g in grams for k in range(6))]
+        rows += [(first + k, " ".join(words)) for k, words in enumerate(made)]
+    made = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    found = {r.doc_id: r.component_id for r in similar_documents(made).collect()}
+    assert [found[first + 1] for first in range(0, 8000, 100)] == list(range(0, 8000, 100))
+
+
 def test_repeated_strings(docs, empty, texts):
     data = [(t or "").encode() for t in texts]
     seen = Counter(d[i : i + 200] for d in data for i in range(len(d) - 199))
