@@ -7,8 +7,8 @@ enters the search once.
 
 Candidates are found in two steps. First every group is compared only with one pivot per
 shingle, which joins most of a large family of near copies at a cost proportional to its
-size. Then all remaining candidates between different components are compared, so no link
-that matters to a component is lost.
+size. Then all remaining candidates between different components are compared, within groups
+too, so no link that matters to a component is lost.
 """
 
 from __future__ import annotations
@@ -190,21 +190,25 @@ def similar_documents(docs: DataFrame, id: str = "doc_id", text: str = "text", s
 
     for last in (False, True):
         found = connected_components(links)
-        members = sets.join(found, "node", "left").select("grp", "node", F.coalesce("component", "node").alias("component"), *(SKETCH if last else []))
-        entries = shared.select("gram", "grp", "n").distinct().join(members, "grp")
+        members = sets.join(found, "node", "left").select("grp", "n", "node", F.coalesce("component", "node").alias("component"), *(SKETCH if last else []))
+        entries = shared.select("gram", "grp").distinct().join(members, "grp")
         mixed = entries.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
         open_ = entries.join(mixed, "gram")
         if last:
-            left, right = open_.alias("l"), open_.alias("r")
             most = F.floor((F.col("l.n") + F.col("r.n")) * (100 - percent) / (100 + percent))
             apart = sum((F.bit_count(F.col(f"l.{s}").bitwiseXOR(F.col(f"r.{s}"))) for s in SKETCH), F.lit(0))
-            matches = (F.col("l.gram") == F.col("r.gram")) & (F.col("l.component") > F.col("r.component"))
-            pairs = left.join(right, matches & similar_sizes(F.col("l.n"), F.col("r.n"), percent) & (apart <= most))
+            near = (F.col("l.component") > F.col("r.component")) & similar_sizes(F.col("l.n"), F.col("r.n"), percent) & (apart <= most)
+            pairs = open_.alias("l").join(open_.alias("r"), (F.col("l.gram") == F.col("r.gram")) & (F.col("l.grp") != F.col("r.grp")) & near)
             pairs = pairs.groupBy(F.col("l.node").alias("a"), F.col("r.node").alias("b"), F.col("l.n").alias("n"), F.col("r.n").alias("m")).agg(F.count("*").alias("c"))
             least, sizes = F.least("n", "m"), F.col("n") + F.col("m")
             prefix = F.least(least, F.floor(least * (100 - percent + LONGER) / 100) + 1)
             # shingles before the end of the shorter prefix that only one side has differ for certain
-            pairs = pairs.where(prefix - F.col("c") <= F.floor(sizes * (100 - percent) / (100 + percent)))
+            pairs = pairs.where(prefix - F.col("c") <= F.floor(sizes * (100 - percent) / (100 + percent))).select("a", "b")
+            # members of one group share their whole prefix, which may stand in no other group's list
+            parted = members.groupBy("grp").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+            peers = members.join(parted, "grp")
+            inside = peers.alias("l").join(peers.alias("r"), (F.col("l.grp") == F.col("r.grp")) & near)
+            pairs = pairs.union(inside.select(F.col("l.node").alias("a"), F.col("r.node").alias("b")))
         else:
             # compare what a component's members are still apart from with the smallest component's first node
             pairs = open_.where("component > low").groupBy(F.col("node").alias("a"), F.col("low").alias("b"), "n").agg(F.count("*").alias("c")).where("c * 10 >= n")

@@ -90,6 +90,16 @@ def test_similar_documents_with_split_shingle_lists(spark, monkeypatch):
     assert [found[first + 1] for first in range(0, 8000, 100)] == list(range(0, 8000, 100))
 
 
+def test_similar_documents_within_a_group(spark):
+    # per text: one copy with another first word, the text, one copy with another last word; each kind read by its own task
+    firsts = range(0, 4000, 100)
+    words = {first: [f"w{first + k}" for k in range(15)] for first in firsts}
+    kinds = [lambda w: ["new", *w[1:]], lambda w: w, lambda w: [*w[:-1], "new"]]
+    parts = [spark.createDataFrame([(first + k, " ".join(kind(words[first]))) for first in firsts], "doc_id long, text string").coalesce(1) for k, kind in enumerate(kinds)]
+    found = similar_documents(parts[0].union(parts[1]).union(parts[2])).collect()
+    assert {r.doc_id: r.component_id for r in found} == {first + k: first for first in firsts for k in range(3)}
+
+
 def test_repeated_strings(docs, empty, texts):
     data = [(t or "").encode() for t in texts]
     seen = Counter(d[i : i + 200] for d in data for i in range(len(d) - 199))
