@@ -24,8 +24,12 @@ MORE_PHRASES = {
     "creative commons attribution": "cc-by",
 }
 TAG = "spdx license identifier"
-TAG_LINE = re.compile(r"spdx-license-identifier[ \t]*:[ \t]*([^\r\n]*)", re.I)
+TAG_START = re.compile(r"spdx-license-identifier[ \t]*:", re.I)
+#: The same words as in the plain line that is searched for phrases.
+WORD = re.compile("[0-9A-Za-z\x80-\U0010ffff]+")
 TOKEN = re.compile(r"[()]|[^\s()]+")
+#: The next token of the same line; the end of a comment or sentence is not part of it.
+NEXT_TOKEN = re.compile(r"[^\S\r\n]*([()]|(?:(?!\*/|-->|\*\)|#}|[.,;:]+(?!\S))[^\s()])+)")
 #: Labels that let derived works be closed; an exception ("with") opens the others to linking.
 PERMISSIVE = {"mit", "apache", "bsd", "isc", "zlib", "unlicense", "cc0", "cc-by"}
 BINDS = {"or": 1, "and": 2, "with": 3}
@@ -87,6 +91,20 @@ def evaluate(expression: str) -> tuple[set[str], bool] | None:
     return values[0]
 
 
+def leading_expression(text: str, start: int = 0) -> str:
+    """The longest well-formed licence expression at ``start``; other text may follow it on the line."""
+    at, end, depth, operand_next = start, start, 0, True
+    while token := NEXT_TOKEN.match(text, at):
+        word, at = token[1].lower(), token.end()
+        if operand_next != (word == "(" or word not in BINDS and word != ")") or word == ")" and not depth:
+            break
+        depth += (word == "(") - (word == ")")
+        operand_next = word == "(" or word in BINDS
+        if not operand_next and not depth:
+            end = at
+    return text[start:end]
+
+
 def _automaton() -> ahocorasick.Automaton:
     found = ahocorasick.Automaton()
     for phrase in [*BASE_PHRASES, *MORE_PHRASES, TAG]:
@@ -99,22 +117,22 @@ def scan(text: str | None, phrases: ahocorasick.Automaton) -> tuple[int, list[in
     """(words, starts of base phrases, their labels, all labels, permissive, score) of one text."""
     words = (text or "").encode().translate(PLAIN_TABLE).split()
     line = b" ".join([b"", *words, b""]).decode("latin-1")
-    starts, base, labels, doubt, free = [], set(), set(), 1.0, None
+    starts, tags, base, labels, doubt, free = [], [], set(), set(), 1.0, None
     for end, phrase in phrases.iter(line):
         if phrase == TAG:
+            tags.append(line.count(" ", 0, end - len(phrase) - 1))
             continue
         if phrase in BASE_PHRASES:
             starts.append(line.count(" ", 0, end - len(phrase) - 1))
             base.add(BASE_PHRASES[phrase])
         labels.add(BASE_PHRASES.get(phrase) or MORE_PHRASES[phrase])
         doubt *= 1 - PHRASE_WEIGHT
-    if f" {TAG} " in line:
-        for expression in TAG_LINE.findall(text or ""):
-            # a tag often stands in a comment: what closes the comment is not part of it
-            if value := evaluate(re.sub(r"[ \t]*(\*/|-->|\*\)|#}).*$", "", expression)):
-                labels |= value[0]
-                free = value[1] if free is None else free and value[1]
-                doubt *= 1 - TAG_WEIGHT
+    places = [word.start() for word in WORD.finditer(text)] if tags else []
+    for tag in tags:
+        if (start := TAG_START.match(text, places[tag])) and (value := evaluate(leading_expression(text, start.end()))):
+            labels |= value[0]
+            free = value[1] if free is None else free and value[1]
+            doubt *= 1 - TAG_WEIGHT
     return len(words), sorted(starts), sorted(base), sorted(labels), free, 1 - doubt
 
 
@@ -122,7 +140,7 @@ def scan_licenses(docs: DataFrame, id: str = "doc_id", text: str = "text") -> Da
     """Per document row: licence labels with the places of the base notice phrases.
 
     An Aho-Corasick automaton over the text's plain words finds notice phrases and
-    identifier tags; the expression behind a tag is parsed and evaluated. ``permissive``
+    identifier tags; the longest expression behind a tag is parsed and evaluated. ``permissive``
     is null without a readable tag. Null and empty texts have no words and no labels.
     """
     kind = docs.schema[id].dataType.simpleString()

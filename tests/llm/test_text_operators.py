@@ -176,6 +176,15 @@ def test_license_scan():
     assert licenses.evaluate("MIT AND") is None and licenses.evaluate("(MIT") is None and licenses.evaluate("") is None
 
 
+def test_license_tags_before_other_text():
+    phrases = licenses._automaton()
+    # made-up notices whose line breaks were lost
+    text = "é // SPDX-License-Identifier: MIT Copyright 2020 (c) A. SPDX-License-Identifier: (ISC OR GPL-2.0-only) AND Zlib. All rights"
+    assert licenses.scan(text, phrases)[3:5] == (["gpl", "isc", "mit", "zlib"], True)
+    assert licenses.scan("SPDX-License-Identifier: GPL-3.0-only*/ int x;\nand MIT", phrases)[3:5] == (["gpl"], False)
+    assert licenses.scan("SPDX-License-Identifier:\nMIT", phrases)[3:5] == ([], None)
+
+
 def test_token_counts_and_records(spark, docs, empty, texts):
     folder = os.environ["TOKENIZER_DIR"]
     encode = lambda name, t: Tokenizer.from_file(f"{folder}/{name}").encode(t or "", add_special_tokens=False).ids
