@@ -1,6 +1,6 @@
 """Link near-duplicate embeddings by tiled comparison in principal-component order.
 
-Vectors are turned into the principal axes of the whole table. Two unit vectors of a high
+Vectors are turned into the principal axes of all vectors of their length. Two unit vectors of a high
 cosine are close on every axis, so on the first axis only neighbouring ranges can hold
 partners. Ranges are split into tiles of bounded size and each pair of tiles is one small
 task. There, products of the leading dimensions are summed first; the rest of a product is
@@ -25,20 +25,34 @@ TILE, ROWS, STEP = 4000, 500, 16
 SLACK = 1e-9
 
 
-def principal_axes(vectors: DataFrame, dims: int) -> np.ndarray:
-    """Columns are the principal axes of the unit vectors, strongest first."""
+def by_length(vectors: list[bytes]) -> Iterator[tuple[int, np.ndarray]]:
+    """(dimensions, rows) for each length among the vectors."""
+    dims = np.array([len(v) // 8 for v in vectors], np.int64)
+    for n in np.unique(dims):
+        yield int(n), np.flatnonzero(dims == n)
+
+
+def principal_axes(vectors: DataFrame) -> dict[int, np.ndarray]:
+    """Per number of dimensions, columns that are the principal axes of the unit vectors, strongest first."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((dims, dims))
+        totals: dict[int, np.ndarray] = {}
         for batch in batches:
-            x = unit(batch.column(0).to_pylist())
-            total += x.T @ x
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(dims * dims)), pa.array(total.ravel())], ["at", "value"])
-
-    sums = vectors.select("vector").mapInArrow(run, "at bigint, value double").groupBy("at").agg(F.sum("value").alias("value")).toArrow()
-    matrix = np.zeros(dims * dims)
-    matrix[sums["at"].to_numpy()] = sums["value"].to_numpy()
-    return np.linalg.eigh(matrix.reshape(dims, dims))[1][:, ::-1].copy()
+            held = batch.column(0).to_pylist()
+            for n, at in by_length(held):
+                x = unit([held[i] for i in at])
+                totals[n] = totals.get(n, 0) + x.T @ x
+        for n, total in totals.items():
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(n * n, n)), pa.array(np.arange(n * n)), pa.array(total.ravel())], ["dims", "at", "value"])
+
+    sums = vectors.select("vector").mapInArrow(run, "dims bigint, at bigint, value double").groupBy("dims", "at").agg(F.sum("value").alias("value")).toArrow()
+    dims, places, values = (sums[c].to_numpy() for c in ("dims", "at", "value"))
+    axes = {}
+    for n in np.unique(dims).tolist():
+        matrix = np.zeros(n * n)
+        matrix[places[dims == n]] = values[dims == n]
+        axes[n] = np.linalg.eigh(matrix.reshape(n, n))[1][:, ::-1].copy()
+    return axes
 
 
 def unit(vectors: list[bytes]) -> np.ndarray:
@@ -89,10 +103,9 @@ def _links(ids: np.ndarray, x: np.ndarray, first: np.ndarray, copies: np.ndarray
 def similar_vectors(vectors: DataFrame, threshold: float = 0.98, id: str = "vec_id", vector: str = "embedding", label: str = "label") -> DataFrame:
     """One row per vector: n_links, component_id and kept (it names its component).
 
-    Vectors link when their labels are equal and their cosine, in double precision, is at
-    least ``threshold``. Null labels, and vectors that are null, zero, of another length
-    than most or hold null or non-finite components, link with nothing. Equal vectors are
-    compared once. ``component_id`` is the smallest id reachable by links.
+    Vectors link when their labels and lengths are equal and their cosine, in double
+    precision, is at least ``threshold``. Null labels, and vectors that are null, zero or
+    hold null or non-finite components, link with nothing. Equal vectors are compared once. ``component_id`` is the smallest id reachable by links.
     """
     spark = vectors.sparkSession
     folder = new_work_dir(spark, "embedding-dedup")
@@ -107,18 +120,19 @@ def similar_vectors(vectors: DataFrame, threshold: float = 0.98, id: str = "vec_
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(packed, pa.binary())], ["id", "label", "vector"])
 
     rows = vectors.select(F.col(id).cast("bigint").alias("id"), F.col(label).cast("string").alias("label"), F.col(vector).cast("array<double>").alias("vector"))
-    rows = stored(rows.mapInArrow(read, "id bigint, label string, vector binary"), folder)
+    rows = rows.mapInArrow(read, "id bigint, label string, vector binary")
+    # only vectors of one length can be compared, so the length is part of the label
+    rows = stored(rows.withColumn("label", F.concat(F.length("vector").cast("string"), F.lit(" "), "label")), folder)
     usable = rows.where("id is not null and label is not null and vector is not null")
     classes = stored(usable.groupBy("label", "vector").agg(F.min("id").alias("node"), F.count("*").alias("copies")), folder)
-    sizes = classes.groupBy(F.length("vector").alias("bytes")).count().orderBy(F.desc("count"), "bytes").limit(1).collect()
-    dims = sizes[0]["bytes"] // 8 if sizes else 1
-    classes = classes.where(F.length("vector") == 8 * dims)
-    axes = principal_axes(classes, dims)
+    axes = principal_axes(classes)
     width = float(np.sqrt(2 - 2 * threshold)) + SLACK
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lead = unit(batch.column(1).to_pylist()) @ axes[:, 0] if batch.num_rows else np.zeros(0)
+            held, lead = batch.column(1).to_pylist(), np.zeros(batch.num_rows)
+            for n, at in by_length(held):
+                lead[at] = unit([held[i] for i in at]) @ axes[n][:, 0]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.floor(lead / width).astype(np.int64))], ["label", "vector", "node", "copies", "range"])
 
     ranged = stored(classes.select("label", "vector", "node", "copies").mapInArrow(place, "label string, vector binary, node bigint, copies bigint, range bigint"), folder)
@@ -146,7 +160,8 @@ def similar_vectors(vectors: DataFrame, threshold: float = 0.98, id: str = "vec_
 
     def compare(table: pa.Table) -> pa.Table:
         ids, copies = (table[c].to_numpy() for c in ("node", "copies"))
-        links, edges = _links(ids, unit(table["vector"].to_pylist()), table["first"].to_numpy(), copies, axes, threshold)
+        x = unit(table["vector"].to_pylist())
+        links, edges = _links(ids, x, table["first"].to_numpy(), copies, axes[x.shape[1]], threshold)
         met, none = links > 0, np.zeros(len(edges), np.int64)
         return pa.table({"a": np.append(ids[met], edges[:, 0]), "b": np.append(ids[met], edges[:, 1]), "links": np.append(links[met], none)})
 

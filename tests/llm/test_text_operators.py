@@ -236,6 +236,15 @@ def test_similar_vectors(spark):
     assert similar_vectors(vectors.limit(0)).count() == 0
 
 
+def test_similar_vectors_of_several_lengths(spark):
+    rng = np.random.default_rng(3)
+    long, short = rng.normal(size=(2, 20)), rng.normal(size=(2, 5))
+    rows = [(i, long[i % 2].tolist(), 0) for i in range(10)] + [(i, (short[i % 2] * i).tolist(), 0) for i in range(10, 16)]
+    vectors = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>, label int")
+    got = {r.vec_id: (r.n_links, r.component_id) for r in similar_vectors(vectors).collect()}
+    assert got == {i: (4, i % 2) if i < 10 else (2, 10 + i % 2) for i in range(16)}
+
+
 def test_toxicity_on_held_out_rows(spark, empty):
     # made-up texts: harmless words, and an invented insult in a third of them
     rng = np.random.default_rng(4)
