@@ -5,13 +5,18 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedpulse.llm.text import PLAIN_TABLE
+from feedpulse.session import new_work_dir
 
 #: Benchmark text that one search pass holds in memory; larger benchmarks take several passes.
 PASS_BYTES = 8 << 20
+#: Documents that a task holds while it takes them through several passes.
+HELD_BYTES = 64 << 20
 
 
 def plain_words(text: str | None) -> list[bytes]:
@@ -70,12 +75,31 @@ def merged(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
-def _passes(benchmark: DataFrame, item: str, text: str) -> Iterator[list[tuple[str | None, str | None]]]:
+def _write_passes(benchmark: DataFrame, item: str, text: str, path: str) -> int:
+    """Write the benchmark to ``path`` in numbered passes of about ``PASS_BYTES`` and return their number."""
+    items = benchmark.select(F.col(item).cast("string").alias("item"), F.col(text).alias("text"))
+    passes = (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PASS_BYTES + 1
+    numbered = items.distinct().withColumn("pass", F.pmod(F.xxhash64("text", "item"), F.lit(passes)))
+    numbered.repartition("pass").write.partitionBy("pass").parquet(path)
+    return passes
+
+
+def _read_pass(path: str, number: int) -> Iterator[tuple[str | None, str | None]]:
+    store, folder = fs.FileSystem.from_uri(path)
+    for found in store.get_file_info(fs.FileSelector(f"{folder}/pass={number}", allow_not_found=True)):
+        if found.path.endswith(".parquet"):
+            with store.open_input_file(found.path) as file:
+                table = pq.ParquetFile(file).read()
+            yield from zip(table["item"].to_pylist(), table["text"].to_pylist(), strict=True)
+
+
+def _held(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[list[pa.RecordBatch]]:
+    """Batches in lists that end when they exceed ``limit`` bytes."""
     held, size = [], 0
-    for row in benchmark.select(F.col(item).cast("string"), text).toLocalIterator():
-        held.append(tuple(row))
-        size += len(row[1] or "")
-        if size >= PASS_BYTES:
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if size > limit:
             yield held
             held, size = [], 0
     if held:
@@ -90,39 +114,37 @@ def find_benchmark_passages(
     A window is ``window`` consecutive words of an item, or the whole item if it has fewer.
     Null or empty texts have no words and no hits; benchmark rows without an id still mark
     words but are not listed in ``items``. Repeated document rows each give a row. The
-    benchmark is searched in passes of at most ``PASS_BYTES`` of its text, so its size is
-    not limited by memory.
+    benchmark is written in passes of about ``PASS_BYTES`` of its text to the shared folder
+    and each task reads one at a time, so its size is not limited by memory.
     """
     kind = docs.schema[id].dataType.simpleString()
     shape = f"id {kind}, text string, n_words bigint, spans array<struct<start:bigint,end:bigint>>, items array<string>"
     spans_type = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-    found = docs.select(
-        F.col(id).alias("id"),
-        F.col(text).alias("text"),
-        F.lit(0).cast("bigint").alias("n_words"),
-        F.array().cast("array<struct<start:bigint,end:bigint>>").alias("spans"),
-        F.array().cast("array<string>").alias("items"),
-    )
-
-    def one_pass(items: list) -> DataFrame:
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            search = WindowSearch(items, window)
-            for batch in batches:
-                counts, spans, names = [], batch.column(3).to_pylist(), batch.column(4).to_pylist()
-                for i, value in enumerate(batch.column(1)):
-                    words = plain_words(value.as_py())
-                    counts.append(len(words))
-                    if hits := list(search.hits(words)):
-                        before = [(s["start"], s["end"]) for s in spans[i]]
-                        spans[i] = [{"start": a, "end": b} for a, b in merged([*before, *((a, b) for a, b, _ in hits)])]
-                        names[i] = sorted(set(names[i]).union(*(h[2] for h in hits)))
+    path = new_work_dir(docs.sparkSession, "benchmark-passes")
+    passes = _write_passes(benchmark, item, text, path)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        search, loaded = None, None
+        for held in _held(batches, HELD_BYTES if passes > 1 else 0):
+            counts = [[0] * batch.num_rows for batch in held]
+            spans, names = ([[[] for _ in range(batch.num_rows)] for batch in held] for _ in range(2))
+            for number in range(passes):
+                if loaded != number:
+                    search = None  # free the last pass first
+                    search, loaded = WindowSearch(_read_pass(path, number), window), number
+                for b, batch in enumerate(held):
+                    for i, value in enumerate(batch.column(1)):
+                        words = plain_words(value.as_py())
+                        counts[b][i] = len(words)
+                        if hits := list(search.hits(words)):
+                            spans[b][i] = merged([*spans[b][i], *((start, end) for start, end, _ in hits)])
+                            names[b][i] = sorted(set(names[b][i]).union(*(h[2] for h in hits)))
+            for b, batch in enumerate(held):
+                places = [[{"start": start, "end": end} for start, end in row] for row in spans[b]]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), batch.column(1), pa.array(counts, pa.int64()), pa.array(spans, spans_type), pa.array(names, pa.list_(pa.string()))],
+                    [batch.column(0), batch.column(1), pa.array(counts[b], pa.int64()), pa.array(places, spans_type), pa.array(names[b], pa.list_(pa.string()))],
                     ["id", "text", "n_words", "spans", "items"],
                 )
 
-        return found.mapInArrow(run, shape)
-
-    for items in _passes(benchmark, item, text) if benchmark.take(1) else [[]]:
-        found = one_pass(items)
+    found = docs.select(F.col(id).alias("id"), F.col(text).alias("text")).mapInArrow(run, shape)
     return found.select(F.col("id").alias(id), F.col("text").alias(text), "n_words", "spans", "items")

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from feedpulse.llm import jaccard_join, licenses, token_records
+from feedpulse.llm import decontaminate, jaccard_join, licenses, token_records
 from feedpulse.llm.decontaminate import find_benchmark_passages
 from feedpulse.llm.embedding_dedup import similar_vectors
 from feedpulse.llm.jaccard_join import similar_documents
@@ -163,6 +163,19 @@ def test_benchmark_passages(spark, docs, empty, texts):
     assert find_benchmark_passages(docs, benchmark.limit(0)).where("size(spans) > 0").count() == 0
 
 
+def test_benchmark_passes_stay_off_the_driver(spark, docs, texts, monkeypatch):
+    benchmark = spark.createDataFrame([(f"i{i}", t) for i, t in enumerate(texts[:12])], "item_id string, text string")
+    whole = {r.doc_id: (r.spans, r["items"]) for r in find_benchmark_passages(docs, benchmark).collect()}
+    monkeypatch.setattr(decontaminate, "PASS_BYTES", 1000)
+    monkeypatch.setattr(decontaminate, "HELD_BYTES", 2000)
+    for gather in ("toLocalIterator", "toArrow", "toPandas"):
+        monkeypatch.delattr(type(benchmark), gather)
+    found = find_benchmark_passages(docs, benchmark)
+    monkeypatch.undo()
+    assert {r.doc_id: (r.spans, r["items"]) for r in found.collect()} == whole
+    assert all(f"i{i}" in whole[i][1] for i in range(12))
+
+
 def test_license_scan():
     phrases = licenses._automaton()
     # made-up notices
