@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedpulse.llm.decontaminate import find_benchmark_passages
+from feedpulse.llm.divergence import source_divergence
 from feedpulse.llm.embedding_dedup import similar_vectors
 from feedpulse.llm.jaccard_join import similar_documents
 from feedpulse.llm.licenses import scan_licenses
 from feedpulse.llm.line_dedup import LineStore
 from feedpulse.llm.mixture import Mixing, mix_sources
+from feedpulse.llm.nearest import nearest_vectors
 from feedpulse.llm.suffix_dedup import remove_repeated_strings
 from feedpulse.llm.text import use_text_batches
 from feedpulse.llm.token_counts import count_document_tokens
@@ -114,3 +116,14 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     scored = score_toxicity(docs, fit_toxicity(docs, labels.where(~held_out)))
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def best_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five best-scoring other embeddings of every fiftieth one."""
+    vectors = read_table(spark, tables_dir, "embeddings")
+    return nearest_vectors(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def source_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language are apart, and the terms that mark each source."""
+    return source_divergence(read_table(spark, tables_dir, "documents"))
