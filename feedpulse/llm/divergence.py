@@ -136,7 +136,8 @@ def source_divergence(
     """
     folder = new_work_dir(docs.sparkSession, "divergence")
     rows = docs.select(*(F.coalesce(F.col(c), F.lit("")) for c in (lang, source, text)))
-    counted = _count_terms(rows).groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+    # tasks have counted already, so their parts go to one place without another partial count
+    counted = _count_terms(rows).repartition("lang", "source", "term").groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
     everywhere = counted.withColumn("docs", F.sum("docs").over(Window.partitionBy("lang", "term")))
     kept = stored(everywhere.where(F.col("term").isNull() | (F.col("docs") >= min_docs)), folder)
 
