@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedpulse.llm.components import connected_components
-from feedpulse.llm.text import SPACED_WORD, mix, text_slices, word_hashes
+from feedpulse.llm.text import SPACED_WORD, free_worker, mix, text_slices, word_hashes
 from feedpulse.session import new_work_dir, stored
 
 #: Repeated shingles known to every task (8 MB). They only order the search: with a shorter
@@ -68,6 +68,7 @@ def _repeated_shingles(rows: DataFrame, size: int, percent: int) -> np.ndarray:
     """The shingles that most documents share, as sorted hashes."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_worker()
         seen, held = set(), []
         for batch in batches:
             for _, grams in shingle_sets(batch, size):
@@ -93,6 +94,7 @@ def _prefixes(rows: DataFrame, repeated: np.ndarray, size: int, percent: int) ->
     bits = 64 * len(SKETCH)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_worker()
         last, counts = repeated
         seen: set[int] = set()
         for batch in batches:

@@ -9,6 +9,8 @@ from unicodedata import is_normalized
 import numpy as np
 from tokenizers import Tokenizer, pre_tokenizers
 
+from feedpulse.llm.text import KEPT
+
 #: Pieces that one Python worker remembers (about 200 MB); its memory is emptied when full.
 REMEMBERED = 1_000_000
 
@@ -18,6 +20,9 @@ def load_tokenizer(content: str) -> Tokenizer:
     return Tokenizer.from_str(content)
 
 
+KEPT.append(load_tokenizer.cache_clear)
+
+
 def read_tokenizer(path: str) -> str:
     with open(path, encoding="utf-8") as file:
         return file.read()

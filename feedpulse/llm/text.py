@@ -7,7 +7,9 @@ finished with a bit mixer.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+import sys
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -43,6 +45,21 @@ def use_text_batches(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
 
 
+#: Frees what a Python worker keeps between tasks of one operator, such as tokenized pieces.
+KEPT: list[Callable[[], None]] = []
+
+
+def free_worker() -> None:
+    """Give back what earlier operators keep in this Python worker, which Spark uses again.
+
+    Tasks that need much memory call this first.
+    """
+    for clear in KEPT:
+        clear()
+    if sys.platform == "linux":
+        getattr(ctypes.CDLL(None), "malloc_trim", lambda _: None)(0)
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread 64-bit values evenly (the splitmix64 finaliser)."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -60,6 +77,9 @@ def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
     return out[0], out[1]
 
 
+KEPT.append(_powers.cache_clear)
+
+
 class Fingerprints:
     """Fingerprints of any byte range of ``data`` in constant time each."""
 

@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from feedpulse.llm.pieces import REMEMBERED, encode_pieces, load_tokenizer, read_tokenizer, special_strings
+from feedpulse.llm.text import KEPT
 
 #: Stands for "encode the whole text"; larger than any count.
 WHOLE_TEXT = 1 << 50
@@ -62,6 +63,9 @@ def _counter(content: str) -> TokenCounter:
     return TokenCounter(content)
 
 
+KEPT.append(_counter.cache_clear)
+
+
 def count_document_tokens(docs: DataFrame, tokenizer_file: str, id: str = "doc_id", text: str = "text") -> DataFrame:
     """Per document row: UTF-8 bytes and tokens of the whole text (null: empty, no tokens).
 

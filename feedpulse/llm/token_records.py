@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedpulse.llm.pieces import REMEMBERED, encode_pieces, load_tokenizer, read_tokenizer
+from feedpulse.llm.text import KEPT
 
 INDEX = np.dtype([("id", "<i8"), ("offset", "<i8"), ("n_tokens", "<i8")])
 SHARDS = "name string, id_bytes int, first_id bigint, last_id bigint, n_records bigint, n_tokens bigint"
@@ -78,6 +79,9 @@ def _encoder(content: str) -> TextEncoder:
     return TextEncoder(content)
 
 
+KEPT.append(_encoder.cache_clear)
+
+
 def write_token_records(
     docs: DataFrame, path: str, tokenizer_file: str, end_id: int, id: str = "doc_id", text: str = "text", shards: int | None = None
 ) -> DataFrame:
