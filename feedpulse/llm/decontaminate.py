@@ -10,7 +10,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedpulse.llm.text import PLAIN_TABLE
+from feedpulse.llm.text import PLAIN_TABLE, in_clean_worker
 from feedpulse.session import new_work_dir
 
 #: Benchmark text that one search pass holds in memory; larger benchmarks take several passes.
@@ -146,5 +146,5 @@ def find_benchmark_passages(
                     ["id", "text", "n_words", "spans", "items"],
                 )
 
-    found = docs.select(F.col(id).alias("id"), F.col(text).alias("text")).mapInArrow(run, shape)
+    found = docs.select(F.col(id).alias("id"), F.col(text).alias("text")).mapInArrow(in_clean_worker(run), shape)
     return found.select(F.col("id").alias(id), F.col("text").alias(text), "n_words", "spans", "items")

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedpulse.llm.components import connected_components
-from feedpulse.llm.text import SPACED_WORD, free_worker, mix, text_slices, word_hashes
+from feedpulse.llm.text import SPACED_WORD, in_clean_worker, mix, text_slices, word_hashes
 from feedpulse.session import new_work_dir, stored
 
 #: Repeated shingles known to every task (8 MB). They only order the search: with a shorter
@@ -68,7 +68,6 @@ def _repeated_shingles(rows: DataFrame, size: int, percent: int) -> np.ndarray:
     """The shingles that most documents share, as sorted hashes."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        free_worker()
         seen, held = set(), []
         for batch in batches:
             for _, grams in shingle_sets(batch, size):
@@ -79,7 +78,7 @@ def _repeated_shingles(rows: DataFrame, size: int, percent: int) -> np.ndarray:
         some = counts > 1
         yield pa.RecordBatch.from_arrays([pa.array(found[some].view(np.int64)), pa.array(counts[some])], ["gram", "n"])
 
-    counted = rows.mapInArrow(run, "gram bigint, n bigint").groupBy("gram").agg(F.sum("n").alias("n"))
+    counted = rows.mapInArrow(in_clean_worker(run), "gram bigint, n bigint").groupBy("gram").agg(F.sum("n").alias("n"))
     top = counted.orderBy(F.desc("n"), "gram").limit(ORDERED_LAST).toArrow()
     grams, order = top["gram"].to_numpy().view(np.uint64), np.argsort(top["gram"].to_numpy().view(np.uint64))
     return np.stack([grams[order], top["n"].to_numpy()[order].astype(np.uint64)])
@@ -94,7 +93,6 @@ def _prefixes(rows: DataFrame, repeated: np.ndarray, size: int, percent: int) ->
     bits = 64 * len(SKETCH)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        free_worker()
         last, counts = repeated
         seen: set[int] = set()
         for batch in batches:
@@ -131,7 +129,7 @@ def _prefixes(rows: DataFrame, repeated: np.ndarray, size: int, percent: int) ->
                     names,
                 )
 
-    return rows.mapInArrow(run, ", ".join(f"{n} bigint" for n in names))
+    return rows.mapInArrow(in_clean_worker(run), ", ".join(f"{n} bigint" for n in names))
 
 
 def verified(pairs: DataFrame, rows: DataFrame, size: int, percent: int, folder: str) -> DataFrame:
@@ -154,7 +152,7 @@ def verified(pairs: DataFrame, rows: DataFrame, size: int, percent: int, folder:
 
     first = pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
     both = first.join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
-    return stored(both.select("a", "b", "text_a", "text_b").mapInArrow(run, "a bigint, b bigint"), folder)
+    return stored(both.select("a", "b", "text_a", "text_b").mapInArrow(in_clean_worker(run), "a bigint, b bigint"), folder)
 
 
 def similar_sizes(n: Column, m: Column, percent: int) -> Column:

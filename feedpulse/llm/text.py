@@ -50,16 +50,24 @@ KEPT: list[Callable[[], None]] = []
 
 
 def free_worker() -> None:
-    """Give back what earlier operators keep in this Python worker, which Spark uses again.
-
-    Tasks that need much memory call this first.
-    """
+    """Give back the memory that earlier tasks left to this Python worker, which Spark uses again."""
     for clear in KEPT:
         clear()
     if sys.platform == "linux":
         getattr(ctypes.CDLL(None), "malloc_trim", lambda _: None)(0)
 
 
+def in_clean_worker(run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]):
+    """``run``, for tasks that need much memory: it starts in a clean worker and leaves one."""
+
+    def cleaned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_worker()
+        yield from run(batches)
+        free_worker()
+
+    return cleaned
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread 64-bit values evenly (the splitmix64 finaliser)."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

@@ -24,9 +24,11 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedpulse.llm.pieces import REMEMBERED, encode_pieces, load_tokenizer, read_tokenizer
+from feedpulse.llm.pieces import encode_pieces, load_tokenizer, read_tokenizer
 from feedpulse.llm.text import KEPT
 
+#: Words that a worker remembers before it sorts out those not met again (about 70 MB).
+REMEMBERED = 300_000
 INDEX = np.dtype([("id", "<i8"), ("offset", "<i8"), ("n_tokens", "<i8")])
 SHARDS = "name string, id_bytes int, first_id bigint, last_id bigint, n_records bigint, n_tokens bigint"
 
@@ -62,14 +64,18 @@ class TextEncoder:
         self._tokenizer = load_tokenizer(content)
         self.id_type = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self._ids: dict[str, bytes] = {}
+        self._before: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian ids of each text in ``id_type``, equal to encoding it whole."""
         cut = [text.replace("\n", " ").split(" ") for text in texts]
         if len(self._ids) > REMEMBERED:
-            self._ids = {}
-        known = self._ids
-        new = list(set().union(*cut).difference(known))
+            # words that recur come back from here; the others go with the next change
+            self._before, self._ids = self._ids, {}
+        known, before = self._ids, self._before
+        new = set().union(*cut).difference(known)
+        known.update((word, before[word]) for word in new.intersection(before))
+        new = list(new.difference(known))
         known.update(zip(new, (array(self.id_type.char, ids).tobytes() for ids in encode_pieces(self._tokenizer, new, lower=True)), strict=True))
         return [b"".join(map(known.__getitem__, words)) for words in cut]
 

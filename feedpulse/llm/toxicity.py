@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedpulse.llm.text import LOWER, PLAIN_WORD, Fingerprints, free_worker, text_slices, word_bounds
+from feedpulse.llm.text import LOWER, PLAIN_WORD, Fingerprints, in_clean_worker, text_slices, word_bounds
 
 BUCKETS = 1 << 20
 #: Labelled documents per class that the model is fitted on; they are picked by a hash of the id.
@@ -133,11 +133,10 @@ def score_toxicity(docs: DataFrame, fitted: tuple[np.ndarray, FactorizationMachi
     kept, model = fitted
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        free_worker()
         for batch in batches:
             scores = np.zeros(batch.num_rows)
             for first, end, rows, terms in text_terms(batch, kept):
                 scores[first:end] = model.scores(rows, terms, end - first)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores)], [id, "score"])
 
-    return docs.select(id, text).mapInArrow(run, f"`{id}` {kind}, score double")
+    return docs.select(id, text).mapInArrow(in_clean_worker(run), f"`{id}` {kind}, score double")
