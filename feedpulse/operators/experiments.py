@@ -210,3 +210,40 @@ def sample_ratio_mismatch(feed: DataFrame, first, last, groups: Iterable[int] =
         F.lit(k - 1).alias("df"),
     )
     return out.withColumn("p_value", chi2_p_value(F.col("chi2"), F.col("df").cast("double")))
+
+
+def treatment_response_profile(feed: DataFrame, pre: tuple, test: tuple, groups: Iterable[int] = (1, 2)) -> DataFrame:
+    """Who raised and who lowered their CTR from the period ``pre`` to the period ``test``.
+
+    Units are the users of each group with a CTR in both periods; their response is 'up',
+    'down' or 'same'. Rows give, per group and response, the units overall (dimension
+    'total') and per value of os, gender, age and source found on their rows of the test
+    period, with their share among all responses and their mean views and CTR. A unit with
+    two values counts under each.
+    """
+    before, after = (user_ctr(feed, *period, groups).filter(F.col("ctr").isNotNull()) for period in (pre, test))
+    response = F.when(F.col("test_ctr") > F.col("pre_ctr"), "up").when(F.col("test_ctr") < F.col("pre_ctr"), "down").otherwise("same")
+    units = (
+        before.select("exp_group", "user_id", F.col("views").alias("pre_views"), F.col("ctr").alias("pre_ctr"))
+        .join(after.select("exp_group", "user_id", F.col("ctr").alias("test_ctr")), ["exp_group", "user_id"])
+        .withColumn("response", response)
+    )
+    dimensions = ["os", "gender", "age", "source"]
+    values = F.array(
+        F.struct(F.lit("total").alias("dimension"), F.lit(None).cast("string").alias("dimension_value")),
+        *[F.struct(F.lit(d).alias("dimension"), F.col(d).cast("string").alias("dimension_value")) for d in dimensions],
+    )
+    rows = between_dates(feed, *test).filter(F.col("exp_group").isin(list(groups)))
+    # one row per user and attribute set, then per user and value, before any join
+    held = rows.select("exp_group", "user_id", *dimensions).distinct().select("exp_group", "user_id", F.inline(values))
+    held = held.filter((F.col("dimension") == "total") | F.col("dimension_value").isNotNull()).distinct()
+    found = units.join(held, ["exp_group", "user_id"]).groupBy("exp_group", "response", "dimension", "dimension_value").agg(
+        F.count(F.lit(1)).alias("units"),
+        F.avg("pre_views").alias("mean_pre_views"),
+        F.avg("pre_ctr").alias("mean_pre_ctr"),
+        F.avg("test_ctr").alias("mean_test_ctr"),
+    )
+    everyone = F.sum("units").over(Window.partitionBy("exp_group", "dimension", "dimension_value"))
+    return found.withColumn("share", F.col("units") / everyone).select(
+        "exp_group", "response", "dimension", "dimension_value", "units", "share", "mean_pre_views", "mean_pre_ctr", "mean_test_ctr"
+    )

@@ -16,12 +16,12 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedpulse.functions.metrics import LIKE, VIEW, count_action, pct_change, ratio
 from feedpulse.functions.time import MICROS_PER_DAY, bucket_start, hm_label, in_instants, utc_date
-from feedpulse.params import as_instant, bucket_floor, day_start
+from feedpulse.params import as_date, as_instant, bucket_floor, day_range, day_start
 
 FEED_METRICS = ["users_feed", "views", "likes", "ctr"]
 MESSAGE_METRICS = ["users_messager", "messages"]
@@ -164,6 +164,35 @@ def anomaly_verdicts(series: DataFrame, a: float = 3.0, n: int = 6, by: list[str
     return bands.withColumn("is_alert", alert_flag())
 
 
+def platform(os: str = "os") -> Column:
+    """'android' or 'ios' for every spelling of the two, 'other' for anything else and null."""
+    name = F.lower(F.btrim(F.col(os), F.lit(" \t\r\n")))
+    return F.when(name.isin("android", "ios"), name).otherwise("other")
+
+
+def segment_outage_verdicts(feed: DataFrame, messages: DataFrame, first, last, a: float = 3.0, n: int = 6) -> DataFrame:
+    """Causal verdicts for every metric and bucket of each platform from ``first`` to ``last``.
+
+    Buckets without a row of the metric's log are ``silent`` and count as zero, with a null
+    ctr, so an outage of one platform shows as a drop although the others go on.
+    """
+    start, end = day_range(as_date(first), as_date(last))
+    step, segments = BUCKET_MINUTES * 60 * 1_000_000, F.array(*map(F.lit, ["android", "ios", "other"]))
+    buckets = int((end - start) / timedelta(minutes=BUCKET_MINUTES))
+    ts = F.timestamp_micros(F.lit(int(start.timestamp()) * 1_000_000) + F.col("id") * step)
+    grid = feed.sparkSession.range(buckets).select(ts.alias("ts"), F.explode(segments).alias("segment"))
+    series = []
+    for rows, measure, names in ((feed, feed_bucket_metrics, FEED_METRICS), (messages, message_bucket_metrics, MESSAGE_METRICS)):
+        found = measure(rows.filter(in_instants("time", start, end)).withColumn("segment", platform()), by=["segment"])
+        filled = grid.join(found, ["segment", "ts"], "left").withColumn("silent", F.col(names[0]).isNull())
+        values = [(F.col(m) if m == "ctr" else F.coalesce(F.col(m), F.lit(0))).cast("double").alias(m) for m in names]
+        series.append(filled.select("segment", "ts", "silent", *values).unpivot(["segment", "ts", "silent"], names, "metric", "value"))
+    series = series[0].union(series[1])
+    verdicts = anomaly_verdicts(series, a, n, ["segment"])
+    silent = series.select("segment", "metric", "ts", "silent")
+    return verdicts.join(silent, ["segment", "metric", "ts"]).select("segment", "metric", "ts", "value", "upper", "lower", "silent", "is_alert")
+
+
 def alert_context(series: DataFrame, latest: DataFrame) -> DataFrame:
     """Value of each alerting metric's last bucket with change from the previous bucket
     and from the bucket exactly 24 hours earlier (both rounded to 2 places)."""

@@ -6,9 +6,9 @@ after R (future device clocks) are never read.  Days are UTC dates of ``time``.
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedpulse.functions.metrics import LIKE, VIEW, count_action, pct_change, ratio
@@ -85,6 +85,35 @@ def user_first_seen(feed: DataFrame) -> DataFrame:
     return first.select("user_id", "source", utc_date("first_time").alias("first_date"), "first_time")
 
 
+def weekly_audience_flow(feed: DataFrame, messages: DataFrame, run_date) -> DataFrame:
+    """Per week (Monday to Sunday) before ``run_date``: active, new, retained, returned and lost users.
+
+    Users are active with a feed row or as message senders. Rows are reduced to one per user
+    and week first; then each user's weeks, in order, tell how the user came into a week and
+    whether the next one lost them. Weeks without any activity are listed too.
+    """
+    before, monday = day_start(as_date(run_date)), 4  # 1970-01-05 was a Monday
+    weeks = [
+        rows.filter(F.col("time") < F.lit(before)).select("user_id", F.floor((F.unix_date(utc_date("time")) - monday) / 7).alias("week"))
+        for rows in (feed, messages)
+    ]
+    order = Window.partitionBy("user_id").orderBy("week")
+    steps = weeks[0].union(weeks[1]).distinct().select("week", F.lag("week").over(order).alias("last"), F.lead("week").over(order).alias("next"))
+    week, last = F.col("week"), F.col("last")
+
+    def step(at: Column, **counted: Column) -> Column:
+        names = ["active", "new_users", "retained", "returned", "lost"]
+        return F.struct(at.alias("week"), *[counted.get(name, F.lit(False)).cast("bigint").alias(name) for name in names])
+
+    here = step(week, active=F.lit(True), new_users=last.isNull(), retained=F.coalesce(last == week - 1, F.lit(False)), returned=F.coalesce(last < week - 1, F.lit(False)))
+    gone = step(week + 1, lost=F.coalesce(F.col("next") > week + 1, F.lit(True)))
+    counts = steps.select(F.inline(F.array(here, gone))).groupBy("week").agg(*[F.sum(c).alias(c) for c in ("active", "new_users", "retained", "returned", "lost")])
+    end = (as_date(run_date) - timedelta(days=1) - date(1970, 1, 1 + monday)).days // 7
+    span = counts.agg(F.min("week").alias("first")).where("first is not null").select(F.explode(F.sequence("first", F.lit(end).cast("bigint"))).alias("week"))
+    start = F.date_from_unix_date((week * 7 + monday).cast("int")).alias("week_start")
+    return span.join(counts, "week", "left").select(start, *[F.coalesce(c, F.lit(0)).alias(c) for c in counts.columns[1:]])
+
+
 def cohort_retention(feed: DataFrame, run_date, cohort_offset: int = 7, first_seen: DataFrame | None = None, since=None) -> DataFrame:
     """Users first seen on R-7 (all-history first-seen), active per later day and source.
 

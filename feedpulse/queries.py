@@ -26,7 +26,7 @@ from feedpulse.operators import (
     resampling,
     summary,
 )
-from feedpulse.plans import alert_job, etl_jobs, quality_job, readout_job, report_job
+from feedpulse.plans import alert_job, etl_jobs, ingest_job, quality_job, readout_job, report_job
 from feedpulse.session import new_work_dir, stored
 from feedpulse.sources.logs import (
     FEED_TABLE,
@@ -40,10 +40,13 @@ from feedpulse.sources.logs import (
 from feedpulse.streaming import alerts as stream_alert_job
 from feedpulse.streaming import buckets
 from feedpulse.streaming import summary as stream_summary
+from feedpulse.streaming.first_seen import run_stream_first_seen
 
 RUN_DATE = date(2025, 3, 3)
 ETL_DAY = date(2025, 3, 2)
 NOW = datetime(2025, 3, 2, 15, 20, tzinfo=timezone.utc)
+MORNING = datetime(2025, 2, 24, 6, 15, tzinfo=timezone.utc)
+WITHDRAWN_USERS, WITHDRAWN_DATES = [4108266417, 4390551208], [date(2025, 2, 16)]
 LOG_FIRST, LOG_LAST = date(2025, 2, 3), date(2025, 3, 2)
 PRE_FIRST, PRE_LAST = date(2025, 2, 17), date(2025, 2, 23)
 TEST_FIRST, TEST_LAST = date(2025, 2, 24), date(2025, 3, 2)
@@ -95,6 +98,11 @@ def cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reporting.cohort_retention(read_feed(spark, tables_dir), RUN_DATE)
 
 
+def weekly_audience_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New, retained, returned and lost users of every week."""
+    return reporting.weekly_audience_flow(read_feed(spark, tables_dir), read_messages(spark, tables_dir), RUN_DATE)
+
+
 def week_over_week(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The seven headline metrics on R-1 against R-8 with percentage change."""
     return reporting.week_over_week(read_feed(spark, tables_dir), read_messages(spark, tables_dir), RUN_DATE)
@@ -159,6 +167,23 @@ def summary_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def summary_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Correct a backfilled summary after two accounts and one day of logs are withdrawn; returns the table."""
+    path = f"{new_work_dir(spark, 'summary_restatement')}/activity_summary"
+    feed, messages = read_feed(spark, tables_dir), read_messages(spark, tables_dir)
+    etl_jobs.seed_summary_table(spark, read_summary_table(spark, tables_dir), path)
+    etl_jobs.run_summary_backfill(spark, feed, messages, path, LOG_FIRST, LOG_LAST)
+    return etl_jobs.run_summary_restatement(spark, feed, messages, path, LOG_FIRST, LOG_LAST, WITHDRAWN_USERS, WITHDRAWN_DATES)
+
+
+def log_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load both raw logs into clean tables by date; returns all rows held, those set aside marked."""
+    out = new_work_dir(spark, "log_ingest")
+    ingest_job.ingest_log(spark, read_feed(spark, tables_dir), "feed", out, LOG_FIRST, LOG_LAST)
+    ingest_job.ingest_log(spark, read_messages(spark, tables_dir), "message", out, LOG_FIRST, LOG_LAST)
+    return ingest_job.all_ingested(spark, out).withColumnRenamed("receiver_id", "reciever_id")
+
+
 # Summary table checks -----------------------------------------------------------------
 
 
@@ -221,6 +246,11 @@ def metric_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     return experiments.metric_histogram(_test_units(spark, tables_dir), "ctr", "exp_group", bins=30)
 
 
+def treatment_response_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users who liked more and less in the test week than before, and their attributes."""
+    return experiments.treatment_response_profile(read_feed(spark, tables_dir), (PRE_FIRST, PRE_LAST), (TEST_FIRST, TEST_LAST), (1, 2))
+
+
 def experiment_daily_ctr(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily users, likes, views and CTR per experiment group."""
     return experiments.experiment_daily_ctr(read_feed(spark, tables_dir), PRE_FIRST, TEST_LAST)
@@ -359,6 +389,12 @@ def alert_context(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monitoring.alert_context(series, monitoring.latest_anomalies(monitoring.anomaly_bands(series)))
 
 
+def alert_context_at_alert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """alert_context on a Monday morning, when the rise of traffic sets off alerts."""
+    series = monitoring.metric_series(read_feed(spark, tables_dir), read_messages(spark, tables_dir), MORNING)
+    return monitoring.alert_context(series, monitoring.latest_anomalies(monitoring.anomaly_bands(series)))
+
+
 def alert_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Notification text per alert."""
     return monitoring.alert_messages(alert_context(spark, tables_dir), DASHBOARD_URL)
@@ -384,6 +420,11 @@ def segment_anomaly_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monitoring.anomaly_verdicts(series, a=3.0, n=6, by=["os"])
 
 
+def segment_outage_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Verdicts for every bucket of every platform, silent ones as zero."""
+    return monitoring.segment_outage_verdicts(read_feed(spark, tables_dir), read_messages(spark, tables_dir), LOG_FIRST, LOG_LAST)
+
+
 def feed_today(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Today's feed per closed bucket and in total."""
     return monitoring.feed_today(read_feed(spark, tables_dir), NOW)
@@ -508,6 +549,11 @@ def stream_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def stream_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First feed day per user and source, kept from the feed log read as a stream."""
+    return run_stream_first_seen(spark, _feed_stream(spark, tables_dir), new_work_dir(spark, "stream_first_seen"))
+
+
 def stream_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The summary table kept current from the logs read as streams."""
     out = new_work_dir(spark, "stream_daily_summary")

@@ -45,6 +45,44 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> Non
     )
 
 
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the visible folders in ``path``, none if it is missing."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    found = store.listStatus(folder) if store.exists(folder) else []
+    return [f.getPath().getName() for f in found if f.isDirectory() and f.getPath().getName()[0] not in "._"]
+
+
+def complete_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path`` whose Spark write has been committed as a whole."""
+    mark = lambda name: spark._jvm.org.apache.hadoop.fs.Path(f"{path}/{name}/_SUCCESS")
+    return [name for name in subfolders(spark, path) if mark(name).getFileSystem(spark._jsc.hadoopConfiguration()).exists(mark(name))]
+
+
+def write_batch_partition(batch: DataFrame, batch_id: int, path: str, extra_partitions: list[str] = ()) -> None:
+    """Write one micro-batch under ``batch_id=<id>``, replacing a previous attempt of it."""
+    out = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    if extra_partitions:
+        # Few files per partition value, but several tasks where one value has most rows.
+        out = out.hint("rebalance", *extra_partitions)
+    (
+        out.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*extra_partitions, "batch_id")
+        .parquet(path)
+    )
+
+
+def replace_days(spark: SparkSession, rows: DataFrame, path: str, column: str, days: list) -> None:
+    """Replace the partitions ``column=day`` of ``days`` by ``rows``; days without rows are left empty.
+
+    ``rows`` is read twice, so it should be stored, and holds no other days.
+    """
+    replace_partitions(rows, path, [column])
+    filled = {r[0] for r in rows.select(column).distinct().collect()}
+    clear_partitions(spark, path, column, [day for day in days if day not in filled])
+
+
 def clear_partitions(spark: SparkSession, path: str, column: str, values: list) -> None:
     """Leave no rows in the partitions ``column=value`` of a table partitioned by ``column``.
 

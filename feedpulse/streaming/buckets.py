@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from feedpulse.functions.metrics import LIKE, VIEW, count_action, ratio
 from feedpulse.functions.time import in_instants
 from feedpulse.session import session_conf, state_partitions
+from feedpulse.sources.tables import table_exists, write_batch_partition
 
 BUCKET = "15 minutes"
 
@@ -93,20 +94,6 @@ def message_bucket_stream(
     )
 
 
-def write_batch_partition(batch: DataFrame, batch_id: int, path: str, extra_partitions: list[str] = ()) -> None:
-    """Write one micro-batch under ``batch_id=<id>``, replacing a previous attempt of it."""
-    out = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-    if extra_partitions:
-        # Few files per partition value, but several tasks where one value has most rows.
-        out = out.hint("rebalance", *extra_partitions)
-    (
-        out.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*extra_partitions, "batch_id")
-        .parquet(path)
-    )
-
-
 def finish(query: StreamingQuery, timeout_s: float | None) -> None:
     """Wait until ``query`` has processed what is available; stop it and raise after ``timeout_s``."""
     if timeout_s is None:
@@ -140,8 +127,6 @@ def run_to_table(
 
 def read_emitted(spark, table_path: str, columns: list[str]) -> DataFrame:
     """The buckets a bucket stream has emitted so far."""
-    from feedpulse.sources.tables import table_exists
-
     if not table_exists(spark, table_path):
         return spark.createDataFrame([], ", ".join(f"{c} {t}" for c, t in columns))
     return spark.read.parquet(table_path).select(*[c for c, _ in columns])

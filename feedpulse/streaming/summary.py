@@ -23,8 +23,8 @@ from feedpulse.operators.etl import USER_KEY, daily_summary, message_user_day_fr
 from feedpulse.plans.etl_jobs import PARTITION, create_summary_table
 from feedpulse.session import ensure_checkpoint_dir
 from feedpulse.sources.logs import as_summary_types, read_summary
-from feedpulse.sources.tables import clear_partitions, replace_partitions, table_exists
-from feedpulse.streaming.buckets import finish, in_time_range, write_batch_partition
+from feedpulse.sources.tables import replace_days, table_exists, write_batch_partition
+from feedpulse.streaming.buckets import finish, in_time_range
 
 FEED_PARTIAL = "event_date date, user_id bigint, age int, gender int, os string, likes bigint, views bigint"
 PAIR_PARTIAL = "event_date date, user_id bigint, age int, gender int, os string, receiver_id bigint, messages bigint"
@@ -72,9 +72,7 @@ def refresh_batch(spark: SparkSession, batch: DataFrame, batch_id: int, staging:
     activity = user_day_activity_from(feed_days, message_user_day_from_pairs(pair_counts))
     ensure_checkpoint_dir(spark)
     rows = as_summary_types(daily_summary(activity)).checkpoint()
-    replace_partitions(rows, summary_path, PARTITION)
-    kept = {r.event_date for r in rows.select("event_date").distinct().collect()}
-    clear_partitions(spark, summary_path, *PARTITION, [d for d in touched if d not in kept])
+    replace_days(spark, rows, summary_path, *PARTITION, touched)
 
 
 def run_stream_daily_summary(

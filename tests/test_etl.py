@@ -21,6 +21,10 @@ def _messages(spark, pairs, attrs=(30, 1, "iOS")):
     return spark.createDataFrame(rows, MESSAGE_SCHEMA).withColumnRenamed("reciever_id", "receiver_id")
 
 
+def _content(table):
+    return sorted(map(tuple, table.collect()))
+
+
 def test_message_counters_inner_and_full(spark):
     msgs = _messages(spark, [(1, 2), (1, 2), (2, 1), (3, 1), (1, 4)])
     inner = {r.user_id: r for r in etl.message_user_day(msgs, DAY).collect()}
@@ -127,3 +131,37 @@ def test_sql_over_registered_tables(spark, sf_dir):
     out = run_sql(spark, "SELECT count(*) AS n FROM message_actions WHERE receiver_id IS NULL AND user_id > :floor", floor=0)
     want = read_messages(spark, sf_dir).filter("receiver_id IS NULL").count()
     assert out.collect()[0].n == want
+
+
+def test_backfill_leaves_a_day_without_summary_empty(spark):
+    path = f"{shared_dir(spark)}/test-empty-day-{uuid.uuid4().hex[:8]}"
+    rows = [(date(2025, 3, day), "os", "iOS", 1, 1, 0, 0, 0, 0) for day in (1, 2, 3)]
+    etl_jobs.seed_summary_table(spark, spark.createDataFrame(rows, etl_jobs.SUMMARY_SCHEMA), path)
+    # the only row of March 2nd has no attribute; March 1st and 3rd have no rows
+    feed = spark.createDataFrame([(1, T, "view", 1, "ads", None, None, None)], FEED_SCHEMA)
+    table = etl_jobs.run_summary_backfill(spark, feed, _messages(spark, []), path, "2025-03-01", "2025-03-03")
+    assert sorted(r.event_date.day for r in table.collect()) == [1, 3]
+
+
+def test_restatement_rebuilds_only_affected_days(spark, sf_dir):
+    def table(feed, messages, label):
+        path = f"{shared_dir(spark)}/test-{label}-{uuid.uuid4().hex[:8]}"
+        etl_jobs.seed_summary_table(spark, read_summary_table(spark, sf_dir), path)
+        return path, _content(etl_jobs.run_summary_backfill(spark, feed, messages, path, "2025-02-03", "2025-03-02"))
+
+    feed, messages = read_feed(spark, sf_dir), read_messages(spark, sf_dir)
+    gone, user = date(2025, 2, 16), messages.where("receiver_id is not null and time > '2025-02-20'").first().receiver_id
+    path, before = table(feed, messages, "restated")
+    restate = lambda: _content(
+        etl_jobs.run_summary_restatement(spark, feed, messages, path, "2025-02-03", "2025-03-02", [user], [gone], days_per_job=5)
+    )
+    after = restate()
+    day = F.to_date("time") != F.lit(gone)
+    kept = messages.where(f"user_id != {user} and (receiver_id is null or receiver_id != {user})")
+    assert after == table(feed.where(day & (F.col("user_id") != user)), kept.where(day), "rest")[1]
+    assert not [r for r in after if r[0] == gone] and [r for r in before if r[0] == gone]
+    touched = {r.d for r in messages.where(f"user_id = {user} or receiver_id = {user}").select(F.to_date("time").alias("d")).distinct().collect()}
+    touched |= {r.d for r in feed.where(f"user_id = {user}").select(F.to_date("time").alias("d")).distinct().collect()}
+    other = lambda rows: [r for r in rows if r[0] not in touched | {gone}]
+    assert other(after) == other(before)
+    assert restate() == after
