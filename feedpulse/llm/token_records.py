@@ -25,10 +25,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedpulse.llm.pieces import encode_pieces, load_tokenizer, read_tokenizer
-from feedpulse.llm.text import KEPT
+from feedpulse.llm.text import KEPT, in_clean_worker
 
-#: Words that a worker remembers before it sorts out those not met again (about 70 MB).
-REMEMBERED = 300_000
+#: Words that a worker remembers before it sorts out those not met again (about 60 MB).
+REMEMBERED = 250_000
 INDEX = np.dtype([("id", "<i8"), ("offset", "<i8"), ("n_tokens", "<i8")])
 SHARDS = "name string, id_bytes int, first_id bigint, last_id bigint, n_records bigint, n_tokens bigint"
 
@@ -109,8 +109,8 @@ def write_token_records(
         store.create_dir(folder, recursive=True)
         with store.open_output_stream(f"{name}.records") as out:
             for batch in batches:
-                for i in range(0, batch.num_rows, 500):
-                    part = batch.slice(i, 500)
+                for i in range(0, batch.num_rows, 200):
+                    part = batch.slice(i, 200)
                     keys = part.column(0).fill_null(-(1 << 63)).to_pylist()
                     for key, ids in zip(keys, encoder.encode([t or "" for t in part.column(1).to_pylist()]), strict=True):
                         record = frame(struct.pack("<q", key) + ids + end)
@@ -175,4 +175,4 @@ def read_token_records(spark: SparkSession, path: str) -> DataFrame:
                         )
 
     shards = read_shards(spark, path).select("name", "id_bytes", "start")
-    return shards.repartition(max(1, shards.count()), "name").mapInArrow(run, "id bigint, start bigint, n_tokens bigint, ids binary")
+    return shards.repartition(max(1, shards.count()), "name").mapInArrow(in_clean_worker(run), "id bigint, start bigint, n_tokens bigint, ids binary")

@@ -105,7 +105,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: s
                     ["label", "terms"],
                 )
 
-    got = sample.select("key", "text", "label").mapInArrow(run, "label int, terms binary").toArrow()
+    got = sample.select("key", "text", "label").mapInArrow(in_clean_worker(run), "label int, terms binary").toArrow()
     marks = got["label"].to_numpy().astype(float)
     per_row = [np.frombuffer(t, np.int32) for t in got["terms"].to_pylist()]
     terms = np.concatenate([*per_row, np.zeros(0, np.int32)])
