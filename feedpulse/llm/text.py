@@ -53,6 +53,7 @@ def free_worker() -> None:
     """Give back the memory that earlier tasks left to this Python worker, which Spark uses again."""
     for clear in KEPT:
         clear()
+    pa.default_memory_pool().release_unused()
     if sys.platform == "linux":
         getattr(ctypes.CDLL(None), "malloc_trim", lambda _: None)(0)
 

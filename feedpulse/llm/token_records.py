@@ -117,6 +117,7 @@ def write_token_records(
                         out.write(record)
                         index.append((key, at, len(ids) // width + 1))
                         at += len(record)
+        pa.default_memory_pool().release_unused()
         rows = np.array(index, INDEX)
         with store.open_output_stream(f"{name}.index") as out:
             out.write(rows.tobytes())
