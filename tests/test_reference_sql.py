@@ -15,6 +15,7 @@ ODD_TOO = [
     "user_day_activity", "message_user_day_full", "daily_etl", "summary_audit", "summary_dimension_trend",
     "log_quality_report", "welch_ctr_by_os", "mann_whitney_ctr", "retention_matrix", "campaign_analysis",
     "feed_overview", "messenger_overview", "anomaly_verdicts", "metric_histogram",
+    "log_ingest", "weekly_audience_flow", "treatment_response_profile", "segment_outage_verdicts",
 ]
 
 
