@@ -23,7 +23,7 @@ FEED_SPLITS = ["os", "gender", "age", "source"]
 MESSENGER_SPLITS = ["os", "gender", "age"]
 
 
-def _expand_dimensions(rows: DataFrame, dims: list[str]) -> DataFrame:
+def expand_dimensions(rows: DataFrame, dims: list[str]) -> DataFrame:
     """One row per input row and split: ('total', NULL) plus (dim, value-as-text) per
     non-null attribute value."""
     pairs = F.array(
@@ -39,7 +39,7 @@ def feed_overview(feed: DataFrame, first, last, dims: list[str] = FEED_SPLITS) -
     user_days = between_dates(feed, first, last).groupBy("date", "user_id", *dims).agg(
         count_action(VIEW).alias("views"), count_action(LIKE).alias("likes")
     )
-    rows = _expand_dimensions(user_days, dims)
+    rows = expand_dimensions(user_days, dims)
     likes, views = F.sum("likes"), F.sum("views")
     return rows.groupBy("date", "dimension", "dimension_value").agg(
         F.count_distinct("user_id").alias("dau"),
@@ -52,7 +52,7 @@ def feed_overview(feed: DataFrame, first, last, dims: list[str] = FEED_SPLITS) -
 def messenger_overview(messages: DataFrame, first, last, dims: list[str] = MESSENGER_SPLITS) -> DataFrame:
     """Senders, messages and messages per sender per date, overall and per split value."""
     user_days = between_dates(messages, first, last).groupBy("date", "user_id", *dims).agg(F.count("receiver_id").alias("sent"))
-    rows = _expand_dimensions(user_days, dims)
+    rows = expand_dimensions(user_days, dims)
     senders, sent = F.count_distinct("user_id"), F.sum("sent")
     return rows.groupBy("date", "dimension", "dimension_value").agg(
         senders.alias("senders"), sent.alias("messages"), ratio(sent, senders).alias("messages_per_sender")
@@ -74,8 +74,13 @@ def retention_matrix(feed: DataFrame, first_seen: DataFrame | None = None) -> Da
     that day (under any source), cohort size (day 0) and retention share."""
     first_seen = first_seen if first_seen is not None else user_first_seen(feed)
     cohorts = first_seen.select("user_id", "source", "first_date")
-    joined = cohorts.join(_active_days(feed), "user_id").filter(F.col("date") >= F.col("first_date"))
-    counts = joined.groupBy(F.col("first_date").alias("cohort_date"), "source", F.datediff("date", "first_date").alias("day_number")).agg(
+    return retention_shares(cohorts.join(_active_days(feed), "user_id"))
+
+
+def retention_shares(cohort_days: DataFrame) -> DataFrame:
+    """The retention matrix from each cohort member's (first_date, source) and active ``date``s."""
+    later = cohort_days.filter(F.col("date") >= F.col("first_date"))
+    counts = later.groupBy(F.col("first_date").alias("cohort_date"), "source", F.datediff("date", "first_date").alias("day_number")).agg(
         F.count(F.lit(1)).alias("users")
     )
     cohort = Window.partitionBy("cohort_date", "source")

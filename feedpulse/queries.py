@@ -16,17 +16,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedpulse.operators import (
+    audience,
     dashboards,
+    drivers,
     etl,
     experiments,
     inference,
     monitoring,
+    profiles,
     quality,
     reporting,
     resampling,
     summary,
+    visits,
 )
-from feedpulse.plans import alert_job, etl_jobs, ingest_job, quality_job, readout_job, report_job
+from feedpulse.plans import alert_job, audience_job, etl_jobs, ingest_job, quality_job, readout_job, report_job
 from feedpulse.session import new_work_dir, stored
 from feedpulse.sources.logs import (
     FEED_TABLE,
@@ -39,6 +43,7 @@ from feedpulse.sources.logs import (
 )
 from feedpulse.streaming import alerts as stream_alert_job
 from feedpulse.streaming import buckets
+from feedpulse.streaming.activity_calendar import run_activity_calendar
 from feedpulse.streaming import summary as stream_summary
 from feedpulse.streaming.first_seen import run_stream_first_seen
 
@@ -108,6 +113,11 @@ def week_over_week(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reporting.week_over_week(read_feed(spark, tables_dir), read_messages(spark, tables_dir), RUN_DATE)
 
 
+def change_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user segment's contribution to the change in views, likes and CTR from R-8 to R-1."""
+    return drivers.change_drivers(read_feed(spark, tables_dir), RUN_DATE)
+
+
 def report_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The morning digest text built from week_over_week."""
     return reporting.report_text(week_over_week(spark, tables_dir), RUN_DATE)
@@ -176,12 +186,22 @@ def summary_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
     return etl_jobs.run_summary_restatement(spark, feed, messages, path, LOG_FIRST, LOG_LAST, WITHDRAWN_USERS, WITHDRAWN_DATES)
 
 
-def log_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load both raw logs into clean tables by date; returns all rows held, those set aside marked."""
+def _clean_logs(spark: SparkSession, tables_dir: str) -> str:
     out = new_work_dir(spark, "log_ingest")
     ingest_job.ingest_log(spark, read_feed(spark, tables_dir), "feed", out, LOG_FIRST, LOG_LAST)
     ingest_job.ingest_log(spark, read_messages(spark, tables_dir), "message", out, LOG_FIRST, LOG_LAST)
-    return ingest_job.all_ingested(spark, out).withColumnRenamed("receiver_id", "reciever_id")
+    return out
+
+
+def log_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load both raw logs into clean tables by date; returns all rows held, those set aside marked."""
+    return ingest_job.all_ingested(spark, _clean_logs(spark, tables_dir)).withColumnRenamed("receiver_id", "reciever_id")
+
+
+def user_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One profile per user, settled from the clean tables of both logs."""
+    out = _clean_logs(spark, tables_dir)
+    return profiles.user_profiles(*[ingest_job.read_clean(spark, out, log) for log in ("feed", "message")])
 
 
 # Summary table checks -----------------------------------------------------------------
@@ -443,6 +463,20 @@ def messenger_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dashboards.messenger_overview(read_messages(spark, tables_dir), LOG_FIRST, LOG_LAST)
 
 
+def audience_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct users of every day, week and four weeks per attribute, from stored daily states."""
+    states = audience_job.run_audience_states(
+        spark, read_feed(spark, tables_dir), read_messages(spark, tables_dir), new_work_dir(spark, "audience"), LOG_FIRST, LOG_LAST
+    )
+    return audience.audience_periods(states, LOG_LAST)
+
+
+def app_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number and length of visits per day, from a stored table of all visits."""
+    found = visits.user_visits(read_feed(spark, tables_dir), read_messages(spark, tables_dir), LOG_FIRST, LOG_LAST)
+    return visits.daily_visits(stored(found, new_work_dir(spark, "visits")))
+
+
 def new_users_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """New (user, source) pairs per first-seen day."""
     return dashboards.new_users_daily(read_feed(spark, tables_dir))
@@ -554,6 +588,11 @@ def stream_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_stream_first_seen(spark, _feed_stream(spark, tables_dir), new_work_dir(spark, "stream_first_seen"))
 
 
+def activity_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every user's active feed days as one row, kept from the feed log read as a stream."""
+    return run_activity_calendar(spark, _feed_stream(spark, tables_dir), new_work_dir(spark, "activity_calendar"))
+
+
 def stream_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The summary table kept current from the logs read as streams."""
     out = new_work_dir(spark, "stream_daily_summary")

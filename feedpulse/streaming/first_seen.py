@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 
 from feedpulse.functions.time import utc_date
 from feedpulse.operators.reporting import user_first_seen
-from feedpulse.session import session_conf, state_partitions
 from feedpulse.sources.delivered import DeliveredTable
-from feedpulse.streaming.buckets import finish
+from feedpulse.streaming.arrivals import take_in
 
 
 def _earliest(rows: DataFrame) -> DataFrame:
@@ -38,15 +37,6 @@ def run_stream_first_seen(spark: SparkSession, feed: DataFrame, path: str, timeo
     The stream's position is kept beside the table under ``path``, so a missing table is
     built from all history and a run after a stop goes on where the last one ended.
     """
-    table = first_seen_table(spark, path)
-    with session_conf(spark, "spark.sql.shuffle.partitions", state_partitions(spark, partitions) if partitions else None):
-        query = (
-            feed.select("user_id", "source", "time")
-            .writeStream.option("checkpointLocation", f"{path}/position")
-            .foreachBatch(lambda rows, number: table.deliver(user_first_seen(rows).drop("first_date"), number))
-            .trigger(availableNow=True)
-            .start()
-        )
-        finish(query, timeout_s)
-    table.compact(settled=True)
+    earliest = lambda rows: user_first_seen(rows).drop("first_date")
+    take_in(feed.select("user_id", "source", "time"), first_seen_table(spark, path), earliest, f"{path}/position", timeout_s, partitions)
     return read_streamed_first_seen(spark, path)

@@ -16,6 +16,7 @@ ODD_TOO = [
     "log_quality_report", "welch_ctr_by_os", "mann_whitney_ctr", "retention_matrix", "campaign_analysis",
     "feed_overview", "messenger_overview", "anomaly_verdicts", "metric_histogram",
     "log_ingest", "weekly_audience_flow", "treatment_response_profile", "segment_outage_verdicts",
+    "activity_calendar", "app_visits", "user_profiles", "change_drivers",
 ]
 
 
