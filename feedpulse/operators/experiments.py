@@ -39,13 +39,15 @@ def user_ctr(feed: DataFrame, first, last, groups: Iterable[int] = (1, 2), by: l
 def experiment_audience(feed: DataFrame, first, last) -> DataFrame:
     """Distinct users in the period overall (level 'total') and per exp_group ('group').
 
-    A rollup computes both levels from one scan; a null exp_group is a group of its own.
+    A rollup computes both levels from one scan; a null exp_group is a group of its own. A
+    period without rows gives a total of 0 users.
     """
-    rows = between_dates(feed, first, last)
+    nobody = feed.sparkSession.range(1).select(F.lit(None).cast("int").alias("exp_group"), F.lit(None).cast("bigint").alias("user_id"))
+    rows = between_dates(feed, first, last).select("exp_group", "user_id").union(nobody)
     rolled = rows.rollup("exp_group").agg(
         F.count_distinct("user_id").alias("users"), F.grouping("exp_group").alias("is_total")
     )
-    return rolled.select(
+    return rolled.filter("is_total = 1 or users > 0").select(
         F.when(F.col("is_total") == 1, F.lit("total")).otherwise(F.lit("group")).alias("level"),
         "exp_group",
         "users",

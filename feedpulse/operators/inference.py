@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedpulse.functions.distributions import t_p_value, z_p_value
+from feedpulse.session import new_work_dir, stored
 
 WELCH_COLUMNS = [
     "control_group", "treatment_group", "n_control", "n_treatment",
@@ -83,7 +84,7 @@ def mann_whitney_test(
     U counts, over control units, treatment units with a smaller value plus half of the
     equal ones.  Instead of a global rank (one partition for all units) the units are
     counted per distinct value, the values are split into ranges at approximate quantiles
-    that are computed once, the "treatment units below" running sum is computed within each range,
+    of the stored counts, the "treatment units below" running sum is computed within each range,
     and each range is shifted by the total of the ranges before it (a table with one row
     per range).  ``range_buckets`` defaults to the cluster's parallelism.
     """
@@ -96,6 +97,7 @@ def mann_whitney_test(
         F.count_if(F.col(group) == F.lit(control)).alias("a"),
         F.count_if(F.col(group) == F.lit(treatment)).alias("b"),
     )
+    per_value = stored(per_value, new_work_dir(spark, "rank_counts"))  # read for the cut points and for the ranks
     key = by if by else ["_all"]
     keyed = per_value if by else per_value.withColumn("_all", F.lit(0))
     # The cut points are constants (one short list), so totals and ranks see the same ranges.

@@ -216,8 +216,7 @@ def alert_messages(context: DataFrame, dashboard_url: str = "") -> DataFrame:
         return F.coalesce(F.format_string("%+.2f%%", F.col(col)), F.lit("n/a"))
 
     text = F.format_string(
-        "ALERT: metric %s at %s UTC\nCurrent value: %.2f\nChange from previous bucket: %s\n"
-        "Change from the same time yesterday: %s\nDashboard: %s",
+        "%s left its usual range in the 15 minutes from %s UTC: %.2f (%s within a quarter of an hour, %s within a day). See %s",
         F.col("metric"), F.col("hm"), F.col("value"), pct("prev_change_pct"), pct("day_change_pct"), F.lit(dashboard_url),
     )
     return context.select("metric", "ts", text.alias("text"))
@@ -232,10 +231,12 @@ def alert_chart_series(bands: DataFrame, latest: DataFrame) -> DataFrame:
 
 
 def feed_today(feed: DataFrame, now) -> DataFrame:
-    """Today's feed per closed bucket (level 'bucket') and for the day so far ('total')."""
+    """Today's feed per closed bucket (level 'bucket') and for the day so far ('total', zero before the first row)."""
     now = as_instant(now)
     rows = feed.filter(in_instants("time", day_start(now.date()), bucket_floor(now, BUCKET_MINUTES)))
-    rows = rows.withColumn("ts", bucket_start("time", BUCKET_MINUTES))
+    rows = rows.select(bucket_start("time", BUCKET_MINUTES).alias("ts"), "user_id", "action")
+    nobody = feed.sparkSession.range(1).select(*[F.lit(None).cast(kind).alias(name) for name, kind in rows.dtypes])
+    rows = rows.union(nobody)
     likes, views = count_action(LIKE), count_action(VIEW)
     rolled = rows.rollup("ts").agg(
         F.count_distinct("user_id").alias("users"),
@@ -244,7 +245,7 @@ def feed_today(feed: DataFrame, now) -> DataFrame:
         ratio(likes, views).alias("ctr"),
         F.grouping("ts").alias("is_total"),
     )
-    return rolled.select(
+    return rolled.filter("is_total = 1 or users > 0").select(
         F.when(F.col("is_total") == 1, F.lit("total")).otherwise(F.lit("bucket")).alias("level"),
         "ts",
         F.when(F.col("is_total") == 0, hm_label("ts")).alias("hm"),

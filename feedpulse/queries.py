@@ -543,12 +543,16 @@ STREAM_END = datetime(2025, 3, 3, tzinfo=timezone.utc)
 LATENESS = "2 hours"
 
 
-def _feed_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stream_feed(spark, tables_dir, f"{FEED_TABLE}.parquet")
+#: Log files a keyed table takes in per batch, so that a first run need not hold all history at once.
+FILES_PER_BATCH = 500
 
 
-def _message_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stream_messages(spark, tables_dir, f"{MESSAGE_TABLE}.parquet")
+def _feed_stream(spark: SparkSession, tables_dir: str, files: int | None = None) -> DataFrame:
+    return stream_feed(spark, tables_dir, f"{FEED_TABLE}.parquet", files)
+
+
+def _message_stream(spark: SparkSession, tables_dir: str, files: int | None = None) -> DataFrame:
+    return stream_messages(spark, tables_dir, f"{MESSAGE_TABLE}.parquet", files)
 
 
 def stream_feed_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -585,12 +589,12 @@ def stream_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First feed day per user and source, kept from the feed log read as a stream."""
-    return run_stream_first_seen(spark, _feed_stream(spark, tables_dir), new_work_dir(spark, "stream_first_seen"))
+    return run_stream_first_seen(spark, _feed_stream(spark, tables_dir, FILES_PER_BATCH), new_work_dir(spark, "stream_first_seen"))
 
 
 def activity_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every user's active feed days as one row, kept from the feed log read as a stream."""
-    return run_activity_calendar(spark, _feed_stream(spark, tables_dir), new_work_dir(spark, "activity_calendar"))
+    return run_activity_calendar(spark, _feed_stream(spark, tables_dir, FILES_PER_BATCH), new_work_dir(spark, "activity_calendar"))
 
 
 def stream_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -598,6 +602,5 @@ def stream_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = new_work_dir(spark, "stream_daily_summary")
     path = f"{out}/activity_summary"
     etl_jobs.seed_summary_table(spark, read_summary_table(spark, tables_dir), path)
-    return stream_summary.run_stream_daily_summary(
-        spark, _feed_stream(spark, tables_dir), _message_stream(spark, tables_dir), path, out, STREAM_START, STREAM_END
-    )
+    logs = [open_log(spark, tables_dir, FILES_PER_BATCH) for open_log in (_feed_stream, _message_stream)]
+    return stream_summary.run_stream_daily_summary(spark, *logs, path, out, STREAM_START, STREAM_END)

@@ -82,7 +82,8 @@ def test_anomaly_check_stores_alerts_once(spark, sf_dir):
     texts = spark.read.parquet(f"{out}/alert_messages").collect()
     assert len(texts) == len(first)
     for row in texts:
-        assert f"metric {row.metric} at {row.ts.strftime('%H:%M')} UTC" in row.text and "Dashboard:" in row.text
+        assert row.text.startswith(f"{row.metric} left its usual range in the 15 minutes from {row.ts.strftime('%H:%M')} UTC: ")
+        assert row.text.endswith("See https://dash.example/feed")
 
 
 def test_daily_report_rerun_replaces_its_date(spark, sf_dir):
