@@ -32,6 +32,11 @@ TOKEN = re.compile(r"[()]|[^\s()]+")
 NEXT_TOKEN = re.compile(r"[^\S\r\n]*([()]|(?:(?!\*/|-->|\*\)|#}|[.,;:]+(?!\S))[^\s()])+)")
 #: Labels that let derived works be closed; an exception ("with") opens the others to linking.
 PERMISSIVE = {"mit", "apache", "bsd", "isc", "zlib", "unlicense", "cc0", "cc-by"}
+#: Other families that a tag may name; any other word behind a tag is no licence and gives no label.
+RESTRICTED = {
+    "agpl", "artistic", "bsl", "cc-by-nc", "cc-by-nc-nd", "cc-by-nc-sa", "cc-by-nd", "cc-by-sa", "cddl", "cecill",
+    "epl", "eupl", "gfdl", "gpl", "lgpl", "mpl", "ms-pl", "ms-rl", "ofl", "openssl", "osl", "php", "psf", "python", "ruby", "wtfpl",
+}
 BINDS = {"or": 1, "and": 2, "with": 3}
 #: How sure one find makes us that the text is under that licence.
 TAG_WEIGHT, PHRASE_WEIGHT = 0.9, 0.6
@@ -47,8 +52,9 @@ def evaluate(expression: str) -> tuple[set[str], bool] | None:
     """(labels, permissive) of a licence expression, or None if it is malformed.
 
     ``and`` needs both sides to be permissive, ``or`` one of them; ``with`` adds an
-    exception to the licence on its left and makes it usable. Operators are ordered by a
-    shunting yard: with binds tightest, then and, then or.
+    exception to the licence on its left and makes it usable. An unknown identifier has no
+    label and is not permissive. Operators are ordered by a shunting yard: with binds
+    tightest, then and, then or.
     """
     values: list[tuple[set[str], bool]] = []
     waiting: list[str] = []
@@ -69,7 +75,7 @@ def evaluate(expression: str) -> tuple[set[str], bool] | None:
             if word == "(":
                 waiting.append(word)
                 continue
-            values.append(({label_of(word)}, label_of(word) in PERMISSIVE))
+            values.append(({label_of(word)} & (PERMISSIVE | RESTRICTED), label_of(word) in PERMISSIVE))
             operand_next = False
         elif operand_next:
             return None
@@ -118,18 +124,22 @@ def scan(text: str | None, phrases: ahocorasick.Automaton) -> tuple[int, list[in
     words = (text or "").encode().translate(PLAIN_TABLE).split()
     line = b" ".join([b"", *words, b""]).decode("latin-1")
     starts, tags, base, labels, doubt, free = [], [], set(), set(), 1.0, None
+    counted = passed = 0  # words up to the last find, whose end never lies behind the next one's
     for end, phrase in phrases.iter(line):
+        passed += line.count(" ", counted, end)
+        counted = end
+        start = passed - phrase.count(" ") - 1
         if phrase == TAG:
-            tags.append(line.count(" ", 0, end - len(phrase) - 1))
+            tags.append(start)
             continue
         if phrase in BASE_PHRASES:
-            starts.append(line.count(" ", 0, end - len(phrase) - 1))
+            starts.append(start)
             base.add(BASE_PHRASES[phrase])
         labels.add(BASE_PHRASES.get(phrase) or MORE_PHRASES[phrase])
         doubt *= 1 - PHRASE_WEIGHT
     places = [word.start() for word in WORD.finditer(text)] if tags else []
     for tag in tags:
-        if (start := TAG_START.match(text, places[tag])) and (value := evaluate(leading_expression(text, start.end()))):
+        if (mark := TAG_START.match(text, places[tag])) and (value := evaluate(leading_expression(text, mark.end()))) and value[0]:
             labels |= value[0]
             free = value[1] if free is None else free and value[1]
             doubt *= 1 - TAG_WEIGHT

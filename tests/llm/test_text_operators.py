@@ -198,6 +198,32 @@ def test_license_tags_before_other_text():
     assert licenses.scan("SPDX-License-Identifier:\nMIT", phrases)[3:5] == ([], None)
 
 
+def test_unknown_identifiers_give_no_label():
+    phrases = licenses._automaton()
+    # made-up tags
+    for text in ("SPDX-License-Identifier: see LICENSE", "SPDX-License-Identifier: MIT,Apache-2.0", "SPDX-License-Identifier: LicenseRef-Own"):
+        assert licenses.scan(text, phrases)[3:] == ([], None, 0.0)
+    assert licenses.scan("SPDX-License-Identifier: MIT AND LicenseRef-Own", phrases)[3:5] == (["mit"], False)
+
+
+def test_notice_places_equal_brute_force():
+    phrases, rng = licenses._automaton(), np.random.default_rng(5)
+    pool = ["MIT", "license", "License", "apache", "lesser", "general", "public", "spdx", "identifier", "é", "x1"]
+    for size in [0, 1, 2, 5, *[200] * 30]:
+        text = "".join(word + str(rng.choice([" ", "\n", " - ", "."])) for word in rng.choice(pool, size))
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.lower())
+        found = sorted((i, label) for phrase, label in licenses.BASE_PHRASES.items() for i in range(len(words)) if words[i : i + phrase.count(" ") + 1] == phrase.split())
+        n_words, places, base, labels, _, _ = licenses.scan(text, phrases)
+        assert (n_words, places, base) == (len(words), [i for i, _ in found], sorted({label for _, label in found}))
+        assert set(base) <= set(labels)
+
+
+def test_long_texts_of_repeated_notices():
+    text = "Released under the MIT License. " * 300_000  # made up, 10 MB
+    n_words, places, *_ = licenses.scan(text, licenses._automaton())
+    assert n_words == 1_500_000 and places == list(range(3, 1_500_000, 5))
+
+
 def test_token_counts_and_records(spark, docs, empty, texts):
     folder = os.environ["TOKENIZER_DIR"]
     encode = lambda name, t: Tokenizer.from_file(f"{folder}/{name}").encode(t or "", add_special_tokens=False).ids
