@@ -10,14 +10,23 @@ sums rather than units x replicates rows.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from itertools import groupby
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, IntegerType, StructType
 
-from feedpulse.functions.hashing import digits_to_uniform, poisson_weight, seeded_digits, seeded_uniform, uniform_to_digits
+from feedpulse.functions.hashing import TWO_POW_52, poisson_weight, seeded_uniform, uniform_to_digits
+from feedpulse.functions.md5 import leading_digits
 from feedpulse.functions.metrics import ratio
 from feedpulse.operators.inference import welch_from_moments
-from feedpulse.session import ensure_checkpoint_dir
+from feedpulse.session import new_work_dir, stored
+
+#: Texts hashed together; their arrays fit a core's cache.
+HASHED_TOGETHER = 1 << 15
 
 
 def _spread(units: DataFrame, partitions: int | None) -> DataFrame:
@@ -70,6 +79,60 @@ def _ranked_sample(candidates: DataFrame, k: int) -> DataFrame:
     return candidates.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).drop("rank")
 
 
+def _low_draws(units: DataFrame, replicates: int, seed: int) -> DataFrame:
+    """Every unit with each ``replicate`` in which its seeded uniform ``x`` lies under the unit's ``threshold``.
+
+    Equal to hashing in SQL (``seeded_uniform``), but only the rows kept are ever made.
+    """
+    kept = units.drop("threshold")
+    shape = StructType([*kept.schema.fields]).add("replicate", IntegerType()).add("x", DoubleType())
+    # as in seeded_uniform, a null id adds neither text nor colon
+    tail = F.concat_ws(":", F.lit(""), F.col("user_id").cast("string"))
+
+    def draw(rows: pa.Table) -> Iterator[pa.RecordBatch]:
+        tails = [t.encode() for t in rows["tail"].to_pylist()]
+        below = np.array([1 << 52 if t == "g" else int(t, 16) for t in rows["threshold"].to_pylist()], np.int64)
+        units = rows.drop_columns(["tail", "threshold"])
+        found, size = [], 0
+
+        def made() -> Iterator[pa.RecordBatch]:
+            at, replicate, number = (np.concatenate(x) for x in zip(*found, strict=True))
+            columns = [*units.take(pa.array(at)).columns, pa.array(replicate.astype(np.int32)), pa.array(number / TWO_POW_52)]
+            yield from pa.table(columns, shape.fieldNames()).combine_chunks().to_batches()
+
+        for _, alike in groupby(sorted(range(len(tails)), key=lambda i: len(tails[i])), key=lambda i: len(tails[i])):
+            at = np.fromiter(alike, np.int64)
+            texts, step = [tails[i] for i in at], max(1, HASHED_TOGETHER // len(at))
+            first = 1
+            while first <= replicates:
+                # heads of one length: up to the next power of ten
+                end = min(first + step, 10 ** len(str(first)), replicates + 1)
+                heads = [f"{seed}:{r}".encode() for r in range(first, end)]
+                head, unit, number = leading_digits(heads, texts, below[at])
+                found.append((at[unit], first + head, number))
+                size += len(number)
+                first = end
+                if size >= HASHED_TOGETHER:
+                    yield from made()
+                    found, size = [], 0
+        if size:
+            yield from made()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        for batch in batches:
+            for i in range(0, batch.num_rows, HASHED_TOGETHER):
+                part = batch.slice(i, HASHED_TOGETHER)
+                if held and sum(b.num_rows for b in held) + part.num_rows > HASHED_TOGETHER:
+                    yield from draw(pa.Table.from_batches(held))
+                    held = []
+                held.append(part)
+        if held:
+            yield from draw(pa.Table.from_batches(held))
+
+    return units.select(*kept.columns, "threshold", tail.alias("tail")).mapInArrow(run, shape)
+
+
 def _draw_plan(units: DataFrame, replicates: int, k: int, seed: int, partitions: int | None):
     """Shared pieces of seeded sampling: group sizes, whole groups and ranked candidates.
 
@@ -84,12 +147,7 @@ def _draw_plan(units: DataFrame, replicates: int, k: int, seed: int, partitions:
     with_size = units.join(F.broadcast(keep), "exp_group")
     whole = with_size.filter(F.col("group_size") <= k).drop("group_size", "threshold")
     large = with_size.filter(F.col("group_size") > k)
-    replicate_ids = F.explode(F.sequence(F.lit(1), F.lit(replicates))).alias("replicate")
-    scored = _spread(large, partitions).select("*", replicate_ids).withColumn(
-        "digits", seeded_digits(seed, F.col("replicate"), F.col("user_id"))
-    )
-    candidates = scored.filter(F.col("digits") < F.col("threshold")).withColumn("x", digits_to_uniform(F.col("digits")))
-    candidates = candidates.drop("group_size", "threshold", "digits")
+    candidates = _low_draws(_spread(large.drop("group_size"), partitions), replicates, seed)
     return keep, whole, _ranked_sample(candidates, k), large.drop("group_size", "threshold")
 
 
@@ -152,17 +210,18 @@ def aa_pvalues(
 ) -> DataFrame:
     """Welch test of ``value`` between two seeded samples of ``k`` units, per replicate.
 
-    Samples are reduced to per-(replicate, group) moments right after ranking, and only
-    those moments (two rows per replicate) are checkpointed, so the hashing and ranking
-    run once.  Groups of at most ``k`` units have the same moments in every replicate
+    The units are stored once, so the log is read once.  Samples are reduced to
+    per-(replicate, group) moments right after ranking, and only those moments (two rows per
+    replicate) are stored, so the hashing and ranking run once.  Groups of at most ``k`` units have the same moments in every replicate
     and are summarised once.
     """
-    ensure_checkpoint_dir(units.sparkSession)
+    folder = new_work_dir(units.sparkSession, "aa-draws")
     pool = units.filter(F.col(value).isNotNull() & F.col("exp_group").isin(first_group, second_group)).select(
         "exp_group", "user_id", value
     )
+    pool = stored(pool, folder)
     keep, whole, ranked, large = _draw_plan(pool, replicates, k, seed, partitions)
-    drawn = _moments(ranked, value, ["replicate", "exp_group"]).checkpoint(eager=True)
+    drawn = stored(_moments(ranked, value, ["replicate", "exp_group"]), folder)
     complete = drawn.filter(F.col("found") >= k).select("replicate", "exp_group", "n", "mean", "var")
     short = _short_draws(keep, complete.select("replicate", "exp_group"), replicates, k)
     redrawn = _moments(_redraw(large, short, seed, k), value, ["replicate", "exp_group"]).drop("found")

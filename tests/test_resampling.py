@@ -3,10 +3,12 @@
 import hashlib
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from feedpulse.functions.hashing import digits_to_uniform, poisson_cdf, uniform_to_digits
+from feedpulse.functions.md5 import leading_digits
 from feedpulse.operators import resampling
 
 
@@ -107,3 +109,34 @@ def test_digits_compare_like_their_numbers(spark):
     rows = spark.createDataFrame([(d, x) for d in digits for x in limits], "digits string, x double")
     by_text, by_number = F.col("digits") < uniform_to_digits(F.col("x")), digits_to_uniform(F.col("digits")) < F.col("x")
     assert rows.filter(by_text != by_number).collect() == []
+
+
+@pytest.mark.parametrize("length", [0, 1, 6, 44, 45, 52, 53, 130])
+def test_texts_hashed_together_equal_single_hashes(length):
+    heads, tails = [b"42:%d" % r for r in range(100, 140)], [bytes([97 + i]) * length for i in range(3)]
+    below = np.array([1 << 52, 1 << 50, 12345 << 36])
+    want = {}
+    for h, head in enumerate(heads):
+        for t, tail in enumerate(tails):
+            number = int(hashlib.md5(head + tail).hexdigest()[:13], 16)
+            if number < below[t]:
+                want[(h, t)] = number
+    at_head, at_tail, numbers = leading_digits(heads, tails, below)
+    assert dict(zip(zip(at_head.tolist(), at_tail.tolist()), numbers.tolist())) == want
+
+
+def test_draws_make_no_row_per_unit_and_replicate(units):
+    ranked = resampling._draw_plan(units, replicates=1200, k=8, seed=5, partitions=2)[2]
+    plan = ranked._jdf.queryExecution().optimizedPlan().toString()
+    assert "Generate" not in plan and "md5" not in plan
+    assert ranked.count() == 2 * 1200 * 8
+
+
+def test_units_without_id_and_with_long_ids_are_drawn_like_others(spark):
+    # Made-up ids of many lengths, and one unit without an id.
+    ids = [None, *["u" * i for i in range(1, 80)]]
+    df = spark.createDataFrame([(2, u, 0.5) for u in ids], "exp_group int, user_id string, ctr double")
+    low = resampling._low_draws(df.withColumn("threshold", F.lit("4000000000000")), 12, 9)
+    texts = {(r, u): f"9:{r}" if u is None else f"9:{r}:{u}" for r in range(1, 13) for u in ids}
+    want = {key: int(hashlib.md5(t.encode()).hexdigest()[:13], 16) / 2**52 for key, t in texts.items()}
+    assert {(r.replicate, r.user_id): r.x for r in low.collect()} == {key: x for key, x in want.items() if x < 0.25}
