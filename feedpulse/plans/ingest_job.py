@@ -46,12 +46,15 @@ def clean_rows(rows: DataFrame, log: str, first, last) -> DataFrame:
     if log == "feed":
         rows = rows.withColumn("action", unified("action", [VIEW, LIKE]))
         reason = reason.when(~surely(F.col("action").isin(VIEW, LIKE)), F.lit(ACTION))
-    return rows.distinct().select(utc_date("time").alias("date"), *rows.columns, reason.alias("reason"))
+    # Equal rows have equal times: rows are compared and brought together by day in one shuffle.
+    return rows.repartitionByRange("time").distinct().select(utc_date("time").alias("date"), *rows.columns, reason.alias("reason"))
 
 
-def _add_new(spark: SparkSession, rows: DataFrame, path: str, partition: str) -> None:
+def _add_new(spark: SparkSession, rows: DataFrame, path: str, partition: str, together: bool = False) -> None:
     """Append the distinct ``rows`` that the table does not hold yet.
 
+    ``together`` says that the rows of a partition already lie in few files.
+
     Only partitions that the rows fall in are read. Rows are compared by all their columns in
     one grouping, which spreads a heavy user's rows evenly and treats nulls as equal.
     """
@@ -60,14 +63,15 @@ def _add_new(spark: SparkSession, rows: DataFrame, path: str, partition: str) ->
         held = spark.read.schema(rows.schema).parquet(path).where(F.col(partition).isin(touched)).select(*rows.columns)
         both = rows.withColumn("held", F.lit(0)).unionByName(held.withColumn("held", F.lit(1)))
         rows = both.groupBy(*rows.columns).agg(F.max("held").alias("held")).where("held = 0").drop("held")
+        together = False
     # few files per day, but several tasks for a day with many rows
-    rows.hint("rebalance", partition).write.mode("append").partitionBy(partition).parquet(path)
+    (rows if together else rows.hint("rebalance", partition)).write.mode("append").partitionBy(partition).parquet(path)
 
 
 def ingest_log(spark: SparkSession, rows: DataFrame, log: str, out_dir: str, first, last) -> None:
     """Load delivered rows of one log ('feed' or 'message'); the log's period is ``first`` to ``last``."""
     cleaned = stored(clean_rows(rows, log, first, last), new_work_dir(spark, "ingest"))
-    _add_new(spark, cleaned.where("reason is null").drop("reason"), f"{out_dir}/{log}", "date")
+    _add_new(spark, cleaned.where("reason is null").drop("reason"), f"{out_dir}/{log}", "date", together=True)
     _add_new(spark, cleaned.where("reason is not null"), f"{out_dir}/{log}_quarantine", "reason")
 
 

@@ -5,7 +5,7 @@ from datetime import datetime, timezone
 import pytest
 
 from feedpulse.operators.reporting import feed_daily
-from feedpulse.plans.ingest_job import ACTION, CLOCK, all_ingested, ingest_log, read_clean, read_quarantine
+from feedpulse.plans.ingest_job import ACTION, CLOCK, all_ingested, clean_rows, ingest_log, read_clean, read_quarantine
 from feedpulse.session import new_work_dir
 from feedpulse.sources.logs import FEED_SCHEMA, read_feed
 
@@ -68,3 +68,8 @@ def test_empty_logs(spark, rows):
     ingest_log(spark, rows.limit(0), "feed", out, *PERIOD)
     ingest_log(spark, messages, "message", out, *PERIOD)
     assert all_ingested(spark, out).count() == 0
+
+
+def test_one_shuffle_compares_rows_and_brings_days_together(rows):
+    plan = clean_rows(rows, "feed", *PERIOD)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Exchange rangepartitioning(time" in plan
