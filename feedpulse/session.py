@@ -87,6 +87,18 @@ def session_conf(spark: SparkSession, key: str, value: str | None):
             spark.conf.set(key, old)
 
 
+@contextmanager
+def small_tasks(spark: SparkSession):
+    """Let the jobs run in this block read and shuffle at most about 16 MB per task.
+
+    For grouping by nearly unique keys: a task then holds most of its rows in memory, where
+    they take up to thirty times the room that they take in compressed files.
+    """
+    with session_conf(spark, "spark.sql.files.maxPartitionBytes", "16m"):
+        with session_conf(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "16m"):
+            yield
+
+
 def state_partitions(spark: SparkSession, requested: int | None = None) -> str:
     """Shuffle partitions for a new stream's state: ``requested`` or the cluster's cores.
 

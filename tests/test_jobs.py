@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from feedpulse import queries
 from feedpulse.operators import experiments, inference, monitoring
 from feedpulse.plans import alert_job, readout_job, report_job
-from feedpulse.session import shared_dir
+from feedpulse.session import new_work_dir, shared_dir
 from feedpulse.sources.logs import read_feed, read_messages
 
 
@@ -97,3 +97,14 @@ def test_daily_report_rerun_replaces_its_date(spark, sf_dir):
     assert spark.read.parquet(f"{out}/report_text").count() == 2
     want = {r.metric: r.value for r in queries.week_over_week(spark, sf_dir).collect()}
     assert {r.metric: r.value for r in rows} == want
+
+
+def test_quality_job_runs_in_small_tasks(spark, monkeypatch, sf_dir):
+    from feedpulse.plans import quality_job
+    from feedpulse.sources.logs import read_feed, read_messages
+
+    key, seen, write = "spark.sql.files.maxPartitionBytes", [], quality_job.replace_partitions
+    monkeypatch.setattr(quality_job, "replace_partitions", lambda *a: (seen.append(spark.conf.get(key)), write(*a)))
+    before = spark.conf.get(key)
+    quality_job.run_log_quality(spark, read_feed(spark, sf_dir), read_messages(spark, sf_dir), new_work_dir(spark, "quality"))
+    assert seen == ["16m"] and spark.conf.get(key) == before
