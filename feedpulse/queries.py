@@ -31,7 +31,7 @@ from feedpulse.operators import (
     visits,
 )
 from feedpulse.plans import alert_job, audience_job, etl_jobs, ingest_job, quality_job, readout_job, report_job
-from feedpulse.session import new_work_dir, stored
+from feedpulse.session import new_work_dir, small_tasks, stored
 from feedpulse.sources.logs import (
     FEED_TABLE,
     MESSAGE_TABLE,
@@ -455,12 +455,14 @@ def feed_today(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def feed_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feed DAU, views, likes, CTR per day, overall and per user attribute."""
-    return dashboards.feed_overview(read_feed(spark, tables_dir), LOG_FIRST, LOG_LAST)
+    with small_tasks(spark):
+        return stored(dashboards.feed_overview(read_feed(spark, tables_dir), LOG_FIRST, LOG_LAST), new_work_dir(spark, "overview"))
 
 
 def messenger_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Senders, messages, messages per sender per day, overall and per attribute."""
-    return dashboards.messenger_overview(read_messages(spark, tables_dir), LOG_FIRST, LOG_LAST)
+    with small_tasks(spark):
+        return stored(dashboards.messenger_overview(read_messages(spark, tables_dir), LOG_FIRST, LOG_LAST), new_work_dir(spark, "overview"))
 
 
 def audience_periods(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -108,3 +108,14 @@ def test_quality_job_runs_in_small_tasks(spark, monkeypatch, sf_dir):
     before = spark.conf.get(key)
     quality_job.run_log_quality(spark, read_feed(spark, sf_dir), read_messages(spark, sf_dir), new_work_dir(spark, "quality"))
     assert seen == ["16m"] and spark.conf.get(key) == before
+
+
+def test_overviews_are_stored_in_small_tasks(spark, monkeypatch, sf_dir):
+    from feedpulse import queries
+
+    key, seen, write = "spark.sql.adaptive.advisoryPartitionSizeInBytes", [], queries.stored
+    monkeypatch.setattr(queries, "stored", lambda *a: (seen.append(spark.conf.get(key)), write(*a))[1])
+    before = spark.conf.get(key)
+    queries.feed_overview(spark, sf_dir)
+    queries.messenger_overview(spark, sf_dir)
+    assert seen == ["16m", "16m"] and spark.conf.get(key) == before
