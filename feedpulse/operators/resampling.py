@@ -259,7 +259,7 @@ def aa_pvalue_histogram(pvalues: DataFrame, bins: int = 20) -> DataFrame:
     p = pvalues.filter(F.col("p_value").isNotNull())
     binned = p.select(F.least(F.floor(F.col("p_value") * bins) + 1, F.lit(bins)).cast("int").alias("bin"))
     counts = binned.groupBy("bin").agg(F.count(F.lit(1)).alias("replicates"))
-    grid = pvalues.agg(F.count(F.lit(1))).select(F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
+    grid = pvalues.sparkSession.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
     out = grid.join(counts, "bin", "left")
     return out.select(
         "bin",

@@ -140,3 +140,10 @@ def test_units_without_id_and_with_long_ids_are_drawn_like_others(spark):
     texts = {(r, u): f"9:{r}" if u is None else f"9:{r}:{u}" for r in range(1, 13) for u in ids}
     want = {key: int(hashlib.md5(t.encode()).hexdigest()[:13], 16) / 2**52 for key, t in texts.items()}
     assert {(r.replicate, r.user_id): r.x for r in low.collect()} == {key: x for key, x in want.items() if x < 0.25}
+
+
+def test_histogram_reads_the_pvalues_once(spark):
+    p = spark.createDataFrame([(1, 0.0, 0.5)], "replicate int, t double, p_value double")
+    hist = resampling.aa_pvalue_histogram(p)
+    plan = hist._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("LogicalRDD") + plan.count("LocalRelation") == 1 and hist.count() == 20
