@@ -20,13 +20,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructType
 
 from feedpulse.functions.hashing import TWO_POW_52, poisson_weight, seeded_uniform, uniform_to_digits
-from feedpulse.functions.md5 import leading_digits
+from feedpulse.functions.md5 import HASHED_TOGETHER, leading_digits
 from feedpulse.functions.metrics import ratio
 from feedpulse.operators.inference import welch_from_moments
 from feedpulse.session import new_work_dir, stored
 
-#: Texts hashed together; their arrays fit a core's cache.
-HASHED_TOGETHER = 1 << 15
+#: Blocks of texts hashed in one call, which lays out the users' part of the texts once.
+BLOCKS_PER_CALL = 16
 
 
 def _spread(units: DataFrame, partitions: int | None) -> DataFrame:
@@ -35,6 +35,16 @@ def _spread(units: DataFrame, partitions: int | None) -> DataFrame:
     return units.repartition(n, "user_id")
 
 
+def _draw_tasks(units: int, cores: int) -> int:
+    """Tasks that hash ``units`` in every replicate: full rounds of all cores, at least two.
+
+    A task's units can be hashed together, so more units make more tasks, not longer ones.
+    """
+    # a little room, since tasks get slightly unequal shares
+    rounds = max(2, math.ceil(units / (cores * 0.9 * HASHED_TOGETHER)))
+    return max(8, cores * rounds)
+
+
 def poisson_bootstrap(
     units: DataFrame, replicates: int = 2000, seed: int = 42, partitions: int | None = None
 ) -> DataFrame:
@@ -98,11 +108,11 @@ def _low_draws(units: DataFrame, replicates: int, seed: int) -> DataFrame:
         def made() -> Iterator[pa.RecordBatch]:
             at, replicate, number = (np.concatenate(x) for x in zip(*found, strict=True))
             columns = [*units.take(pa.array(at)).columns, pa.array(replicate.astype(np.int32)), pa.array(number / TWO_POW_52)]
-            yield from pa.table(columns, shape.fieldNames()).combine_chunks().to_batches()
+            yield from pa.table(columns, shape.fieldNames()).combine_chunks().to_batches(HASHED_TOGETHER)
 
         for _, alike in groupby(sorted(range(len(tails)), key=lambda i: len(tails[i])), key=lambda i: len(tails[i])):
             at = np.fromiter(alike, np.int64)
-            texts, step = [tails[i] for i in at], max(1, HASHED_TOGETHER // len(at))
+            texts, step = [tails[i] for i in at], BLOCKS_PER_CALL * max(1, HASHED_TOGETHER // len(at))
             first = 1
             while first <= replicates:
                 # heads of one length: up to the next power of ten
@@ -220,6 +230,7 @@ def aa_pvalues(
         "exp_group", "user_id", value
     )
     pool = stored(pool, folder)
+    partitions = partitions or _draw_tasks(pool.count(), pool.sparkSession.sparkContext.defaultParallelism)
     keep, whole, ranked, large = _draw_plan(pool, replicates, k, seed, partitions)
     drawn = stored(_moments(ranked, value, ["replicate", "exp_group"]), folder)
     complete = drawn.filter(F.col("found") >= k).select("replicate", "exp_group", "n", "mean", "var")

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedpulse.functions.hashing import digits_to_uniform, poisson_cdf, uniform_to_digits
+from feedpulse.functions import md5
 from feedpulse.functions.md5 import leading_digits
 from feedpulse.operators import resampling
 
@@ -125,6 +126,35 @@ def test_texts_hashed_together_equal_single_hashes(length):
     assert dict(zip(zip(at_head.tolist(), at_tail.tolist()), numbers.tolist())) == want
 
 
+@pytest.mark.parametrize("start", [3, 8, 60, 64, 70])
+def test_texts_over_several_blocks_equal_single_hashes(monkeypatch, start):
+    monkeypatch.setattr(md5, "HASHED_TOGETHER", 8)
+    heads, tails = [(b"%d:" % r).rjust(start, b"x") for r in range(10, 21)], [b"a", b"b", b"c"]
+    at_head, at_tail, numbers = leading_digits(heads, tails, np.full(3, 1 << 52))
+    want = [int(hashlib.md5(h + t).hexdigest()[:13], 16) for h in heads for t in tails]
+    assert (at_head * 3 + at_tail).tolist() == list(range(33)) and numbers.tolist() == want
+
+
+def test_users_left_out_of_a_draw_are_hashed_in_part_only(monkeypatch):
+    stepped, done = md5._stepped, []
+
+    def counted(registers, words, steps):
+        done.append(len(registers[0]) * len(steps))
+        return stepped(registers, words, steps)
+
+    monkeypatch.setattr(md5, "_stepped", counted)
+    heads, tails = [b"42:%d:" % r for r in range(1000, 1020)], [b"%d" % u for u in range(10**9, 10**9 + 5000)]
+    assert len(leading_digits(heads, tails, np.full(5000, 1 << 42))[0]) < 1000
+    assert sum(done) < 60 * 20 * 5000  # of 64 steps
+
+
+def test_more_users_are_drawn_in_more_tasks_of_one_size():
+    assert resampling._draw_tasks(100, 2) == 8 and resampling._draw_tasks(6000, 12) == 24
+    for units in (1_000_000, 4_000_000, 40_000_000):
+        tasks = resampling._draw_tasks(units, 12)
+        assert tasks % 12 == 0 and units / tasks < md5.HASHED_TOGETHER < 2 * units / tasks
+
+
 def test_draws_make_no_row_per_unit_and_replicate(units):
     ranked = resampling._draw_plan(units, replicates=1200, k=8, seed=5, partitions=2)[2]
     plan = ranked._jdf.queryExecution().optimizedPlan().toString()
